@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.geo import cartesian_km, chord_km, distance_km, is_placed
 from hazemill.functions.text import name_key
-from hazemill.operators.groups import first_per_key, join_summary
+from hazemill.operators.groups import first_per_key, join_summary, last_per_key
 from hazemill.operators.proximity import nearest_within
+from hazemill.operators.staging import STATION
 from hazemill.session import checkpoint
 
 # Words that say what kind of place a name belongs to, not which one.
@@ -85,11 +86,12 @@ def _cities(readings: DataFrame) -> DataFrame:
         .groupBy(names)
         .agg(F.expr("min(struct(-rows, city)).city AS city"), F.expr("sum(rows) AS reading_count"))
     )
-    # A median weighted by readings shrugs off the occasional swapped or misplaced coordinates.
+    # Each station stands where most of its readings put it, and the median shrugs off a misplaced station.
+    spots = readings.filter(is_placed()).groupBy(*STATION, "city", "latitude", "longitude").count()
     medians = [F.percentile_approx(value, 0.5, 1000) for value in cartesian_km("latitude", "longitude")]
     centres = (
-        readings.filter(is_placed())
-        .groupBy("data_source", name_key().alias("name_key"))
+        last_per_key(spots.withColumn("name_key", name_key()), [*STATION, "name_key"], F.struct("count", "latitude", "longitude"))
+        .groupBy(names)
         .agg(*[median.alias(axis) for median, axis in zip(medians, _AXES)])
         .selectExpr(*names, "degrees(atan2(z, hypot(x, y))) AS latitude", "degrees(atan2(y, x)) AS longitude")
     )

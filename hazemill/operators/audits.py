@@ -15,6 +15,7 @@ from hazemill.operators.conform import loadable
 from hazemill.operators.groups import drop_copies, join_summary
 from hazemill.operators.merging import WAQI_KEY, first_writes
 from hazemill.operators.quality import FRESHNESS
+from hazemill.session import checkpoint
 from hazemill.sources.schemas import POLLUTANT_TYPES, POSITION_TYPES, WEATHER_TYPES
 
 
@@ -23,22 +24,25 @@ def load_outcomes(conformed: DataFrame, stored: DataFrame) -> DataFrame:
 
     A row is redelivered, skipped, already stored, superseded by an earlier arrival, or inserted.
     """
-    deliveries = conformed.groupBy(
-        F.expr("coalesce(city, '') AS city"), *WAQI_KEY, F.expr("skip_reason IS NULL AS is_loadable")
-    ).agg(F.count("*").alias("delivered"), F.count_distinct("seq").alias("arrived"), F.min("seq").alias("seq"))
-    stored_keys = stored.selectExpr(*WAQI_KEY, "true AS is_stored").distinct()
-    judged = join_summary(deliveries, stored_keys, WAQI_KEY, "left")
-    totals = judged.groupBy("city").agg(
+    deliveries = checkpoint(
+        conformed.selectExpr("seq", "coalesce(city, '') AS city", *WAQI_KEY, "skip_reason IS NULL AS is_loadable")
+        .groupBy("city", *WAQI_KEY, "is_loadable")
+        .agg(F.count("*").alias("delivered"), F.count_distinct("seq").alias("arrived"), F.min("seq").alias("seq"))
+    )
+    totals = deliveries.groupBy("city").agg(
         F.expr("sum(delivered) AS delivered"),
         F.expr("sum(delivered - arrived) AS redelivered"),
         F.expr("sum(if(is_loadable, 0, arrived)) AS skipped"),
         F.expr("sum(if(is_loadable, arrived, 0)) AS attempted"),
-        F.expr("sum(if(is_loadable AND is_stored, arrived, 0)) AS already_stored"),
     )
-    contenders = judged.filter("is_loadable AND is_stored IS NULL").select(*WAQI_KEY, "seq", "city")
-    winners = first_writes(contenders, WAQI_KEY).groupBy("city").agg(F.count("*").alias("won"))
-    return totals.join(winners, "city", "left").selectExpr(
-        *totals.columns, "attempted - already_stored - coalesce(won, 0) AS superseded", "coalesce(won, 0) AS inserted"
+    contenders = deliveries.filter("is_loadable").join(stored.select(WAQI_KEY), WAQI_KEY, "left_anti")
+    unstored = contenders.groupBy("city").agg(F.expr("sum(arrived) AS unstored"))
+    winners = first_writes(contenders.select(*WAQI_KEY, "seq", "city"), WAQI_KEY)
+    return (
+        totals.join(unstored, "city", "left")
+        .join(winners.groupBy("city").agg(F.expr("count(*) AS inserted")), "city", "left")
+        .fillna(0)
+        .selectExpr(*totals.columns, "attempted - unstored AS already_stored", "unstored - inserted AS superseded", "inserted")
     )
 
 

@@ -8,6 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions import ColumnOrName
+from hazemill.session import checkpoint
+
+# The most rows of one group that a single task is asked to sort.
+GROUP_CAPACITY = 1_000_000
+# The most keys that are ever broadcast.
+BROADCAST_ROWS = 1_000_000
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
@@ -57,6 +63,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(lookup, packed == F.col("_keys"), how).drop("_keys")
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str], capacity: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``capacity`` rows, and those of the larger ones if there are any.
+
+    This costs one pass over the key columns, and spares ordinary groups the work of being cut up.
+    """
+    crowded = checkpoint(rows.groupBy(*keys).count().filter(F.col("count") > capacity).drop("count"))
+    count = crowded.count()
+    if count == 0:
+        return rows, None
+    if count <= BROADCAST_ROWS:
+        crowded = F.broadcast(crowded)
+    return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
+
+
 def _pick(rows: DataFrame, keys: Sequence[str], choose: Callable[..., Column], order: ColumnOrName) -> DataFrame:
     names = rows.columns
     chosen = choose(F.struct(*[name for name in names if name not in keys]), order).alias("_row")

@@ -115,14 +115,12 @@ def _with_sensors(responses: DataFrame) -> DataFrame:
     """Add ``location_id`` and the tidied array ``sensors``, behind an ``explode`` so that it is built once."""
 
     def tidy(entry: Column) -> Column:
-        nested = entry["datetime"].try_cast("STRUCT<utc: STRING>")
-        time = F.when(nested.isNotNull(), nested["utc"]).when(
-            F.schema_of_variant(entry["datetime"]) == "STRING", entry["datetime"].try_cast("string")
-        )
+        stamp = entry["datetime"]
+        plain_text = F.when(F.schema_of_variant(stamp) == "STRING", stamp.try_cast("string"))
         return F.struct(
             F.coalesce(F.lower(entry["parameter"]["name"]), F.lit("")).alias("parameter_name"),
             number(entry["value"]).alias("sensor_value"),
-            F.coalesce(time, F.lit("")).alias("time_text"),
+            F.coalesce(F.try_variant_get(stamp, "$.utc", "string"), plain_text, F.lit("")).alias("time_text"),
         )
 
     return usable_payloads(responses, LATEST).select(

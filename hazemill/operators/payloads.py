@@ -145,9 +145,10 @@ def _is_granted(shape: Shape) -> Column:
 
 
 def _item_count(shape: Shape) -> Column:
+    """Members are cast to empty structs, which counts them without converting them."""
     if shape.schema.startswith("ARRAY"):
-        return F.array_size(_member(shape.field, "ARRAY<BOOLEAN>"))
-    return (F.size(_member(shape.field, "MAP<STRING, BOOLEAN>")) > 0).cast("int")
+        return F.array_size(_member(shape.field, "ARRAY<STRUCT<>>"))
+    return (F.size(_member(shape.field, "MAP<STRING, STRUCT<>>")) > 0).cast("int")
 
 
 def _member(name: str, schema: str) -> Column:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.aqi import POLLUTANTS
-from hazemill.functions.exact import decimal_mean
 from hazemill.functions.stats import correlation
-from hazemill.functions.times import DAY, micros, micros_between, time_slice
+from hazemill.functions.times import micros, micros_between, time_slice
 from hazemill.sources.schemas import WEATHER_TYPES
 
 PERCENTILES = (50, 90, 98)
@@ -77,13 +76,13 @@ def weather_correlations(waqi_staged: DataFrame) -> DataFrame:
 
 
 def with_latest_weather(
-    readings: DataFrame, waqi_staged: DataFrame, within: timedelta = timedelta(hours=48), slice_length: timedelta = DAY
+    readings: DataFrame, waqi_staged: DataFrame, within: timedelta = timedelta(hours=48)
 ) -> DataFrame:
     """Add to each reading its city's last observed weather, if that is less than ``within`` old.
 
-    This as-of join sorts only distinct instants, and only within slices of time, so a large city is
-    never sorted in one task. The last observation of each slice is handed on to the later slices
-    that it can reach. Readings then pick up their weather with a plain equi-join.
+    This as-of join sorts only distinct instants, and only within slices of time as long as ``within``,
+    so a large city is never sorted in one task. The last observation of each slice is handed on to
+    the next. Readings then pick up their weather with a plain equi-join.
     """
     observations = (
         waqi_staged.filter("temperature IS NOT NULL AND humidity IS NOT NULL")
@@ -91,24 +90,19 @@ def with_latest_weather(
         .agg(
             F.struct(
                 F.expr("reading_timestamp AS weather_time"),
-                *[decimal_mean(name).alias(name) for name in WEATHER_TYPES],
+                *[F.expr(f"avg(double({name})) AS {name}") for name in WEATHER_TYPES],
                 F.count("*").alias("observation_count"),
             ).alias("weather")
         )
-        .withColumn("slice", time_slice("reading_timestamp", slice_length))
+        .withColumn("slice", time_slice("reading_timestamp", within))
     )
     handed_on = (
         observations.groupBy("city", "slice")
         .agg(F.max("weather").alias("weather"))
-        .selectExpr(
-            "city",
-            "weather.weather_time AS reading_timestamp",
-            "weather",
-            f"explode(sequence(slice + 1, slice + {-(-within // slice_length)})) AS slice",
-        )
+        .selectExpr("city", "weather.weather_time AS reading_timestamp", "weather", "slice + 1 AS slice")
     )
     instants = readings.select("city", "reading_timestamp").distinct()
-    questions = instants.withColumn("slice", time_slice("reading_timestamp", slice_length))
+    questions = instants.withColumn("slice", time_slice("reading_timestamp", within))
 
     so_far = (
         Window.partitionBy("city", "slice")

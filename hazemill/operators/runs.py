@@ -1,4 +1,4 @@
-"""Find runs of consecutive readings with equal values, without sorting any station in one task."""
+"""Find runs of consecutive readings with equal values, without sorting a huge station in one task."""
 
 from __future__ import annotations
 
@@ -8,23 +8,70 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.functions.times import DAY, time_slice
+from hazemill.functions.times import time_slice
+from hazemill.operators.groups import GROUP_CAPACITY, split_crowded
 from hazemill.operators.staging import STATION
 
 
-def value_runs(readings: DataFrame, values: Sequence[str], slice_length: timedelta = DAY) -> DataFrame:
+def value_runs(
+    readings: DataFrame,
+    values: Sequence[str],
+    capacity: int = GROUP_CAPACITY,
+    slice_length: timedelta = timedelta(minutes=5),
+) -> DataFrame:
     """One row per longest stretch of a station's readings that agree in ``values``; null equals null.
 
     The columns are the station, ``run_no`` from 1, ``values``, ``run_start``, ``run_end``,
     ``reading_count`` and ``next_start``, which is null for the station's last run.
 
-    Readings are sorted only within slices of time, and runs are cut at the slice edges. Just the
-    first and last piece of each slice then meet per station to be stitched together, so a station
-    with a large share of all readings is still spread over the cluster. ``slice_length`` sets how
-    finely, and has no effect on the result.
+    A station with more than ``capacity`` readings is cut into slices of time, which are sorted apart
+    from each other and then stitched together. Neither setting affects the result.
     """
-    station_slice = [*STATION, "slice"]
-    pieces = _pieces(readings, values, slice_length)
+    series = readings.select(*STATION, "reading_timestamp", "reading_id", F.struct(*values).alias("value"))
+    ordinary, crowded = split_crowded(series, STATION, capacity)
+    runs = _runs_within(ordinary, STATION)
+    if crowded is not None:
+        sliced = crowded.withColumn("slice", time_slice("reading_timestamp", slice_length))
+        runs = runs.unionByName(_stitched(_runs_within(sliced, [*STATION, "slice"])))
+    return runs.select(*STATION, "run_no", "value.*", "run_start", "run_end", "reading_count", "next_start")
+
+
+def _runs_within(series: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The runs of each group. After one pass over the readings, only the first and last of each run are left."""
+    by_time = Window.partitionBy(*group).orderBy("reading_timestamp", "reading_id")
+    value = F.col("value")
+    ends = series.withColumns(
+        {
+            "position": F.row_number().over(by_time).cast("bigint"),
+            "opens": ~value.eqNullSafe(F.lag(value).over(by_time)),
+            "closes": ~value.eqNullSafe(F.lead(value).over(by_time)),
+            "next_start": F.lead("reading_timestamp").over(by_time),
+        }
+    ).filter("opens OR closes")
+    here = F.struct("reading_timestamp", "position", "next_start")
+    return (
+        ends.withColumns(
+            {
+                "closing": F.when(F.col("closes"), here).otherwise(F.lead(here).over(by_time)),
+                "run_no": F.count_if("opens").over(by_time.rowsBetween(Window.unboundedPreceding, 0)),
+            }
+        )
+        .filter("opens")
+        .selectExpr(
+            *group,
+            "run_no",
+            "value",
+            "reading_timestamp AS run_start",
+            "closing.reading_timestamp AS run_end",
+            "closing.position - position + 1 AS reading_count",
+            "closing.next_start AS next_start",
+        )
+    )
+
+
+def _stitched(slice_runs: DataFrame) -> DataFrame:
+    """Join up runs that were cut at slice edges. Only each slice's first and last piece meet per station."""
+    pieces = slice_runs.withColumnRenamed("run_no", "piece")
     at_edge = F.expr("piece = 1 OR next_start IS NULL")
 
     across = Window.partitionBy(*STATION).orderBy("slice", "piece")
@@ -35,44 +82,17 @@ def value_runs(readings: DataFrame, values: Sequence[str], slice_length: timedel
         .withColumns({"begun": runs_begun, "next_start": F.coalesce("next_start", F.lead("run_start").over(across))})
         .withColumn("run_no", F.sum("begun").over(across.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    stitched = edges.groupBy(*STATION, "run_no", "value").agg(
+    joined = edges.groupBy(*STATION, "run_no", "value").agg(
         F.expr("min(run_start) AS run_start"),
         F.expr("max(run_end) AS run_end"),
         F.expr("sum(reading_count) AS reading_count"),
         F.expr("max_by(next_start, slice) AS next_start"),
     )
 
-    first_runs = edges.groupBy(station_slice).agg(F.min("run_no").alias("first_run"))
+    first_runs = edges.groupBy(*STATION, "slice").agg(F.min("run_no").alias("first_run"))
     inner = (
         pieces.filter(~at_edge)
-        .join(first_runs, station_slice, "left")
+        .join(first_runs, [*STATION, "slice"], "left")
         .withColumn("run_no", F.expr("first_run + piece - 1"))
     )
-    return stitched.union(inner.select(stitched.columns)).select(
-        *STATION, "run_no", "value.*", "run_start", "run_end", "reading_count", "next_start"
-    )
-
-
-def _pieces(readings: DataFrame, values: Sequence[str], slice_length: timedelta) -> DataFrame:
-    """The runs within each slice, numbered by ``piece`` from 1."""
-    in_slice = Window.partitionBy(*STATION, "slice")
-    by_time = in_slice.orderBy("reading_timestamp", "reading_id")
-    changes = (~F.col("value").eqNullSafe(F.lag("value").over(by_time))).cast("int")
-    return (
-        readings.select(
-            *STATION,
-            time_slice("reading_timestamp", slice_length).alias("slice"),
-            "reading_timestamp",
-            "reading_id",
-            F.struct(*values).alias("value"),
-        )
-        .withColumn("changes", changes)
-        .withColumn("piece", F.sum("changes").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*STATION, "slice", "piece", "value")
-        .agg(
-            F.expr("min(reading_timestamp) AS run_start"),
-            F.expr("max(reading_timestamp) AS run_end"),
-            F.expr("count(*) AS reading_count"),
-        )
-        .withColumn("next_start", F.lead("run_start").over(in_slice.orderBy("piece")))
-    )
+    return joined.union(inner.select(joined.columns))

@@ -11,7 +11,7 @@ from hazemill.functions.aqi import is_valid_aqi, severity
 from hazemill.functions.exact import quotient
 from hazemill.functions.geo import is_placed
 from hazemill.functions.stats import Baseline
-from hazemill.functions.times import DAY, HOUR, as_utc, micros, micros_between, time_slice
+from hazemill.functions.times import HOUR, as_utc, micros, micros_between, time_slice
 from hazemill.operators.daily import CITY_DAY
 from hazemill.operators.groups import join_summary, top_per_key
 from hazemill.operators.marts import ANOMALY_THRESHOLD, BASELINE_ROWS
@@ -22,31 +22,37 @@ from hazemill.operators.staging import STATION
 def station_directory(readings: DataFrame) -> DataFrame:
     """One row per station: its newest name, city and AQI, its newest usable position, and its span.
 
-    The set of active days is the only collection, and the calendar bounds it.
+    A station rarely changes its details, so readings are first grouped by them. That needs only
+    fixed-width sums and no sort, and leaves a few rows per station to choose the newest from.
     """
-    newest = F.struct("reading_timestamp", "reading_id")
+    guises = readings.groupBy(*STATION, "city", "station_name", "latitude", "longitude").agg(
+        F.expr("min(reading_timestamp) AS first_time"),
+        F.expr("max(reading_timestamp) AS last_time"),
+        F.expr("max_by(aqi, reading_timestamp) AS last_aqi"),
+        F.expr("count(*) AS reading_count"),
+    )
     position = F.expr("struct(double(latitude) AS latitude, double(longitude) AS longitude)")
     return (
-        readings.groupBy(*STATION)
+        guises.groupBy(*STATION)
         .agg(
-            F.max_by(F.expr("struct(city, station_name, aqi AS last_aqi)"), newest).alias("current"),
-            F.max_by(position, F.when(is_placed(), newest)).alias("position"),
-            F.expr("min(reading_timestamp) AS first_time"),
-            F.expr("max(reading_timestamp) AS last_time"),
-            F.expr("count(*) AS reading_count"),
-            F.expr("bigint(size(collect_set(reading_date))) AS active_days"),
+            F.expr("max_by(struct(city, station_name, last_aqi), last_time) AS newest"),
+            F.max_by(position, F.when(is_placed(), F.col("last_time"))).alias("position"),
+            F.expr("min(first_time) AS first_time"),
+            F.expr("max(last_time) AS last_time"),
+            F.expr("sum(reading_count) AS reading_count"),
         )
-        .select(*STATION, "current.*", "position.*", "first_time", "last_time", "reading_count", "active_days")
+        .select(*STATION, "newest.*", "position.*", "first_time", "last_time", "reading_count")
+        .join(_active_days(readings), list(STATION), "left")
     )
 
 
-def change_history(readings: DataFrame, slice_length: timedelta = DAY) -> DataFrame:
+def change_history(readings: DataFrame) -> DataFrame:
     """Each station's versions of name and position, with validity periods that neither overlap nor gap.
 
     Readings without a usable position are ignored, so a dropped coordinate is not a move.
     """
     details = ["station_name", "latitude", "longitude"]
-    return value_runs(readings.filter(is_placed()), details, slice_length).selectExpr(
+    return value_runs(readings.filter(is_placed()), details).selectExpr(
         *STATION,
         "int(run_no) AS version_no",
         *details,
@@ -56,10 +62,10 @@ def change_history(readings: DataFrame, slice_length: timedelta = DAY) -> DataFr
     )
 
 
-def stuck_runs(readings: DataFrame, min_readings: int = 8, slice_length: timedelta = DAY) -> DataFrame:
+def stuck_runs(readings: DataFrame, min_readings: int = 8) -> DataFrame:
     """Stretches in which a station repeats its AQI and PM2.5, which flatten means and baselines."""
     return (
-        value_runs(readings, ["aqi", "pm25"], slice_length)
+        value_runs(readings, ["aqi", "pm25"])
         .filter(F.col("reading_count") >= min_readings)
         .selectExpr(*STATION, "run_start", "run_end", "reading_count", "aqi", "pm25", "isnull(next_start) AS is_ongoing")
     )
@@ -68,22 +74,19 @@ def stuck_runs(readings: DataFrame, min_readings: int = 8, slice_length: timedel
 def outages(readings: DataFrame, as_of: datetime, longer_than: timedelta = timedelta(hours=48)) -> DataFrame:
     """The periods in which a station gave no valid reading. One still open at ``as_of`` has no end.
 
-    No outage fits within a slice of time as long as the limit. Each slice is therefore reduced to
-    its first and last reading before anything is sorted.
+    No outage fits within a slice of time as long as the limit. The readings of each slice and city
+    are therefore reduced to a first and last time before anything is sorted.
     """
     now = F.lit(as_utc(as_of))
-    slices = (
+    spans = (
         readings.filter(F.col("reading_timestamp") <= now)
-        .groupBy(*STATION, time_slice("reading_timestamp", longer_than).alias("slice"))
-        .agg(
-            F.expr("min(reading_timestamp) AS first_time"),
-            F.expr("max(reading_timestamp) AS silent_from"),
-            F.expr("max_by(city, reading_timestamp) AS city"),
-        )
+        .groupBy(*STATION, "city", time_slice("reading_timestamp", longer_than))
+        .agg(F.expr("min(reading_timestamp) AS first_time"), F.expr("max(reading_timestamp) AS silent_from"))
     )
+    ending_later = Window.partitionBy(*STATION).orderBy(F.desc("silent_from")).rowsBetween(Window.unboundedPreceding, -1)
     silence = micros_between("silent_from", F.coalesce("resumed_at", now))
     return (
-        slices.withColumn("resumed_at", F.lead("first_time").over(Window.partitionBy(*STATION).orderBy("slice")))
+        spans.withColumn("resumed_at", F.min("first_time").over(ending_later))
         .filter(silence > micros(longer_than))
         .select(*STATION, "silent_from", "city", "resumed_at", quotient(silence, micros(HOUR)).alias("silent_hours"))
     )
@@ -95,11 +98,11 @@ def anomaly_drilldown(anomalies: DataFrame, readings: DataFrame, limit: int = 3)
     ``contribution`` is a station's share of the distance from the baseline to the daily mean. If
     ``aqi_without`` falls back to the baseline, the spike was one sensor rather than the city's air.
     """
-    stations = (
-        join_summary(readings, anomalies.select(*CITY_DAY, "baseline_mean_aqi"), CITY_DAY)
-        .groupBy(*CITY_DAY, "baseline_mean_aqi", *STATION)
-        .agg(F.expr("count(*) AS reading_count"), F.expr("sum(aqi) AS total"))
-        .withColumn("excess", F.expr("total - reading_count * baseline_mean_aqi"))
+    station_days = readings.groupBy(*CITY_DAY, *STATION).agg(
+        F.expr("count(*) AS reading_count"), F.expr("sum(aqi) AS total")
+    )
+    stations = join_summary(station_days, anomalies.select(*CITY_DAY, "baseline_mean_aqi"), CITY_DAY).selectExpr(
+        "*", "total - reading_count * baseline_mean_aqi AS excess"
     )
     days = stations.groupBy(CITY_DAY).agg(F.expr("sum(reading_count) AS day_count"), F.expr("sum(total) AS day_total"))
     return (
@@ -173,3 +176,14 @@ def merge_spans(spans: DataFrame, max_gap: timedelta) -> DataFrame:
         )
         .drop("session")
     )
+
+
+def _active_days(readings: DataFrame) -> DataFrame:
+    """Each station's number of dates with readings. Days are bits of a word, so 64 of them shuffle as one row."""
+    return (
+        readings.selectExpr(*STATION, "unix_date(reading_date) AS day")
+        .groupBy(*STATION, F.expr("shiftright(day, 6)"))
+        .agg(F.expr("bit_or(shiftleft(1L, day & 63)) AS days"))
+        .groupBy(*STATION)
+        .agg(F.expr("sum(bit_count(days)) AS active_days"))
+    )

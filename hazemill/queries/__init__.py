@@ -43,18 +43,20 @@ def catalog() -> dict[str, Callable[..., DataFrame]]:
 def sql_definitions() -> dict[str, str]:
     """Each SQL file as a complete statement over the input tables, for a DuckDB connection in UTC.
 
-    A file names the other files that it selects from in a ``-- uses:`` line. They are put in front
-    of it as common table expressions. Some files are such shared steps rather than queries.
+    Some files are shared steps rather than queries. The files named in a ``-- uses:`` line are put in
+    front as common table expressions, and ``-- swaps: a for b`` makes all of those read ``b`` as ``a``.
     """
     files = (file for topic in TOPICS for file in resources.files(f"{__name__}.{topic}").iterdir())
     texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files if file.name.endswith(".sql")}
+    uses = {name: re.findall(r"\w+", " ".join(re.findall(r"-- uses: (.*)", text))) for name, text in texts.items()}
+    swaps = {name: dict(re.findall(r"-- swaps: (\w+) for (\w+)", text)) for name, text in texts.items()}
 
-    def needed_by(name: str) -> list[str]:
-        uses = " ".join(re.findall(r"^-- uses: (.*)$", texts[name], re.MULTILINE)).replace(",", " ").split()
-        return [*(earlier for used in uses for earlier in needed_by(used)), name]
+    def steps(name: str) -> list[str]:
+        return [*(earlier for used in uses[name] for earlier in steps(used)), name]
 
     def statement(name: str) -> str:
-        parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in dict.fromkeys(needed_by(name)))
-        return f"WITH {parts}\nSELECT * FROM {name}"
+        parts = {step: statement(step) if swaps[step] and step != name else texts[step] for step in steps(name)}
+        parts |= {step: statement(other) for step, other in swaps[name].items()}
+        return "WITH " + ",\n".join(f"{step} AS (\n{sql})" for step, sql in parts.items()) + f"\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in texts}

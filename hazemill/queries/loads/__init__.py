@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
@@ -16,6 +17,7 @@ from hazemill.queries.inputs import LANDED_AS_OF, new_warehouse, with_doubles
 from hazemill.session import new_workspace, run_together
 from hazemill.sources.files import FILE_FORMATS, read_files, read_input, write_files
 from hazemill.sources.schemas import WAQI_FORECASTS, WAQI_READINGS
+from hazemill.sources.warehouse import Warehouse
 
 SCORED_OPENAQ_COLUMNS = (
     "city",
@@ -99,15 +101,30 @@ def forecast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(warehouse.waqi_forecasts.read().select(WAQI_FORECASTS.names))
 
 
-def full_batch_run(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_AS_OF) -> DataFrame:
-    """Ingest the landed WAQI responses, check, rebuild and test, and return the published marts."""
-    warehouse = new_warehouse(spark, data_dir)
-    runs.run_waqi(warehouse, read_input(spark, data_dir, "provider_responses"), as_of)
-    return with_doubles(published_marts(warehouse))
+def full_batch_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = LANDED_AS_OF
+) -> DataFrame:
+    """Ingest the landed WAQI responses, check, rebuild and test, and return the published marts.
 
+    Checks, tests and the status are logged. Running again on the same ``output_dir`` changes nothing.
+    """
+    return _marts_after(runs.run_waqi, spark, data_dir, output_dir, as_of)
 
-def scheduled_openaq_run(spark: SparkSession, data_dir: str, as_of: datetime = LANDED_AS_OF) -> DataFrame:
-    """The same for OpenAQ, behind its quality gate: if a raw check fails, no mart is published or returned."""
-    warehouse = new_warehouse(spark, data_dir)
-    runs.run_openaq(warehouse, read_input(spark, data_dir, "provider_responses"), as_of)
-    return with_doubles(published_marts(warehouse))
+
+def scheduled_openaq_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = LANDED_AS_OF
+) -> DataFrame:
+    """Ingest the landed OpenAQ responses; if their raw checks pass, rebuild, test and return the marts.
+
+    If a check fails, nothing is published and there are no rows.
+    """
+    return _marts_after(runs.run_openaq, spark, data_dir, output_dir, as_of)
+
+
+def _marts_after(
+    run: Callable[..., runs.RunReport], spark: SparkSession, data_dir: str, output_dir: str | None, as_of: datetime
+) -> DataFrame:
+    warehouse = Warehouse(spark, output_dir or new_workspace(spark), history_dir=data_dir)
+    report = run(warehouse, read_input(spark, data_dir, "provider_responses"), as_of)
+    marts = with_doubles(published_marts(warehouse))
+    return marts.limit(0) if report.status == runs.Status.STOPPED else marts

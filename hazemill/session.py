@@ -30,10 +30,13 @@ JOB_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session for this library. Any other classic session works too."""
+    """The running session, or a new one set up for this library. Any classic session works."""
+    if running := SparkSession.getActiveSession():
+        return running
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -13,10 +13,13 @@ from hazemill.sources.tables import Layout, Table
 
 _CITY_DAY = ("city", "reading_date")
 
-RAW_LAYOUTS = {
+LAYOUTS = {
     "waqi_readings": Layout(schemas.WAQI_READINGS, ("station_id", "reading_time"), "reading_time"),
     "openaq_readings": Layout(schemas.STORED_OPENAQ_READINGS, ("location_id", "reading_time"), "reading_time"),
     "waqi_forecasts": Layout(schemas.STORED_FORECASTS, ("city", "forecast_day", "pollutant"), "forecast_day"),
+    "city_daily": Layout(schemas.CITY_DAILY, _CITY_DAY, "reading_date"),
+    "health_risk": Layout(schemas.HEALTH_RISK, _CITY_DAY, "reading_date"),
+    "anomaly_events": Layout(schemas.ANOMALY_EVENTS, _CITY_DAY, "reading_date"),
 }
 
 
@@ -35,17 +38,17 @@ class Warehouse:
         self.waqi_readings = self._raw_table("waqi_readings")
         self.openaq_readings = self._raw_table("openaq_readings")
         self.waqi_forecasts = self._raw_table("waqi_forecasts")
-        self.city_daily = self.table("city_daily", Layout(schemas.CITY_DAILY, _CITY_DAY, "reading_date"))
-        self.health_risk = self.table("health_risk", Layout(schemas.HEALTH_RISK, _CITY_DAY, "reading_date"))
-        self.anomaly_events = self.table("anomaly_events", Layout(schemas.ANOMALY_EVENTS, _CITY_DAY, "reading_date"))
+        self.city_daily = self.table("city_daily", LAYOUTS["city_daily"])
+        self.health_risk = self.table("health_risk", LAYOUTS["health_risk"])
+        self.anomaly_events = self.table("anomaly_events", LAYOUTS["anomaly_events"])
 
     def table(self, name: str, layout: Layout) -> Table:
-        """A further table, which starts empty."""
+        """A table of this warehouse that starts empty."""
         return Table(self.spark, f"{self.path}/{name}", layout)
 
     def _raw_table(self, name: str) -> Table:
         history = partial(self._history, name) if self._history_dir else None
-        return Table(self.spark, f"{self.path}/{name}", RAW_LAYOUTS[name], history)
+        return Table(self.spark, f"{self.path}/{name}", LAYOUTS[name], history)
 
     def _history(self, name: str) -> DataFrame:
         rows = read_input(self.spark, self._history_dir, name)

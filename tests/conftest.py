@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -11,11 +14,30 @@ from hazemill.sources.warehouse import Warehouse
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--sample", help="the folder in TEST_DATA_DIR to test on; default: odd if present, else sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample(request: pytest.FixtureRequest) -> str:
+    """The folder of input tables on which whole queries are checked."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return str(root / (request.config.getoption("sample", None) or ("odd" if (root / "odd").exists() else "sf0.01")))
+
+
+@pytest.fixture(scope="session")
+def small_sample() -> str:
+    """The smallest folder of input tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone far from UTC, whose clocks change on 2025-03-09: no result may depend on that."""
     settings = {
         "spark.driver.memory": "4g",
+        # Tiny jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
-from pathlib import Path
+from io import StringIO
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
@@ -25,14 +24,6 @@ SQL = sql_definitions()
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
-def sample_dir(name: str) -> str:
-    """A folder of sample tables. The one with extra odd rows is optional."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.exists():
-        pytest.skip("no sample with odd rows")
-    return str(folder)
-
-
 def at(hours: float = 0, **more: float) -> datetime:
     """An instant relative to ``START``."""
     return START + timedelta(hours=hours, **more)
@@ -98,6 +89,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not differences, our_row
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB that holds the input tables."""
     connection = duckdb.connect()
@@ -126,6 +124,11 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def failing(owner: object, method: str) -> AbstractContextManager:
+    """Make a method raise for the length of the block, as if the job had been stopped just before it."""
+    return patch.object(owner, method, side_effect=InterruptedError("stopped by the test"))
+
+
 def _is_same(a: Any, b: Any) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))

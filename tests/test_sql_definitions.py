@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from hazemill.queries import catalog
-from tests.support import SQL, assert_same_rows, sample_dir, sql_result
+from tests.support import SQL, assert_same_rows, plan_of, sql_result
 
 QUERIES = catalog()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in SQL])
-@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-def test_query_equals_its_sql(spark, sample, name):
-    data_dir = sample_dir(sample)
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_result(data_dir, name))
+def test_query_equals_its_sql_without_python_or_cross_joins(spark, sample, name):
+    result = QUERIES[name](spark, sample)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(result))
+    assert_same_rows(result, sql_result(sample, name))
