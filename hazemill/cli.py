@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     path = options(("path", {"help": "the file or folder to read"}))
     warehouse = options(
         ("--warehouse", {"required": True, "help": "the folder of the warehouse"}),
-        ("--history", {"help": "a folder of raw tables that the warehouse starts from; give it every time"}),
+        ("--history", {"help": "a folder of raw tables that a new warehouse starts from"}),
     )
     now = datetime.now(timezone.utc)
     clock = options(("--as-of", {"type": datetime.fromisoformat, "default": now, "help": "ISO 8601; default: now"}))

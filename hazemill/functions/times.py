@@ -13,6 +13,9 @@ from hazemill.functions import ColumnOrName, as_column
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# More days than lie between 1970 and any four-digit year.
+_FAR_AWAY = 10_000_000
+
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _MINUTES = r"\d{2}:\d{2}"
 _SECONDS = r":\d{2}(?:\.\d+)?"
@@ -23,13 +26,13 @@ _SHORT_INSTANT = rf"\A({_DATE})(?:[T ]({_MINUTES})({_SECONDS})?({_OFFSET})?)?\z"
 
 @dataclass(frozen=True)
 class DayRange:
-    """UTC days from ``first`` to ``last`` inclusive, counted from 1970-01-01.
+    """UTC days from ``first`` to ``last`` inclusive, counted from 1970-01-01. Either end may be left open.
 
     Days are plain numbers because providers send dates, such as year 0, that Python cannot hold.
     """
 
-    first: int
-    last: int
+    first: int = -_FAR_AWAY
+    last: int = _FAR_AWAY
 
     @classmethod
     def of(cls, first: date, last: date = date.max) -> DayRange:

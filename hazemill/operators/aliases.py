@@ -88,9 +88,10 @@ def _cities(readings: DataFrame) -> DataFrame:
     )
     # Each station stands where most of its readings put it, and the median shrugs off a misplaced station.
     spots = readings.filter(is_placed()).groupBy(*STATION, "city", "latitude", "longitude").count()
+    most_used = F.struct("count", "latitude", "longitude")
     medians = [F.percentile_approx(value, 0.5, 1000) for value in cartesian_km("latitude", "longitude")]
     centres = (
-        last_per_key(spots.withColumn("name_key", name_key()), [*STATION, "name_key"], F.struct("count", "latitude", "longitude"))
+        last_per_key(spots.withColumn("name_key", name_key()), [*STATION, "name_key"], most_used)
         .groupBy(names)
         .agg(*[median.alias(axis) for median, axis in zip(medians, _AXES)])
         .selectExpr(*names, "degrees(atan2(z, hypot(x, y))) AS latitude", "degrees(atan2(y, x)) AS longitude")

@@ -42,7 +42,9 @@ def load_outcomes(conformed: DataFrame, stored: DataFrame) -> DataFrame:
         totals.join(unstored, "city", "left")
         .join(winners.groupBy("city").agg(F.expr("count(*) AS inserted")), "city", "left")
         .fillna(0)
-        .selectExpr(*totals.columns, "attempted - unstored AS already_stored", "unstored - inserted AS superseded", "inserted")
+        .selectExpr(
+            *totals.columns, "attempted - unstored AS already_stored", "unstored - inserted AS superseded", "inserted"
+        )
     )
 
 
@@ -132,7 +134,8 @@ def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
             f"""struct(
                 '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
                 count_if({name} < 0) AS negative_count, count_if({name} = 0) AS zero_count,
-                min({name}) AS min_value, max({name}) AS max_value, try_divide(sum({name}), count({name})) AS mean_value)"""
+                min({name}) AS min_value, max({name}) AS max_value,
+                try_divide(sum({name}), count({name})) AS mean_value)"""
         )
         for name in columns
     ]

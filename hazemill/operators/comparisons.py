@@ -18,10 +18,8 @@ FORECAST_POLLUTANTS = ("pm25", "pm10", "o3")
 
 def forecast_accuracy(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     """Per city and pollutant, how far stored forecasts were from the daily means later observed."""
-    observations = (
-        daily.selectExpr("city", "reading_date AS forecast_day", *[f"avg_{name} AS {name}" for name in FORECAST_POLLUTANTS])
-        .unpivot(["city", "forecast_day"], list(FORECAST_POLLUTANTS), "pollutant", "observed")
-    )
+    means = [F.col(f"avg_{name}").alias(name) for name in FORECAST_POLLUTANTS]
+    observations = daily.unpivot(["city", F.col("reading_date").alias("forecast_day")], means, "pollutant", "observed")
     return (
         forecasts.filter(F.col("pollutant").isin(*FORECAST_POLLUTANTS))
         .join(observations, FORECAST_KEY)

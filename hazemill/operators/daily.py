@@ -18,6 +18,20 @@ from hazemill.sources.schemas import CONCENTRATION, DAILY_AQI, DEGREES
 CITY_DAY = ["city", "reading_date"]
 ROLLING_ROWS = 7
 
+# The columns of a cleaned reading that the rollup reads.
+ROLLUP_COLUMNS = (
+    *CITY_DAY,
+    "station_id",
+    "dominant_pollutant",
+    "aqi",
+    "pm25",
+    "pm10",
+    "no2",
+    "o3",
+    "latitude",
+    "longitude",
+)
+
 
 def city_timeline() -> WindowSpec:
     """A city's daily rows by date. All windows use this order, and so share one shuffle and sort."""

@@ -11,7 +11,7 @@ from hazemill.functions import ColumnOrName
 from hazemill.session import checkpoint
 
 # The most rows of one group that a single task is asked to sort.
-GROUP_CAPACITY = 1_000_000
+GROUP_CAPACITY = 250_000
 # The most keys that are ever broadcast.
 BROADCAST_ROWS = 1_000_000
 

@@ -103,7 +103,8 @@ def located_readings(measurements: DataFrame, listings: DataFrame) -> DataFrame:
     entries = listings.filter("location_id IS NOT NULL").selectExpr(
         *POLL_LOCATION, "station_name", "latitude", "longitude", "struct(seq, entry_index) AS listed_at"
     )
-    return join_summary(measurements, first_per_key(entries, POLL_LOCATION, "listed_at").drop("listed_at"), POLL_LOCATION)
+    first_listings = first_per_key(entries, POLL_LOCATION, "listed_at").drop("listed_at")
+    return join_summary(measurements, first_listings, POLL_LOCATION)
 
 
 def poll_readings(responses: DataFrame) -> DataFrame:

@@ -55,10 +55,8 @@ def active_station_estimates(readings: DataFrame, precision: int = 14) -> DataFr
         F.count("*").alias("reading_count"), F.hll_sketch_agg("station_id", precision).alias("sketch")
     )
     calendar = Window.partitionBy("data_source").orderBy("day")
-    estimates = {
-        f"stations_{length}d": F.hll_sketch_estimate(F.hll_union_agg("sketch").over(calendar.rangeBetween(1 - length, 0)))
-        for length in ACTIVE_PERIODS
-    }
+    periods = {f"stations_{length}d": calendar.rangeBetween(1 - length, 0) for length in ACTIVE_PERIODS}
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg("sketch").over(frame)) for name, frame in periods.items()}
     return days.withColumn("day", F.unix_date("reading_date")).withColumns(estimates).drop("sketch", "day")
 
 

@@ -76,8 +76,8 @@ def linked_groups(
     probes = spots if step is None else spots.withColumn("layer", F.expr("explode(array(layer, layer + 1))"))
 
     def could_link(visits: DataFrame) -> DataFrame:
-        cells = ["probe_id", "target_id"]
-        visits = visits.selectExpr("*", "probe.id AS probe_id", "target.id AS target_id").filter("probe_id != target_id")
+        cells = ["own", "other"]
+        visits = visits.filter("probe.id != target.id").selectExpr("*", "probe.id AS own", "target.id AS other")
         proofs = checkpoint(visits.filter(_distance() <= radius_km).dropDuplicates(cells))
         return proofs.unionByName(visits.join(proofs.select(cells), cells, "left_anti"))
 

@@ -40,6 +40,12 @@ class Check:
     condition: Column
     wanted: bool = False
 
+    def result(self) -> Column:
+        """Aggregate: this check's row of a report."""
+        observed = F.count_if(self.condition)
+        passed = observed > 0 if self.wanted else observed == 0
+        return F.struct(F.lit(self.name).alias("check_name"), observed.alias("observed"), passed.alias("passed"))
+
 
 @dataclass(frozen=True)
 class Expectations:
@@ -78,14 +84,8 @@ def recent_data_exists(as_of: datetime, horizon: timedelta) -> Check:
 
 def run_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """One report row per check, all counted in a single scan. ``gate_open`` says that all passed."""
-    results = []
-    for check in checks:
-        observed = F.count_if(check.condition)
-        passed = observed > 0 if check.wanted else observed == 0
-        results.append(F.struct(F.lit(check.name).alias("check_name"), observed.alias("observed"), passed.alias("passed")))
-    return rows.agg(F.array(results).alias("results")).selectExpr(
-        "inline(results)", "array_min(results.passed) AS gate_open"
-    )
+    results = rows.agg(F.array([check.result() for check in checks]).alias("results"))
+    return results.selectExpr("inline(results)", "array_min(results.passed) AS gate_open")
 
 
 def check_waqi(raw: DataFrame, as_of: datetime) -> DataFrame:
@@ -126,7 +126,8 @@ def evaluate(model_name: str, rows: DataFrame, expected: Expectations) -> DataFr
     """
     counts = [(column, "not_null", F.count_if(F.isnull(column))) for column in expected.not_null]
     for column, accepted in expected.accepted_values.items():
-        counts.append((column, "accepted_values", F.count_distinct(F.when(~F.col(column).isin(*accepted), F.col(column)))))
+        offender = F.when(~F.col(column).isin(*accepted), F.col(column))
+        counts.append((column, "accepted_values", F.count_distinct(offender)))
     reports = [_results(model_name, rows, counts)] if counts else []
     for column in expected.unique:
         reports.append(_results(model_name, repeated_values(rows, column), [(column, "unique", F.count("*"))]))

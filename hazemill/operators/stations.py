@@ -67,7 +67,8 @@ def stuck_runs(readings: DataFrame, min_readings: int = 8) -> DataFrame:
     return (
         value_runs(readings, ["aqi", "pm25"])
         .filter(F.col("reading_count") >= min_readings)
-        .selectExpr(*STATION, "run_start", "run_end", "reading_count", "aqi", "pm25", "isnull(next_start) AS is_ongoing")
+        .withColumn("is_ongoing", F.isnull("next_start"))
+        .select(*STATION, "run_start", "run_end", "reading_count", "aqi", "pm25", "is_ongoing")
     )
 
 
@@ -83,7 +84,8 @@ def outages(readings: DataFrame, as_of: datetime, longer_than: timedelta = timed
         .groupBy(*STATION, "city", time_slice("reading_timestamp", longer_than))
         .agg(F.expr("min(reading_timestamp) AS first_time"), F.expr("max(reading_timestamp) AS silent_from"))
     )
-    ending_later = Window.partitionBy(*STATION).orderBy(F.desc("silent_from")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(*STATION).orderBy(F.desc("silent_from"))
+    ending_later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     silence = micros_between("silent_from", F.coalesce("resumed_at", now))
     return (
         spans.withColumn("resumed_at", F.min("first_time").over(ending_later))

@@ -131,54 +131,22 @@ def clipped_baselines(daily: DataFrame, deviations: float = 2.5) -> DataFrame:
     A city's days are first reduced to a histogram of at most 5,001 bins. All passes then run within
     that one row, on exact integers, so their number costs no shuffles and needs no limit.
     """
-    limit = Fraction(str(deviations)) ** 2
-    sums = Baseline(F.col("kept.size"), F.col("kept.total"), F.col("kept.squares"), scale=10)
-
-    def summed(bins: Column, rounds: Column) -> Column:
-        def moment(name: str) -> Column:
-            return F.aggregate(bins[name], F.lit(0).cast("bigint"), lambda total, part: total + part).alias(name)
-
-        moments = [moment(name) for name in ("size", "total", "squares")]
-        return F.struct(bins.alias("bins"), *moments, rounds.alias("rounds"), F.lit(False).alias("settled"))
-
-    def clip(state: Column, _: Column) -> Column:
-        sample = Baseline(state["size"], state["total"], state["squares"])
-        # |value - mean| <= deviations * stddev, squared and cleared of fractions.
-        allowed = quotient(
-            wide(sample.spread()) * sample.size * limit.numerator,
-            F.greatest(sample.size - 1, F.lit(1)) * limit.denominator,
-        )
-        inliers = _let(
-            allowed,
-            lambda most: F.filter(
-                state["bins"], lambda each: sample.excess(each["tenths"]) * sample.excess(each["tenths"]) <= most
-            ),
-        )
-        outcome = _let(
-            inliers,
-            lambda bins: F.when(F.size(bins) < F.size(state["bins"]), summed(bins, state["rounds"] + 1)).otherwise(
-                state.withField("settled", F.lit(True))
-            ),
-        )
-        return F.when(state["settled"], state).otherwise(outcome)
-
     histograms = (
         daily.groupBy("city", aqi_tenths().alias("tenths"))
         .agg(F.count("*").alias("size"))
+        .selectExpr("city", "struct(tenths, size, size * tenths AS total, size * tenths * tenths AS squares) AS bin")
         .groupBy("city")
-        .agg(
-            F.expr("sum(size) AS day_count"),
-            F.expr(
-                "collect_list(struct(tenths, size, size * tenths AS total, size * tenths * tenths AS squares)) AS bins"
-            ),
-        )
+        .agg(F.sum("bin.size").alias("day_count"), F.collect_list("bin").alias("bins"))
     )
     # Every pass but the last removes a bin, so one pass per bin is always enough.
-    return histograms.withColumn("kept", F.aggregate("bins", summed(F.col("bins"), F.lit(0)), clip)).select(
+    start = _clipping_state(F.col("bins"), passes=F.lit(0))
+    kept = F.aggregate("bins", start, lambda state, _: _clip_once(state, Fraction(str(deviations))))
+    sums = Baseline(F.col("kept.size"), F.col("kept.total"), F.col("kept.squares"), scale=10)
+    return histograms.withColumn("kept", kept).select(
         "city",
         "day_count",
         F.expr("kept.size AS kept_days"),
-        F.expr("kept.rounds AS round_count"),
+        F.expr("kept.passes AS round_count"),
         sums.mean().alias("baseline_mean"),
         sums.stddev().alias("baseline_stddev"),
     )
@@ -199,6 +167,30 @@ def trend_lines(daily: DataFrame) -> DataFrame:
     )
 
 
+def _clipping_state(bins: Column, passes: Column) -> Column:
+    zero = F.lit(0).cast("bigint")
+    sums = [F.aggregate(bins[name], zero, lambda a, b: a + b).alias(name) for name in ("size", "total", "squares")]
+    return F.struct(bins.alias("bins"), *sums, passes.alias("passes"), F.lit(False).alias("settled"))
+
+
+def _clip_once(state: Column, deviations: Fraction) -> Column:
+    """Keep the bins with ``|value - mean| <= deviations * stddev``, squared and cleared of fractions."""
+    sample, ratio = Baseline(state["size"], state["total"], state["squares"]), deviations**2
+    freedom = F.greatest(sample.size - 1, F.lit(1))
+    limit = quotient(wide(sample.spread()) * sample.size * ratio.numerator, freedom * ratio.denominator)
+
+    def squared_excess(entry: Column) -> Column:
+        excess = sample.excess(entry["tenths"])
+        return excess * excess
+
+    def next_state(inliers: Column) -> Column:
+        unchanged = F.when(F.size(inliers) == F.size(state["bins"]), state.withField("settled", F.lit(True)))
+        return unchanged.otherwise(_clipping_state(inliers, state["passes"] + 1))
+
+    inliers = _let(limit, lambda most: F.filter(state["bins"], lambda entry: squared_excess(entry) <= most))
+    return F.when(state["settled"], state).otherwise(_let(inliers, next_state))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and pass it to ``use``. Inside a lambda, Spark would repeat it at every mention."""
     return F.transform(F.array(value), use)[0]

@@ -100,9 +100,8 @@ def forecast_entries(responses: DataFrame) -> DataFrame:
     """One unrounded row per pollutant and listed day in each usable city feed."""
     return (
         usable_payloads(responses, FORECAST)
-        .select(
-            "seq", "city", "fetched_at", *_feed_position(), F.expr("explode(payload.forecast.daily) AS (pollutant, days)")
-        )
+        .select("seq", "city", "fetched_at", *_feed_position(), "payload.forecast.daily")
+        .selectExpr("*", "explode(daily) AS (pollutant, days)")
         .selectExpr("*", "posexplode(days) AS (entry_index, entry)")
         .select(
             "seq",

@@ -1,7 +1,8 @@
 """Load readings and forecasts into the raw tables, idempotently.
 
 A load first measures its batch, then compares it only with the stored days that the batch covers,
-and writes only what is new. Its cost follows the batch, not the table.
+and writes only what is new. Its cost follows the batch, not the table. The batch is read twice, so
+decoded responses are checkpointed rather than decoded again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from hazemill.functions.times import DayRange, day_bounds
 from hazemill.operators import openaq, waqi
 from hazemill.operators.conform import conform_forecasts, conform_openaq, conform_waqi, loadable
 from hazemill.operators.merging import new_readings, revised_forecasts, with_ids
-from hazemill.session import cached, run_together
+from hazemill.session import checkpoint, run_together
 from hazemill.sources.tables import Table
 from hazemill.sources.warehouse import Warehouse
 
@@ -93,7 +94,7 @@ def load_waqi_readings(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
 
 def load_openaq_readings(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
     """Score flat OpenAQ rows and append those whose location and time aren't stored yet."""
-    return _insert_if_absent(warehouse.openaq_readings, conform_openaq(rows))
+    return _insert_if_absent(warehouse.openaq_readings, conform_openaq(rows).withColumn("stream_seq", F.lit(None)))
 
 
 def load_forecasts(warehouse: Warehouse, rows: DataFrame, channel: str = ARRIVALS) -> LoadReport:
@@ -107,20 +108,17 @@ def load_forecasts(warehouse: Warehouse, rows: DataFrame, channel: str = ARRIVAL
 
 def ingest_waqi_readings(warehouse: Warehouse, responses: DataFrame) -> LoadReport:
     """Decode landed WAQI polls and load their readings."""
-    with cached(waqi.poll_readings(responses)) as rows:
-        return load_waqi_readings(warehouse, rows)
+    return load_waqi_readings(warehouse, checkpoint(waqi.poll_readings(responses)))
 
 
 def ingest_openaq_readings(warehouse: Warehouse, responses: DataFrame) -> LoadReport:
     """Decode landed OpenAQ polls and load their readings."""
-    with cached(openaq.poll_readings(responses)) as rows:
-        return load_openaq_readings(warehouse, rows)
+    return load_openaq_readings(warehouse, checkpoint(openaq.poll_readings(responses)))
 
 
 def ingest_forecasts(warehouse: Warehouse, responses: DataFrame) -> LoadReport:
     """Decode the forecasts in landed city feeds and merge them."""
-    with cached(waqi.forecast_entries(responses)) as rows:
-        return load_forecasts(warehouse, rows, RESPONSES)
+    return load_forecasts(warehouse, checkpoint(waqi.forecast_entries(responses)), RESPONSES)
 
 
 def _insert_if_absent(table: Table, conformed: DataFrame) -> LoadReport:

@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.times import DayRange, day_bounds
 from hazemill.operators import marts
-from hazemill.operators.daily import CITY_DAY, city_daily_averages, daily_summary, with_rolling_means
+from hazemill.operators.daily import (
+    CITY_DAY,
+    ROLLING_ROWS,
+    ROLLUP_COLUMNS,
+    city_daily_averages,
+    daily_summary,
+    with_rolling_means,
+)
+from hazemill.operators.groups import top_per_key
 from hazemill.operators.staging import clean_readings
-from hazemill.session import cached, run_together
+from hazemill.session import checkpoint, run_together
 from hazemill.sources.warehouse import Warehouse
 
 
@@ -56,8 +64,7 @@ def refresh_marts(warehouse: Warehouse) -> None:
         loaded = clean_readings(
             warehouse.waqi_readings.written_since(waqi_version), warehouse.openaq_readings.written_since(openaq_version)
         )
-        with cached(loaded.select(CITY_DAY).distinct()) as touched:
-            _refresh(warehouse, touched, target)
+        _refresh(warehouse, checkpoint(loaded.select(CITY_DAY).distinct()), target)
 
 
 def cleaned_readings(warehouse: Warehouse, days: DayRange | None = None) -> DataFrame:
@@ -74,20 +81,30 @@ def _refresh(warehouse: Warehouse, touched: DataFrame, mark: str) -> None:
     first_day, last_day = touched.agg(*day_bounds("reading_date")).first()
     if first_day is None:
         return
-    readings = cleaned_readings(warehouse, DayRange(first_day, last_day)).join(touched, CITY_DAY, "left_semi")
-    fresh = daily_summary(readings)
-    untouched = warehouse.city_daily.read().select(fresh.columns).join(touched, CITY_DAY, "left_anti")
+    readings = cleaned_readings(warehouse, DayRange(first_day, last_day)).select(*ROLLUP_COLUMNS)
+    fresh = daily_summary(checkpoint(readings.join(touched, CITY_DAY, "left_semi")))
+    untouched = warehouse.city_daily.read(DayRange(first=first_day)).join(touched, CITY_DAY, "left_anti")
     starts = touched.groupBy("city").agg(F.min("reading_date").alias("stale_from"))
-    timelines = untouched.union(fresh).join(starts, "city")
-    scored = marts.with_baseline(marts.with_risk(with_rolling_means(timelines)))
-    stale_anomalies = warehouse.anomaly_events.read().join(starts, "city").filter("reading_date >= stale_from")
-    with cached(scored.filter("reading_date >= stale_from")) as rows:
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.city_daily.upsert(rows, removed=touched, mark=mark),
-            lambda: warehouse.health_risk.upsert(rows, removed=touched, mark=mark),
-            lambda: warehouse.anomaly_events.upsert(marts.spikes(rows), removed=stale_anomalies, mark=mark),
-        )
+    timelines = (
+        fresh.union(untouched.select(fresh.columns))
+        .unionByName(_lead_in(warehouse, first_day), allowMissingColumns=True)
+        .join(starts, "city")
+    )
+    is_stale = F.expr("reading_date >= stale_from")
+    rows = checkpoint(marts.with_baseline(marts.with_risk(with_rolling_means(timelines))).filter(is_stale))
+    stale_anomalies = warehouse.anomaly_events.read().join(starts, "city").filter(is_stale)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.city_daily.upsert(rows, removed=touched, mark=mark),
+        lambda: warehouse.health_risk.upsert(rows, removed=touched, mark=mark),
+        lambda: warehouse.anomaly_events.upsert(marts.spikes(rows), removed=stale_anomalies, mark=mark),
+    )
+
+
+def _lead_in(warehouse: Warehouse, first_day: int) -> DataFrame:
+    """All that the windows of ``first_day`` and later can see of each city's earlier history."""
+    earlier = warehouse.city_daily.read(DayRange(last=first_day - 1)).select(*CITY_DAY, "avg_aqi", "avg_pm25")
+    return top_per_key(earlier, ["city"], [F.desc("reading_date")], max(marts.BASELINE_ROWS, ROLLING_ROWS))
 
 
 def _daily_as_of(warehouse: Warehouse, mark: str) -> DataFrame:

@@ -19,7 +19,7 @@ from hazemill.operators.conform import conform_openaq, loadable
 from hazemill.operators.staging import stage_waqi
 from hazemill.plans.loads import LoadReport, ingest_forecasts, ingest_waqi_readings, load_openaq_readings
 from hazemill.plans.publishing import rebuild_marts
-from hazemill.session import cached, run_together
+from hazemill.session import checkpoint, run_together
 from hazemill.sources.schemas import BIGINT, INSTANT, TEXT, schema
 from hazemill.sources.tables import Layout, Table
 from hazemill.sources.warehouse import Warehouse
@@ -74,13 +74,13 @@ def run_openaq(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> R
 
     The rows attempted per city are published as the table ``attempts_by_city``.
     """
-    with cached(openaq.poll_readings(responses)) as rows:
-        attempts = loadable(conform_openaq(rows)).groupBy("city").agg(F.count_distinct("seq").alias("attempted"))
-        readings, _ = run_together(
-            warehouse.spark,
-            lambda: load_openaq_readings(warehouse, rows),
-            lambda: attempts_by_city(warehouse).replace(attempts.withColumn("as_of", F.lit(as_utc(as_of)))),
-        )
+    rows = checkpoint(openaq.poll_readings(responses))
+    attempts = loadable(conform_openaq(rows)).groupBy("city").agg(F.count_distinct("seq").alias("attempted"))
+    readings, _ = run_together(
+        warehouse.spark,
+        lambda: load_openaq_readings(warehouse, rows),
+        lambda: attempts_by_city(warehouse).replace(attempts.withColumn("as_of", F.lit(as_utc(as_of)))),
+    )
     raw = warehouse.openaq_readings.read()
     checks = warn_about_failures(quality.check_openaq(raw, as_of))
     return _finish(warehouse, {"openaq_readings": readings}, raw, checks, go_on=checks[0].gate_open)

@@ -15,7 +15,7 @@ from hazemill.plans import loads, runs
 from hazemill.plans.publishing import published_marts
 from hazemill.queries.inputs import LANDED_AS_OF, new_warehouse, with_doubles
 from hazemill.session import new_workspace, run_together
-from hazemill.sources.files import FILE_FORMATS, read_files, read_input, write_files
+from hazemill.sources.files import FILE_FORMATS, read_files, read_input, read_responses, write_files
 from hazemill.sources.schemas import WAQI_FORECASTS, WAQI_READINGS
 from hazemill.sources.warehouse import Warehouse
 
@@ -51,7 +51,9 @@ def raw_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each waiting table, how many rows a load would keep, and how many lack which part of their key."""
-    conformers = {"waqi_arrivals": conform_waqi, "openaq_arrivals": conform_openaq, "forecast_arrivals": conform_forecasts}
+    conformers = {
+        "waqi_arrivals": conform_waqi, "openaq_arrivals": conform_openaq, "forecast_arrivals": conform_forecasts
+    }
     outcomes = [
         conform(read_input(spark, data_dir, name)).selectExpr(
             f"'{name}' AS table_name", "seq", "coalesce(skip_reason, 'kept') AS outcome"
@@ -83,13 +85,13 @@ def forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waqi_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and load the landed WAQI polls, and return the readings that were added."""
-    responses = read_input(spark, data_dir, "provider_responses")
+    responses = read_responses(spark, data_dir)
     return with_doubles(loads.ingest_waqi_readings(new_warehouse(spark, data_dir), responses).written)
 
 
 def openaq_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode, score and load the landed OpenAQ polls, and return the readings that were added."""
-    responses = read_input(spark, data_dir, "provider_responses")
+    responses = read_responses(spark, data_dir)
     report = loads.ingest_openaq_readings(new_warehouse(spark, data_dir), responses)
     return with_doubles(report.written.select("id", *SCORED_OPENAQ_COLUMNS))
 
@@ -97,7 +99,7 @@ def openaq_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the forecasts in the landed city feeds and return the whole forecast table."""
     warehouse = new_warehouse(spark, data_dir)
-    loads.ingest_forecasts(warehouse, read_input(spark, data_dir, "provider_responses"))
+    loads.ingest_forecasts(warehouse, read_responses(spark, data_dir))
     return with_doubles(warehouse.waqi_forecasts.read().select(WAQI_FORECASTS.names))
 
 
@@ -125,6 +127,6 @@ def _marts_after(
     run: Callable[..., runs.RunReport], spark: SparkSession, data_dir: str, output_dir: str | None, as_of: datetime
 ) -> DataFrame:
     warehouse = Warehouse(spark, output_dir or new_workspace(spark), history_dir=data_dir)
-    report = run(warehouse, read_input(spark, data_dir, "provider_responses"), as_of)
+    report = run(warehouse, read_responses(spark, data_dir), as_of)
     marts = with_doubles(published_marts(warehouse))
     return marts.limit(0) if report.status == runs.Status.STOPPED else marts

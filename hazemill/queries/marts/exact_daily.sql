@@ -19,7 +19,9 @@ WITH votes AS (
     FROM exact_readings
     GROUP BY ALL
 )
-SELECT *, round(sum((avg_aqi * 10)::BIGINT) OVER recent / count(avg_aqi) OVER recent)::INTEGER * 0.1 AS rolling_7d_avg_aqi,
-       round(sum((avg_pm25 * 100)::BIGINT) OVER recent / count(avg_pm25) OVER recent)::BIGINT * 0.01 AS rolling_7d_avg_pm25
+SELECT *, round(sum((avg_aqi * 10)::BIGINT) OVER recent / count(avg_aqi) OVER recent)::INTEGER * 0.1
+       AS rolling_7d_avg_aqi,
+       round(sum((avg_pm25 * 100)::BIGINT) OVER recent / count(avg_pm25) OVER recent)::BIGINT * 0.01
+           AS rolling_7d_avg_pm25
 FROM rolled_up LEFT JOIN votes USING (city, reading_date)
 WINDOW recent AS (PARTITION BY city ORDER BY reading_date ROWS 6 PRECEDING)

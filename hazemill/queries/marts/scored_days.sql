@@ -1,7 +1,8 @@
 -- Each city-day with sums over its baseline in tenths, from which its z-score follows exactly.
 -- uses: exact_daily
 WITH sums AS (
-    SELECT *, count(*) OVER earlier AS n, sum(tenths) OVER earlier AS total, sum(tenths * tenths) OVER earlier AS squares
+    SELECT *, count(*) OVER earlier AS n, sum(tenths) OVER earlier AS total,
+           sum(tenths * tenths) OVER earlier AS squares
     FROM (SELECT *, (avg_aqi * 10)::BIGINT AS tenths FROM exact_daily)
     WINDOW earlier AS (PARTITION BY city ORDER BY reading_date ROWS 29 PRECEDING EXCLUDE CURRENT ROW)
 )

@@ -16,7 +16,7 @@ from hazemill.operators.staging import stage_waqi
 from hazemill.plans.runs import warn_about_failures
 from hazemill.queries.inputs import STORED_AS_OF, daily_table, with_doubles
 from hazemill.session import checkpoint
-from hazemill.sources.files import read_input
+from hazemill.sources.files import read_input, read_responses
 
 
 def raw_validation_report(spark: SparkSession, data_dir: str, as_of: datetime = STORED_AS_OF) -> DataFrame:
@@ -66,9 +66,11 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once in a stored table, and the arrival numbers that do in a waiting one."""
     columns = dict.fromkeys(("waqi_readings", "openaq_readings", "waqi_forecasts"), "id")
     columns |= dict.fromkeys(("provider_responses", "waqi_arrivals", "openaq_arrivals", "forecast_arrivals"), "seq")
-    return _by_column(
-        {(name, column): quality.repeated_values(read_input(spark, data_dir, name), column) for name, column in columns.items()}
-    )
+    reports = {
+        (name, column): quality.repeated_values(read_input(spark, data_dir, name), column)
+        for name, column in columns.items()
+    }
+    return _by_column(reports)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,7 @@ def arrival_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and city, how often requests fail, get lost or end in the fallback feed."""
-    return audits.poll_health(read_input(spark, data_dir, "provider_responses"))
+    return audits.poll_health(read_responses(spark, data_dir))
 
 
 def city_coverage_report(spark: SparkSession, data_dir: str, as_of: datetime = STORED_AS_OF) -> DataFrame:
@@ -127,7 +129,7 @@ def _by_provider(
     spark: SparkSession, data_dir: str, checks: Callable[[str, DataFrame], list[quality.Check]]
 ) -> DataFrame:
     waqi, openaq = (
-        quality.run_checks(raw, checks(name, raw)).selectExpr(f"'{name}' AS data_source", "check_name", "observed", "passed")
+        quality.run_checks(raw, checks(name, raw)).selectExpr(f"'{name}' AS data_source", "*").drop("gate_open")
         for name, raw in zip(("waqi", "openaq"), _raw_readings(spark, data_dir))
     )
     return waqi.union(openaq)

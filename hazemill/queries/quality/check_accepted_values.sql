@@ -5,6 +5,7 @@ WITH offenders (model_name, column_name, offending_value) AS (
     UNION ALL
     SELECT 'waqi_forecasts', 'pollutant', pollutant FROM waqi_forecasts WHERE pollutant NOT IN ('pm25', 'pm10', 'o3')
     UNION ALL
-    SELECT 'forecast_arrivals', 'pollutant', pollutant FROM forecast_arrivals WHERE pollutant NOT IN ('pm25', 'pm10', 'o3')
+    SELECT 'forecast_arrivals', 'pollutant', pollutant FROM forecast_arrivals
+    WHERE pollutant NOT IN ('pm25', 'pm10', 'o3')
 )
 SELECT *, count(*) AS row_count FROM offenders GROUP BY ALL

@@ -18,9 +18,11 @@ WITH nulls AS (
     SELECT model_name, column_name, 'not_null' AS test_name, failures
     FROM (UNPIVOT nulls ON COLUMNS(* EXCLUDE (model_name)) INTO NAME column_name VALUE failures)
     UNION ALL
-    SELECT 'waqi_readings', 'id', 'unique', count(*) FROM (SELECT id FROM waqi_readings GROUP BY id HAVING count(id) > 1)
+    SELECT 'waqi_readings', 'id', 'unique', count(*)
+    FROM (SELECT id FROM waqi_readings GROUP BY id HAVING count(id) > 1)
     UNION ALL
-    SELECT 'openaq_readings', 'id', 'unique', count(*) FROM (SELECT id FROM openaq_readings GROUP BY id HAVING count(id) > 1)
+    SELECT 'openaq_readings', 'id', 'unique', count(*)
+    FROM (SELECT id FROM openaq_readings GROUP BY id HAVING count(id) > 1)
     UNION ALL
     SELECT 'stage_waqi', 'reading_id', 'unique', count(*)
     FROM (SELECT reading_id FROM stage_waqi GROUP BY reading_id HAVING count(reading_id) > 1)

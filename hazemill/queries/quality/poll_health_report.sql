@@ -9,7 +9,8 @@ WITH responses AS (
     WINDOW same_request AS (PARTITION BY city, poll_id, kind, entity_id)
 )
 SELECT provider, city, count(DISTINCT poll_id) AS poll_count, count(*) AS response_count,
-       count(*) FILTER (outcome = 'malformed') AS malformed_count, count(*) FILTER (outcome = 'refused') AS refused_count,
+       count(*) FILTER (outcome = 'malformed') AS malformed_count,
+       count(*) FILTER (outcome = 'refused') AS refused_count,
        count(*) FILTER (outcome = 'empty') AS empty_count,
        count(DISTINCT request) FILTER (NOT any_usable) AS lost_requests,
        count(DISTINCT request) FILTER (any_usable AND NOT all_usable) AS recovered_requests,

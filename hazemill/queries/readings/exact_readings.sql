@@ -6,7 +6,8 @@ WITH both_sources AS (
     UNION ALL BY NAME
     SELECT *, location_id AS station_id, aqi_computed AS aqi, 'openaq' AS data_source,
            coalesce(['pm25', 'pm10', 'no2', 'o3', 'so2', 'co'][list_position(
-               [pm25 >= 35.5, pm10 >= 55, no2 >= 100, o3 >= 100, so2 >= 75, co >= 9], true)], 'pm25') AS dominant_pollutant
+               [pm25 >= 35.5, pm10 >= 55, no2 >= 100, o3 >= 100, so2 >= 75, co >= 9], true)], 'pm25')
+                   AS dominant_pollutant
     FROM raw_openaq
 )
 SELECT id AS reading_id, trim(city, ' ') AS city, trim(station_name, ' ') AS station_name, station_id, aqi,

@@ -7,68 +7,68 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemill.functions.aqi import pm25_to_aqi
 from hazemill.operators import openaq, payloads, waqi
 from hazemill.operators.groups import drop_copies
-from hazemill.sources.files import read_input
+from hazemill.sources.files import read_responses
 
 
 def payload_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell usable responses from malformed, refused and empty ones."""
-    return drop_copies(payloads.with_outcomes(_landed(spark, data_dir)).select("seq", "kind", "outcome", "item_count"))
+    opened = payloads.with_outcomes(read_responses(spark, data_dir))
+    return drop_copies(opened.select("seq", "kind", "outcome", "item_count"))
 
 
 def active_station_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that each WAQI discovery response shows as reporting."""
-    return drop_copies(waqi.active_stations(_landed(spark, data_dir)))
+    return drop_copies(waqi.active_stations(read_responses(spark, data_dir)))
 
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nested station or city feed as one flat reading."""
-    return drop_copies(waqi.feed_readings(_landed(spark, data_dir)))
+    return drop_copies(waqi.feed_readings(read_responses(spark, data_dir)))
 
 
 def waqi_poll_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds of each poll's active stations, or its city feed where no station is active."""
-    return drop_copies(waqi.poll_readings(_landed(spark, data_dir)))
+    return drop_copies(waqi.poll_readings(read_responses(spark, data_dir)))
 
 
 def station_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the readings that come from an active station's own feed."""
-    return drop_copies(waqi.poll_readings(_landed(spark, data_dir).filter("kind != 'city_feed'")).drop("route"))
+    responses = read_responses(spark, data_dir).filter("kind != 'city_feed'")
+    return drop_copies(waqi.poll_readings(responses).drop("route"))
 
 
 def city_feed_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the readings that stand in for a city without an active station."""
-    return drop_copies(waqi.poll_readings(_landed(spark, data_dir).filter("kind != 'station_feed'")).drop("route"))
+    responses = read_responses(spark, data_dir).filter("kind != 'station_feed'")
+    return drop_copies(waqi.poll_readings(responses).drop("route"))
 
 
 def forecast_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city feed's forecast as one row per pollutant and day, all revisions included."""
-    return drop_copies(waqi.forecast_entries(_landed(spark, data_dir)))
+    return drop_copies(waqi.forecast_entries(read_responses(spark, data_dir)))
 
 
 def locations_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page of OpenAQ locations as one row per listed location."""
-    return drop_copies(openaq.location_listings(_landed(spark, data_dir)))
+    return drop_copies(openaq.location_listings(read_responses(spark, data_dir)))
 
 
 def measurements_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every OpenAQ measurement response as one row per sensor value."""
-    return drop_copies(openaq.sensor_values(_landed(spark, data_dir)))
+    return drop_copies(openaq.sensor_values(read_responses(spark, data_dir)))
 
 
 def measurement_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every OpenAQ measurement response as one wide reading, marked as useful or not."""
-    return drop_copies(openaq.pivot_measurements(_landed(spark, data_dir)).drop("city", "country_code", "fetched_at"))
+    wide = openaq.pivot_measurements(read_responses(spark, data_dir))
+    return drop_copies(wide.drop("city", "country_code", "fetched_at"))
 
 
 def useful_pollutant_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide OpenAQ readings that have PM2.5, PM10, NO2 or ozone, with the city that was polled."""
-    return drop_copies(openaq.useful_measurements(_landed(spark, data_dir)))
+    return drop_copies(openaq.useful_measurements(read_responses(spark, data_dir)))
 
 
 def location_latest_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Useful OpenAQ readings with the name and position of their location and their AQI, before loading."""
-    return drop_copies(openaq.poll_readings(_landed(spark, data_dir))).withColumn("aqi_computed", pm25_to_aqi())
-
-
-def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "provider_responses")
+    return drop_copies(openaq.poll_readings(read_responses(spark, data_dir))).withColumn("aqi_computed", pm25_to_aqi())

@@ -14,7 +14,8 @@ SELECT seq, poll_id, kind, city, coalesce(payload ->> '$.city.name', '') AS stat
        try_cast(payload ->> '$.iaqi.h.v' AS DOUBLE) AS humidity,
        try_cast(payload ->> '$.city.geo[0]' AS DOUBLE) AS latitude,
        try_cast(payload ->> '$.city.geo[1]' AS DOUBLE) AS longitude,
-       CASE WHEN (payload ->> '$.time.iso') != '' THEN timezone('UTC', try_cast(payload ->> '$.time.iso' AS TIMESTAMPTZ))
+       CASE WHEN (payload ->> '$.time.iso') != ''
+           THEN timezone('UTC', try_cast(payload ->> '$.time.iso' AS TIMESTAMPTZ))
             ELSE fetched_at END AS reading_time,
        fetched_at
 FROM opened_responses

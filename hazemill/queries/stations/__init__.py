@@ -86,4 +86,6 @@ def anomaly_station_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _boxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return places.watched_boxes(read_input(spark, data_dir, "city_bounds"), read_input(spark, data_dir, "watched_cities"))
+    return places.watched_boxes(
+        read_input(spark, data_dir, "city_bounds"), read_input(spark, data_dir, "watched_cities")
+    )

@@ -7,7 +7,8 @@ WITH points AS (
 ), weighted AS (
     SELECT p.*, s.last_aqi,
            greatest(0.1, 2 * 6371 * asin(sqrt(sin(radians(s.latitude - p.latitude) / 2) ** 2
-               + cos(radians(p.latitude)) * cos(radians(s.latitude)) * sin(radians(s.longitude - p.longitude) / 2) ** 2)))
+               + cos(radians(p.latitude)) * cos(radians(s.latitude))
+                   * sin(radians(s.longitude - p.longitude) / 2) ** 2)))
                ** -2 AS weight
     FROM points p
     JOIN stations_in_city_bounds b ON b.city = p.city

@@ -1,7 +1,8 @@
 -- uses: exact_readings
 WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY data_source, station_id ORDER BY reading_timestamp DESC) AS age,
-           age - row_number() OVER (PARTITION BY data_source, station_id, aqi, pm25 ORDER BY reading_timestamp DESC) AS island
+           age - row_number() OVER (PARTITION BY data_source, station_id, aqi, pm25 ORDER BY reading_timestamp DESC)
+               AS island
     FROM exact_readings
 )
 SELECT data_source, station_id, min(reading_timestamp) AS run_start, max(reading_timestamp) AS run_end,

@@ -6,7 +6,8 @@ WITH means AS (
 ), labelled AS (
     SELECT means.*, category FROM means JOIN health_categories ON aqi > aqi_above AND aqi <= aqi_limit
 )
-SELECT city, count(*) AS shared_days, avg(w.aqi - o.aqi) AS mean_difference, avg(abs(w.aqi - o.aqi)) AS mean_abs_difference,
+SELECT city, count(*) AS shared_days, avg(w.aqi - o.aqi) AS mean_difference,
+       avg(abs(w.aqi - o.aqi)) AS mean_abs_difference,
        if(min(w.aqi) < max(w.aqi) AND min(o.aqi) < max(o.aqi), corr(w.aqi, o.aqi), NULL) AS correlation,
        count(*) FILTER (w.category = o.category) AS same_category_days
 FROM labelled w JOIN labelled o USING (city, reading_date)

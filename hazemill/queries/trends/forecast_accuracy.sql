@@ -1,6 +1,7 @@
 -- uses: exact_daily
 WITH pairs AS (
-    SELECT f.*, CASE pollutant WHEN 'pm25' THEN avg_pm25 WHEN 'pm10' THEN avg_pm10 WHEN 'o3' THEN avg_o3 END AS observed,
+    SELECT f.*, CASE pollutant WHEN 'pm25' THEN avg_pm25 WHEN 'pm10' THEN avg_pm10 WHEN 'o3'
+           THEN avg_o3 END AS observed,
            avg_value - observed AS miss
     FROM waqi_forecasts f JOIN exact_daily d ON d.city = f.city AND d.reading_date = f.forecast_day
 )

@@ -19,8 +19,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 JOB_SETTINGS = {
     # Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets adaptive execution size the partitions of a cached batch.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming state grows with the number of cities and must be able to spill to disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,6 +40,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One run generates more classes than the default cache of 100 holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # A stream would otherwise keep the intermediate results of every batch.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("hazemill").config(map=defaults | JOB_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -92,17 +92,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of the block. Lost blocks are recomputed from their lineage."""
-    with job_settings(rows.sparkSession):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

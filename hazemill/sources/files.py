@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,6 +44,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, f"{data_dir}/{name}.parquet", INPUTS[name])
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses, ready to be decoded on all cores.
+
+    JSON compresses well and is slow to parse, so an input too small to fill the cluster with file
+    splits is spread out first. A larger one is never shuffled.
+    """
+    responses, cores = read_input(spark, data_dir, "provider_responses"), spark.sparkContext.defaultParallelism
+    return responses.repartition(cores, "seq") if 2 * responses.rdd.getNumPartitions() <= cores else responses
+
+
 def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream under the schema of the input ``name``."""
     return spark.readStream.schema(INPUTS[name]).parquet(folder)
@@ -65,3 +76,9 @@ def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty relation that the optimizer knows to be empty."""
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for ``path``, so that any storage that Spark can write to works."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,21 +14,23 @@ deleted; ``obsolete_folders`` names what a retention job may remove.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice, takewhile
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemill.functions.times import DayRange, utc_date
 from hazemill.session import job_settings
-from hazemill.sources.files import no_rows
+from hazemill.sources.files import locate, no_rows
 from hazemill.sources.schemas import BOOLEAN, DATE, INT, TEXT, schema, types_of
 
 _APPEND, _UPSERT, _REPLACE, _COMPACT = "append", "upsert", "replace", "compact"
 _WHOLE_TABLE = (_REPLACE, _COMPACT)
-_BOOKKEEPING = {"removed": BOOLEAN, "commit": TEXT, "month": INT}
 
 # After this many upserts, and each multiple of it, a table checks whether to compact itself.
 _COMPACTION_INTERVAL = 16
@@ -54,7 +56,7 @@ class Layout:
         return self.schema[self.time_column].dataType == DATE
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class _Commit:
     number: int
     kind: str
@@ -87,63 +89,61 @@ class Table:
 
     def version(self) -> int:
         """The number of the newest write; 0 before the first."""
-        return max((commit.number for commit in self._commits()), default=0)
+        return next((commit.number for commit in self._newest_first()), 0)
 
     def mark(self) -> str:
         """The mark of the newest write; empty if there is none."""
-        commits = self._commits()
-        return commits[-1].mark if commits else ""
+        return next((commit.mark for commit in self._newest_first()), "")
 
     def read(self, days: DayRange | None = None) -> DataFrame:
         """The current rows. ``days`` narrows them by the time column and skips the other months' files."""
         commits = self._live_commits()
-        rows = self._scan(commits, days) if commits else None
-        if self._history and not (commits and commits[0].kind in _WHOLE_TABLE):
+        parts = [self._scan(commits, days)] if commits else []
+        if self._history and not any(commit.kind in _WHOLE_TABLE for commit in commits):
             earlier = self._history().filter(self.layout.within(days)) if days else self._history()
-            earlier = self._fit(earlier, commit=F.lit(""), removed=F.lit(False))
-            rows = earlier if rows is None else earlier.unionByName(rows, allowMissingColumns=True)
-        if rows is None:
+            parts.append(self._typed(earlier, fill=True).withColumn("commit", F.lit("")))
+        if not parts:
             return no_rows(self.spark, self.layout.schema)
-        upserts = [commit for commit in commits if commit.kind == _UPSERT]
-        if upserts:
+        rows = reduce(DataFrame.union, parts)
+        if upserts := [commit for commit in commits if commit.kind == _UPSERT]:
             rows = self._without_superseded(rows, self._scan(upserts, days))
-        return rows.drop(*_BOOKKEEPING)
+        return rows.drop("removed", "commit")
 
     def written_since(self, version: int) -> DataFrame:
         """Every row that was added, changed or removed after ``version``."""
-        return self._rows_of([each for each in self._commits() if each.number > version and each.kind != _COMPACT])
+        newer = takewhile(lambda commit: commit.number > version, self._newest_first())
+        return self._rows_of([commit for commit in newer if commit.kind != _COMPACT])
 
     def last_written(self) -> DataFrame:
         """The rows of the newest write."""
-        return self._rows_of(self._commits()[-1:])
+        return self._rows_of(list(islice(self._newest_first(), 1)))
 
     def append(self, rows: DataFrame, mark: str = "") -> None:
         """Add rows whose keys are not in the table."""
-        self._write(self._fit(rows, removed=F.lit(False)), _APPEND, mark)
+        self._write(self._typed(rows), _APPEND, mark)
 
     def replace(self, rows: DataFrame, mark: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._fit(rows, removed=F.lit(False)), _REPLACE, mark)
+        self._write(self._typed(rows), _REPLACE, mark)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, mark: str = "") -> None:
         """In one step, drop the keys of ``removed`` and store ``rows`` in place of any with their keys."""
-        changes = self._fit(rows, removed=F.lit(False))
+        changes = self._typed(rows)
         if removed is not None:
-            changes = changes.union(self._fit(removed, removed=F.lit(True)))
+            changes = changes.union(self._typed(removed, fill=True, removed=True))
         self._write(changes, _UPSERT, mark)
         if self._is_due_for_compaction():
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the current rows as one write, which any Parquet reader can use as it is."""
-        self._write(self._fit(self.read(), removed=F.lit(False)), _COMPACT, self.mark())
+        self._write(self._typed(self.read()), _COMPACT, self.mark())
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of failed and replaced writes. They can go once no running job reads an older state."""
-        live = self._live_commits()
-        names = (status.getPath().getName() for status in self._glob("commit=*"))
-        older = (commit for commit in map(_Commit.of_folder, names) if live and commit < live[-1])
-        return [f"{self.path}/{commit.folder}" for commit in sorted(older) if commit not in live]
+        """Folders of failed and replaced writes. They can go once no job still needs an older state."""
+        live, version = set(self._live_commits()), self.version()
+        unused = (commit for commit in self._started() if commit.number < version and commit not in live)
+        return sorted(f"{self.path}/{commit.folder}" for commit in unused)
 
     def _without_superseded(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
         """A row is current unless a later upsert names its key."""
@@ -156,24 +156,22 @@ class Table:
         upserts = [commit for commit in self._live_commits() if commit.kind == _UPSERT]
         return len(upserts) % _COMPACTION_INTERVAL == 0 and self._scan(upserts).count() > 2 * self.read().count()
 
-    def _fit(self, rows: DataFrame, **extra: Column) -> DataFrame:
-        """``rows`` in the table's column order and types, with null for columns that they lack."""
-        present = set(rows.columns)
-        typed = [
-            F.expr(f"CAST({name if name in present else 'NULL'} AS {kind.simpleString()}) AS {name}")
+    def _typed(self, rows: DataFrame, fill: bool = False, removed: bool = False) -> DataFrame:
+        """``rows`` in the table's column order and types. With ``fill``, columns that they lack are null."""
+        absent = set(self.layout.schema.names) - set(rows.columns) if fill else set()
+        casts = [
+            f"CAST({'NULL' if name in absent else name} AS {kind.simpleString()}) AS {name}"
             for name, kind in types_of(self.layout.schema).items()
         ]
-        return rows.select(*typed, *[value.alias(name) for name, value in extra.items()])
+        return rows.selectExpr(*casts, f"{removed} AS removed")
 
     def _write(self, rows: DataFrame, kind: str, mark: str) -> None:
-        started = [_Commit.of_folder(status.getPath().getName()).number for status in self._glob("commit=*")]
-        commit = _Commit(max(started, default=0) + 1, kind, mark)
-        time = self.layout.time_column
-        if time:
+        commit = _Commit(next((earlier.number for earlier in self._started()), 0) + 1, kind, mark)
+        if self.layout.time_column:
             # Rebalancing splits a large month over many tasks and merges small ones. Sorting by time
             # keeps each row group's time range narrow, so that readers can skip it.
             by_month = rows.withColumn("month", _month(self.layout.day())).hint("rebalance", "month")
-            writer = by_month.sortWithinPartitions("month", time).write.partitionBy("month")
+            writer = by_month.sortWithinPartitions("month", self.layout.time_column).write.partitionBy("month")
         else:
             writer = rows.write
         with job_settings(rows.sparkSession):
@@ -181,30 +179,36 @@ class Table:
             writer.parquet(f"{self.path}/{commit.folder}")
 
     def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self._scan(commits).drop(*_BOOKKEEPING) if commits else no_rows(self.spark, self.layout.schema)
+        return self._scan(commits).drop("removed", "commit") if commits else no_rows(self.spark, self.layout.schema)
 
     def _scan(self, commits: Sequence[_Commit], days: DayRange | None = None) -> DataFrame:
-        stored = schema(**types_of(self.layout.schema), **_BOOKKEEPING)
+        stored = schema(**types_of(self.layout.schema), removed=BOOLEAN, commit=TEXT, month=INT)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
-        if days is None:
-            return rows
-        months = F.col("month").between(_month(days.first_date()), _month(days.last_date()))
-        return rows.filter(months & self.layout.within(days))
+        if days is not None:
+            months = F.col("month").between(_month(days.first_date()), _month(days.last_date()))
+            rows = rows.filter(months & self.layout.within(days))
+        return rows.drop("month")
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind in _WHOLE_TABLE), default=0)
-        return commits[start:]
-
-    def _commits(self) -> list[_Commit]:
-        finished = self._glob("commit=*/_SUCCESS")
-        return sorted(_Commit.of_folder(status.getPath().getParent().getName()) for status in finished)
-
-    def _glob(self, pattern: str) -> Sequence:
-        """List files through Hadoop, so that any file system that Spark can write to works."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{pattern}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        """The finished writes back to the last one that holds the whole table."""
+        live = []
+        for commit in self._newest_first():
+            live.append(commit)
+            if commit.kind in _WHOLE_TABLE:
+                break
+        return live
+
+    def _newest_first(self) -> Iterator[_Commit]:
+        return (_Commit.of_folder(path.getParent().getName()) for path in self._listed("commit=*/_SUCCESS"))
+
+    def _started(self) -> Iterator[_Commit]:
+        return (_Commit.of_folder(path.getName()) for path in self._listed("commit=*"))
+
+    def _listed(self, pattern: str) -> Iterator[JavaObject]:
+        """The paths that match, by descending name."""
+        file_system, path = locate(self.spark, f"{self.path}/{pattern}")
+        return (status.getPath() for status in reversed(file_system.globStatus(path) or []))
 
 
 def _month(day: Column) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.functions.aqi import pm25_to_aqi
 from hazemill.sources import schemas
-from hazemill.sources.files import read_input
+from hazemill.sources.files import locate, read_input
 from hazemill.sources.tables import Layout, Table
 
 _CITY_DAY = ("city", "reading_date")
@@ -28,13 +29,14 @@ class Warehouse:
 
     ``history_dir`` names a folder with raw tables that were loaded elsewhere. The warehouse then
     starts as a copy of them without copying a byte: they are read in place and never changed, and
-    only what is loaded later is written under ``path``. Open it with the same history every time.
+    only what is loaded later is written under ``path``. The history is named when the warehouse
+    is created, and remembered from then on.
     """
 
     def __init__(self, spark: SparkSession, path: str, history_dir: str | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._history_dir = history_dir
+        self._history_dir = self._settle_history(history_dir)
         self.waqi_readings = self._raw_table("waqi_readings")
         self.openaq_readings = self._raw_table("openaq_readings")
         self.waqi_forecasts = self._raw_table("waqi_forecasts")
@@ -46,6 +48,21 @@ class Warehouse:
         """A table of this warehouse that starts empty."""
         return Table(self.spark, f"{self.path}/{name}", layout)
 
+    def _settle_history(self, requested: str | None) -> str | None:
+        """The history of this warehouse. Loads were checked against it, so it can never change."""
+        file_system, note = locate(self.spark, f"{self.path}/_history")
+        recorded = None
+        if file_system.exists(note) and file_system.getFileStatus(note).getLen():
+            with closing(file_system.open(note)) as stream:
+                recorded = stream.readUTF()
+        if requested in (None, recorded):
+            return recorded
+        if recorded or any(self.table(name, layout).version() for name, layout in LAYOUTS.items()):
+            raise ValueError(f"{self.path} was created with the history {recorded}, not {requested}")
+        with closing(file_system.create(note)) as stream:
+            stream.writeUTF(requested)
+        return requested
+
     def _raw_table(self, name: str) -> Table:
         history = partial(self._history, name) if self._history_dir else None
         return Table(self.spark, f"{self.path}/{name}", LAYOUTS[name], history)

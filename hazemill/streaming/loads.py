@@ -13,7 +13,7 @@ from hazemill.operators.conform import conform_openaq
 from hazemill.operators.merging import OPENAQ_KEY, first_writes
 from hazemill.plans.loads import Batch, load_forecasts, load_waqi_readings
 from hazemill.plans.publishing import refresh_marts
-from hazemill.session import cached, run_together
+from hazemill.session import checkpoint, run_together
 from hazemill.sources.schemas import BIGINT, INSTANT, INT, POLLUTANT_TYPES, POSITION_TYPES, TEXT, as_delivered, schema
 from hazemill.sources.tables import Layout, Table
 from hazemill.sources.warehouse import Warehouse
@@ -21,7 +21,12 @@ from hazemill.streaming.batches import start_job
 
 _LISTINGS = Layout(
     schema(
-        seq=BIGINT, entry_index=INT, poll_id=BIGINT, location_id=BIGINT, station_name=TEXT, **as_delivered(POSITION_TYPES)
+        seq=BIGINT,
+        entry_index=INT,
+        poll_id=BIGINT,
+        location_id=BIGINT,
+        station_name=TEXT,
+        **as_delivered(POSITION_TYPES),
     ),
     key=("seq", "entry_index"),
 )
@@ -80,10 +85,11 @@ def start_openaq_polls(warehouse: Warehouse, responses: DataFrame, every: timede
 
         def of_these_polls(table: Table) -> DataFrame:
             # The range lets Parquet skip the files of older polls.
-            return table.read().filter(F.col("poll_id").between(first_poll, last_poll)).join(polls, "poll_id", "left_semi")
+            in_range = table.read().filter(F.col("poll_id").between(first_poll, last_poll))
+            return in_range.join(polls, "poll_id", "left_semi")
 
-        with cached(openaq.located_readings(of_these_polls(measurements), of_these_polls(listings))) as matched:
-            _store_earliest(warehouse.openaq_readings, conform_openaq(matched))
+        matched = openaq.located_readings(of_these_polls(measurements), of_these_polls(listings))
+        _store_earliest(warehouse.openaq_readings, checkpoint(conform_openaq(matched)))
 
     return start_job(warehouse, "openaq_polls", responses.filter("kind IN ('locations', 'latest')"), step, every)
 
@@ -95,10 +101,10 @@ def _store_earliest(table: Table, conformed: DataFrame) -> None:
         return
     holders = batch.stored().selectExpr(*OPENAQ_KEY, "struct(*) AS holder")
     contest = first_writes(batch.rows, OPENAQ_KEY).join(holders, OPENAQ_KEY, "left")
-    with cached(contest.filter("holder IS NULL OR seq < holder.stream_seq")) as winners:
-        rows = batch.numbered(winners.selectExpr("*", "holder.id", "seq AS stream_seq").drop("holder"))
-        displaced = winners.filter("holder IS NOT NULL").select("holder.*")
-        if displaced.isEmpty():
-            table.append(rows, mark=batch.mark())
-        else:
-            table.upsert(rows, removed=displaced, mark=batch.mark())
+    winners = checkpoint(contest.filter("holder IS NULL OR seq < holder.stream_seq"))
+    rows = batch.numbered(winners.selectExpr("*", "holder.id", "seq AS stream_seq").drop("holder"))
+    displaced = winners.filter("holder IS NOT NULL").select("holder.*")
+    if displaced.isEmpty():
+        table.append(rows, mark=batch.mark())
+    else:
+        table.upsert(rows, removed=displaced, mark=batch.mark())

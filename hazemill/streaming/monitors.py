@@ -97,7 +97,9 @@ def start_sliding_aqi(
         )
         .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
     )
-    return start_job(warehouse, "sliding_aqi", windows, lambda changed, _: sliding_aqi(warehouse).upsert(changed), every)
+    return start_job(
+        warehouse, "sliding_aqi", windows, lambda changed, _: sliding_aqi(warehouse).upsert(changed), every
+    )
 
 
 def station_sessions(warehouse: Warehouse) -> Table:
@@ -135,7 +137,13 @@ def start_station_sessions(
 def spike_alerts(warehouse: Warehouse) -> Table:
     """The readings that spiked against their station's baseline, kept by ``start_spike_alerts``."""
     columns = schema(
-        station_id=BIGINT, reading_time=INSTANT, city=TEXT, aqi=INT, baseline_mean=DOUBLE, z_score=Z_SCORE, severity=TEXT
+        station_id=BIGINT,
+        reading_time=INSTANT,
+        city=TEXT,
+        aqi=INT,
+        baseline_mean=DOUBLE,
+        z_score=Z_SCORE,
+        severity=TEXT,
     )
     return warehouse.table("spike_alerts", Layout(columns, ("station_id", "reading_time")))
 

@@ -40,7 +40,11 @@ def arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
     assert all(set(record) <= set(schema.names) for record in records)
     decimals = {field.name for field in schema if isinstance(field.dataType, DecimalType)}
     typed = [
-        {name: Decimal(str(value)) if name in decimals else value for name, value in record.items() if value is not None}
+        {
+            name: Decimal(str(value)) if name in decimals else value
+            for name, value in record.items()
+            if value is not None
+        }
         for record in records
     ]
     return pa.Table.from_pylist(typed, to_arrow_schema(schema))

@@ -17,7 +17,9 @@ def test_loaded_and_streamed_rows_reach_every_view(spark, tmp_path, warehouse):
     def command(*words):
         assert main([*map(str, words), "--warehouse", warehouse.path]) == 0
 
-    write_files(frame(spark, WAQI_ARRIVALS, [arrival(1, aqi=40), arrival(2, 2, city="Other")]), f"{tmp_path}/csv", "csv")
+    write_files(
+        frame(spark, WAQI_ARRIVALS, [arrival(1, aqi=40), arrival(2, 2, city="Other")]), f"{tmp_path}/csv", "csv"
+    )
     write_files(frame(spark, WAQI_ARRIVALS, [arrival(3, hours=1, aqi=80)]), f"{tmp_path}/inbox")
     command("load", "waqi_arrivals", tmp_path / "csv", "--format", "csv")
     command("stream", "waqi-load", tmp_path / "inbox")

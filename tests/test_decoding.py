@@ -56,7 +56,9 @@ def test_a_feed_becomes_one_flat_reading(landed):
         "iaqi": {"pm25": {"v": 38.512}, "pm10": {"v": 60}, "no2": {"v": "-"}, "o3": 4, "t": {"v": -3}, "h": {}},
     }
     (row,) = records(waqi.feed_readings(landed(response(1, "station_feed", ok(feed), entity_id="4"))))
-    assert (row["station_id"], row["aqi"], row["station_name"], row["dominant_pollutant"]) == (4, 90, "Mill Lane", " PM25")
+    assert (row["station_id"], row["aqi"], row["station_name"], row["dominant_pollutant"]) == (
+        4, 90, "Mill Lane", " PM25"
+    )
     measures = [row[name] for name in ("pm25", "pm10", "no2", "o3", "temperature", "humidity")]
     assert measures == [38.512, 60, None, None, -3, None]
     assert (row["latitude"], row["longitude"], row["reading_time"]) == (28.63, 77.22, at(6.5))
@@ -77,7 +79,9 @@ def test_the_city_feed_stands_in_only_where_no_station_is_active(landed):
         return response(seq, "bounds", ok(list(entries)), poll_id=poll)
 
     def feed(seq, poll, station=None):
-        return response(seq, "station_feed" if station else "city_feed", ok({"aqi": 1}), poll_id=poll, entity_id=station)
+        return response(
+            seq, "station_feed" if station else "city_feed", ok({"aqi": 1}), poll_id=poll, entity_id=station
+        )
 
     listed_twice = [feed(10, 1, "1"), bounds(11, 1, *[{"uid": 1, "aqi": "5"}] * 2), feed(12, 1, "2"), feed(13, 1)]
     all_offline = [bounds(20, 2, {"uid": 1, "aqi": "-"}), feed(21, 2, "1"), feed(22, 2)]
@@ -121,7 +125,9 @@ def test_a_reading_takes_the_first_listing_of_its_own_poll(landed):
     responses = landed(
         measurement(1, 7, 5.0, country="XA"),
         listing(3, {"id": 7, "name": "later page"}),
-        listing(2, {"name": "no id"}, {"id": 7, "name": None, "coordinates": {"latitude": 1.5}}, {"id": 7, "name": "b"}),
+        listing(
+            2, {"name": "no id"}, {"id": 7, "name": None, "coordinates": {"latitude": 1.5}}, {"id": 7, "name": "b"}
+        ),
         measurement(4, 8, 5.0),
         measurement(5, 7, 5.0, poll_id=2),
         measurement(6, 7, 5.0) | {"entity_id": None},

@@ -54,7 +54,9 @@ def test_pm25_to_aqi_never_falls_and_stays_in_the_band_of_the_rounded_value(spar
 
 
 def test_category_bounds_are_inclusive(spark):
-    for function, bounds in ((aqi.aqi_category, aqi.AQI_CATEGORY_BOUNDS), (aqi.pm25_category, aqi.PM25_CATEGORY_BOUNDS)):
+    for function, bounds in (
+        (aqi.aqi_category, aqi.AQI_CATEGORY_BOUNDS), (aqi.pm25_category, aqi.PM25_CATEGORY_BOUNDS)
+    ):
         on_bound = dict(zip(bounds, aqi.CATEGORIES))
         just_above = {bound + Decimal("0.01"): label for bound, label in zip(bounds, aqi.CATEGORIES[1:])}
         check(spark, function, "DECIMAL(10,2)", on_bound | just_above | {0: "Good", 999: "Hazardous", None: None})

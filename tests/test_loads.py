@@ -70,7 +70,9 @@ def test_ids_stay_unique_over_empty_loads_and_compaction(warehouse, load):
 
 def test_openaq_rows_are_scored_before_they_are_rounded(spark, warehouse):
     shared = {"city": "Ashby", "reading_time": START.isoformat(), "fetched_at": START}
-    rows = [shared | {"seq": n, "location_id": n, "pm25": pm25} for n, pm25 in enumerate([12.049, -0.001, 1e12, None], 1)]
+    rows = [
+        shared | {"seq": n, "location_id": n, "pm25": pm25} for n, pm25 in enumerate([12.049, -0.001, 1e12, None], 1)
+    ]
     report = loads.load_openaq_readings(warehouse, frame(spark, OPENAQ_ARRIVALS, rows))
     found = tuples(report.written, "location_id", "pm25", "aqi_computed")
     assert found == [(1, 12.05, 50), (2, 0, None), (3, None, 500), (4, None, None)]

@@ -20,7 +20,9 @@ def test_staging_trims_spaces_only(spark):
 
 
 def test_the_first_pollutant_to_reach_its_threshold_dominates(spark):
-    rows = [{"pm25": 35.5, "pm10": 900}, {"pm25": 35.49, "pm10": 55}, {"so2": 75, "co": 50}, {"co": 9}, {}, {"pm25": None}]
+    rows = [
+        {"pm25": 35.5, "pm10": 900}, {"pm25": 35.49, "pm10": 55}, {"so2": 75, "co": 50}, {"co": 9}, {}, {"pm25": None}
+    ]
     staged = staging.stage_openaq(openaq_raw(spark, rows))
     assert column(staged, "dominant_pollutant", by="reading_id") == ["pm25", "pm10", "so2", "co", "pm25"]
 
@@ -39,7 +41,9 @@ def test_a_city_day_pools_both_sources(spark):
         {"aqi": 51},
         {"aqi": 7, "city": "ashby"},
     ]
-    first, second = sorted(records(daily.city_daily_averages(readings(spark, waqi, [{"pm25": 12}]))), key=lambda r: r["city"])
+    first, second = sorted(
+        records(daily.city_daily_averages(readings(spark, waqi, [{"pm25": 12}]))), key=lambda r: r["city"]
+    )
     assert (first["avg_aqi"], first["avg_pm25"], first["city_lat"], first["city_lon"]) == (50.3, 6.01, -0.000002, None)
     assert (first["reading_count"], first["station_count"], first["dominant_pollutant"]) == (4, 2, "o3")
     assert (second["avg_aqi"], second["dominant_pollutant"], second["rolling_7d_avg_pm25"]) == (7, None, None)
@@ -78,5 +82,7 @@ def test_the_threshold_applies_to_the_rounded_score(spark):
 
 def test_the_baseline_is_the_previous_29_rows(spark):
     scores = marts.z_scores(daily_series(spark, Ashby=[340] + [50] * 30))
-    assert tuples(scores, "reading_date", "baseline_days", "baseline_mean")[-2:] == [(day(29), 29, 60), (day(30), 29, 50)]
+    assert tuples(scores, "reading_date", "baseline_days", "baseline_mean")[-2:] == [
+        (day(29), 29, 60), (day(30), 29, 50)
+    ]
     assert column(scores, "baseline_stddev", by="reading_date")[-1] == 0

@@ -23,7 +23,8 @@ def test_the_next_day_model_beats_repeating_the_day_before(spark, sample):
 def test_the_classifier_beats_repeating_the_day_before(spark, sample):
     rows = predictions.unhealthy_day_classifier(spark, sample).toPandas()
     assert rows.probability.between(0, 1).all()
-    assert ((rows.probability - rows.is_unhealthy) ** 2).mean() <= 0.9 * (rows.was_unhealthy != rows.is_unhealthy).mean()
+    naive_error = (rows.was_unhealthy != rows.is_unhealthy).mean()
+    assert ((rows.probability - rows.is_unhealthy) ** 2).mean() <= 0.9 * naive_error
 
 
 def test_estimated_pm25_beats_the_training_median(spark, sample):
@@ -35,7 +36,8 @@ def test_estimated_pm25_beats_the_training_median(spark, sample):
     holdout = rows[rows.row_role == "holdout"]
     assert len(rows) == rows.id.nunique() == others
     assert rows.predicted_pm25.between(0, 1e8).all() and rows.predicted_aqi.between(0, 500).all()
-    assert (holdout.predicted_pm25 - holdout.actual_pm25).abs().mean() <= 0.8 * (median - holdout.actual_pm25).abs().mean()
+    naive_error = (median - holdout.actual_pm25).abs().mean()
+    assert (holdout.predicted_pm25 - holdout.actual_pm25).abs().mean() <= 0.8 * naive_error
 
 
 def test_corrected_forecasts_beat_the_providers(spark, sample):
@@ -56,7 +58,9 @@ def test_station_types_are_tight_and_settled(spark, sample):
     assert distances[rows.index, rows.cluster_id].sum() <= 0.5 * (profiles.to_numpy() ** 2).sum()
 
 
-@pytest.mark.parametrize(("predict", "name"), [(next_day.predict_aqi, "predicted_aqi"), (next_day.predict_unhealthy, "probability")])
+@pytest.mark.parametrize(
+    ("predict", "name"), [(next_day.predict_aqi, "predicted_aqi"), (next_day.predict_unhealthy, "probability")]
+)
 def test_a_prediction_ignores_its_own_day_and_later_ones(spark, predict, name):
     chance = random.Random(8)
     past = [chance.randint(40, 160) for _ in range(42)]
@@ -74,7 +78,9 @@ def test_next_day_models_cope_with_no_or_uniform_history(spark):
 def test_pm25_estimates_ignore_held_out_values_and_need_no_other_pollutant(spark):
     def estimates(held_out):
         training = [{"pm25": level, "pm10": 2 * level} for level in range(1, 21)]
-        later = [{"pm25": held_out, "pm10": 30}, {"pm25": -1, "pm10": -999, "location_id": 2}, {"pm25": None, "pm10": 9e7}]
+        later = [
+            {"pm25": held_out, "pm10": 30}, {"pm25": -1, "pm10": -999, "location_id": 2}, {"pm25": None, "pm10": 9e7}
+        ]
         raw = openaq_raw(spark, training + [row | {"reading_time": at(days=9)} for row in later])
         return tuples(missing_pm25.estimate_pm25(raw, day(5)), "id", "row_role", "predicted_pm25")
 
@@ -88,14 +94,20 @@ def test_pm25_estimates_ignore_held_out_values_and_need_no_other_pollutant(spark
 
 
 def test_forecast_bias_is_learned_per_city_from_earlier_days_only(spark):
-    forecasts = [{"city": city, "forecast_day": day(n), "pollutant": "pm25", "avg_value": 99} for city in "ABCD" for n in range(41)]
+    forecasts = [
+        {"city": city, "forecast_day": day(n), "pollutant": "pm25", "avg_value": 99}
+        for city in "ABCD"
+        for n in range(41)
+    ]
     truth = {"A": 49, "B": 99, "C": 199}
     observed = [
         {"city": city, "reading_date": day(n), "avg_pm25": level if n < 40 else 9999}
         for city, level in truth.items()
         for n in range(41)
     ]
-    found = forecast_bias.correct_forecasts(frame(spark, WAQI_FORECASTS, forecasts), frame(spark, CITY_DAILY, observed), day(40))
+    found = forecast_bias.correct_forecasts(
+        frame(spark, WAQI_FORECASTS, forecasts), frame(spark, CITY_DAILY, observed), day(40)
+    )
     assert column(found, "corrected_pm25", by="city") == pytest.approx([49, 99, 199, 99], rel=0.06)
 
 

@@ -18,7 +18,9 @@ from tests.support import day, frame, plan_of, settings
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third share one key."""
-    return spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text")
+    return spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text"
+    )
 
 
 def test_staging_never_shuffles(spark, small_sample):
@@ -26,7 +28,9 @@ def test_staging_never_shuffles(spark, small_sample):
 
 
 def test_unused_parts_of_the_daily_table_are_never_read(spark, small_sample):
-    plan = plan_of(serving.latest_city_snapshot(spark, small_sample).select("city", "risk_score", "day_over_day_change"))
+    plan = plan_of(
+        serving.latest_city_snapshot(spark, small_sample).select("city", "risk_score", "day_over_day_change")
+    )
     assert re.findall(r"ReadSchema: struct<(.*)>", plan) == [
         "city:string,aqi:int,reading_time:timestamp",
         "city:string,pm25:decimal(10,2),reading_time:timestamp",

@@ -78,7 +78,9 @@ def test_links_can_be_limited_in_time_and_follow_a_shared_name(spark):
     chance = random.Random(4)
     points = [(*point, chance.randrange(12), str(chance.randrange(40))) for point in scatter(4, 70, 1.0)]
     links = [
-        (a[0], b[0]) for a, b in combinations(points, 2) if abs(a[3] - b[3]) <= 1 and (a[4] == b[4] or apart(a, b) <= 50)
+        (a[0], b[0])
+        for a, b in combinations(points, 2)
+        if abs(a[3] - b[3]) <= 1 and (a[4] == b[4] or apart(a, b) <= 50)
     ]
     found = linked_groups(frame(spark, f"{POINT}, day INT, city STRING", points), 50, F.col("day"), "city", capacity=2)
     assert grouping(tuples(found, "id", "group_id")) == closure([point[0] for point in points], links)
@@ -91,7 +93,14 @@ def test_components_span_long_chains_and_large_stars(spark):
 
 
 def test_an_anomaly_without_a_position_links_only_within_its_city(spark):
-    rows = [("A", 0, None, 90), ("A", 1, 10, 200), ("B", 2, 10.3, 80), ("C", 1, 170, 70), ("D", 1, 170, 70), ("A", 4, 10, 60)]
+    rows = [
+        ("A", 0, None, 90),
+        ("A", 1, 10, 200),
+        ("B", 2, 10.3, 80),
+        ("C", 1, 170, 70),
+        ("D", 1, 170, 70),
+        ("A", 4, 10, 60),
+    ]
     anomalies = [
         {"city": city, "reading_date": day(number), "city_lat": north, "city_lon": 10, "anomaly_aqi": aqi}
         for city, number, north, aqi in rows
@@ -104,11 +113,15 @@ def test_an_anomaly_without_a_position_links_only_within_its_city(spark):
 def test_boxes_of_any_size_hold_the_stations_on_and_within_their_edges(spark):
     chance = random.Random(5)
     points = [*scatter(5, 60, 2.0), ("corner", 48.0, 11.0), ("end", -90.0, 180.0)]
-    boxes = [("world", -1e9, -math.inf, 90.0, 180.0), ("dot", 48.0, 11.0, 48.0, 11.0), ("inverted", 50.0, 9.0, 46.0, 13.0)]
+    boxes = [
+        ("world", -1e9, -math.inf, 90.0, 180.0), ("dot", 48.0, 11.0, 48.0, 11.0), ("inverted", 50.0, 9.0, 46.0, 13.0)
+    ]
     for name, north, east in points[::4]:
         boxes.append((name, north - 10 ** chance.uniform(-4, 1), east, north, east + 10 ** chance.uniform(-4, 2)))
     expected = [(b[0], p[0]) for b in boxes for p in points if b[1] <= p[1] <= b[3] and b[2] <= p[2] <= b[4]]
-    found = places.stations_in_boxes(frame(spark, POINT, [*points, ("none", None, None)]), frame(spark, CITY_BOUNDS, boxes))
+    found = places.stations_in_boxes(
+        frame(spark, POINT, [*points, ("none", None, None)]), frame(spark, CITY_BOUNDS, boxes)
+    )
     assert tuples(found, "city", "id") == sorted(expected)
 
 

@@ -74,7 +74,9 @@ def test_poll_health_tells_lost_requests_from_recovered_ones(spark):
         response(4, "station_feed", ok(None), entity_id="1", poll_id=2),
         response(5, "unknown", None),
     ]
-    assert tuples(audits.poll_health(frame(spark, PROVIDER_RESPONSES, rows))) == [("waqi", "Ashby", 2, 4, 1, 1, 1, 2, 1, 1)]
+    assert tuples(audits.poll_health(frame(spark, PROVIDER_RESPONSES, rows))) == [
+        ("waqi", "Ashby", 2, 4, 1, 1, 1, 2, 1, 1)
+    ]
 
 
 def test_coverage_uses_each_providers_own_limit(spark):

@@ -21,7 +21,10 @@ def test_a_refresh_catches_up_after_a_stop_and_withdraws_anomalies(spark, wareho
         load_waqi_readings(warehouse, frame(spark, WAQI_ARRIVALS, rows))
 
     series = list(enumerate((50, 60, 55, 120)))
-    load(*[arrival(n, 1, 24 * n, aqi) for n, aqi in series], *[arrival(9 + n, 2, 24 * n, aqi, city="B") for n, aqi in series])
+    load(
+        *[arrival(n, 1, 24 * n, aqi) for n, aqi in series],
+        *[arrival(9 + n, 2, 24 * n, aqi, city="B") for n, aqi in series],
+    )
     publishing.refresh_marts(warehouse)
     assert tuples(warehouse.anomaly_events.read(), "city", "reading_date") == [("Ashby", day(3)), ("B", day(3))]
 

@@ -26,7 +26,10 @@ def test_history_starts_thirty_days_back_but_keeps_earlier_trends(spark):
 
 
 def test_spellings_compete_for_the_alert_banner(spark):
-    rows = [{"city": city, "reading_date": day(n)} for city, n in (("Ölm", 0), ("ÖLM", 0), ("ölm", -1), ("B", -3), ("C", -4))]
+    rows = [
+        {"city": city, "reading_date": day(n)}
+        for city, n in (("Ölm", 0), ("ÖLM", 0), ("ölm", -1), ("B", -3), ("C", -4))
+    ]
     found = serving.latest_anomaly(frame(spark, ANOMALY_EVENTS, rows), START)
     assert tuples(found, "city_key", "city") == [("b", "B"), ("ölm", "ÖLM")]
 
@@ -61,7 +64,9 @@ def test_the_feed_document_has_the_shape_that_clients_expect(spark):
         for n in (2, -1, 0)
     ]
     weather = waqi_raw(spark, [{"city": "port ASH", "temperature": value, "aqi": None} for value in (1, 1, -3)])
-    feeds = serving.feed_documents(frame(spark, HEALTH_RISK, risk), weather, frame(spark, WAQI_FORECASTS, forecasts), START)
+    feeds = serving.feed_documents(
+        frame(spark, HEALTH_RISK, risk), weather, frame(spark, WAQI_FORECASTS, forecasts), START
+    )
     bare, full = map(json.loads, column(feeds, "document", by="city_key"))
     assert full == {
         "aqi": 90,

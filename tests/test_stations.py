@@ -25,7 +25,7 @@ def random_series(sizes, **choices):
     """For each station, so many readings at distinct whole hours, with columns drawn from ``choices``."""
     chance = random.Random(3)
     return [
-        {"station_id": station, "reading_time": at(hour)} | {name: chance.choice(pool) for name, pool in choices.items()}
+        {"station_id": station, "reading_time": at(hour)} | {name: chance.choice(choices[name]) for name in choices}
         for station, size in enumerate(sizes, 1)
         for hour in sorted(chance.sample(range(600), size))
     ]
@@ -42,7 +42,9 @@ def test_runs_do_not_depend_on_how_stations_are_sliced(spark, capacity, slice_ho
     for station, series in by_station(rows):
         runs = [(value, [row["reading_time"] for row in run]) for value, run in groupby(series, itemgetter("pm25"))]
         for number, ((value, times), following) in enumerate(zip_longest(runs, runs[1:]), 1):
-            expected.append(("waqi", station, number, value, times[0], times[-1], len(times), following and following[1][0]))
+            expected.append(
+                ("waqi", station, number, value, times[0], times[-1], len(times), following and following[1][0])
+            )
     found = value_runs(readings(spark, reversed(rows)), ["pm25"], capacity, timedelta(hours=slice_hours))
     assert tuples(found) == expected
 
@@ -58,7 +60,9 @@ def test_a_stuck_run_needs_eight_readings_and_ignores_dropped_ones(spark):
 def test_returning_to_an_old_name_is_a_new_version_but_a_lost_position_is_not(spark):
     rows = [{"station_name": name, "latitude": 1, "longitude": 1} for name in (None, "", "", None)]
     rows.insert(2, {"station_name": "elsewhere", "latitude": 0, "longitude": 0})
-    found = tuples(stations.change_history(readings(spark, rows)), "version_no", "station_name", "valid_to", "reading_count")
+    found = tuples(
+        stations.change_history(readings(spark, rows)), "version_no", "station_name", "valid_to", "reading_count"
+    )
     assert found == [(1, None, at(1), 1), (2, "", at(4), 2), (3, None, None, 1)]
 
 

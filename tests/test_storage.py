@@ -15,6 +15,7 @@ from hazemill.session import CHECKPOINT_SETTING, JOB_SETTINGS, job_settings, new
 from hazemill.sources.files import FILE_FORMATS, read_files, write_files
 from hazemill.sources.schemas import INSTANT, INT, TEXT, WAQI_READINGS, schema
 from hazemill.sources.tables import Layout, Table
+from hazemill.sources.warehouse import Warehouse
 from tests.builders import waqi_raw
 from tests.support import START, at, day, frame, settings, tuples
 
@@ -37,13 +38,15 @@ def contents(table):
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_files_give_back_exactly_what_was_written(spark, tmp_path, file_format):
+    # Made-up station names, chosen to trip up a text format.
     plain = [None, "", " ", "  padded\t", "null", "\\N", "#1", "a,b", "東京 🌫", "x" * 50_000]
-    awkward = ['"', '""', 'say "hi"', '"a",', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "a\0b", "﻿a"]
+    awkward = [
+        '"', '""', 'say "hi"', '"a",', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "a\0b", "\N{BYTE ORDER MARK}a"
+    ]
     measures = {"aqi": -1, "co": "999999.9999", "latitude": "-0.000001", "pm25": "0.10"}
     times = [at(microseconds=1), datetime(1500, 1, 1, tzinfo=timezone.utc), at(days=8, hours=5.5), None]
-    source = waqi_raw(
-        spark, [{"station_name": name} for name in plain + awkward] + [measures | {"inserted_at": time} for time in times]
-    )
+    named = [{"station_name": name} for name in plain + awkward]
+    source = waqi_raw(spark, named + [measures | {"inserted_at": time} for time in times])
     write_files(source.repartition(3), str(tmp_path / "out"), file_format)
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         assert tuples(read_files(spark, str(tmp_path / "out"), WAQI_READINGS, file_format)) == tuples(source)
@@ -110,6 +113,15 @@ def test_reading_some_days_includes_both_ends(spark, table):
     assert tuples(table.read(DayRange.of(day(2))), "value") == [(3,), (4,)]
 
 
+def test_a_warehouse_remembers_its_history_and_refuses_another(spark, tmp_path, small_sample, warehouse):
+    created = Warehouse(spark, str(tmp_path / "copy"), small_sample)
+    assert Warehouse(spark, created.path).waqi_readings.read().count() == created.waqi_readings.read().count() > 0
+    warehouse.waqi_readings.append(waqi_raw(spark, [{}]))
+    for path in (created.path, warehouse.path):
+        with pytest.raises(ValueError, match="history"):
+            Warehouse(spark, path, "elsewhere")
+
+
 def test_scratch_space_is_the_configured_folder(spark):
     assert new_workspace(spark).startswith(spark.conf.get(CHECKPOINT_SETTING))
 
@@ -121,7 +133,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_job_settings_leave_the_session_as_they_found_it(spark):
-    unset, chosen = list(JOB_SETTINGS)[:2]
+    unset, *_, chosen = JOB_SETTINGS
     with settings(spark, {unset: JOB_SETTINGS[unset], chosen: "false"}):
         spark.conf.unset(unset)
         with job_settings(spark):

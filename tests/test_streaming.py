@@ -28,7 +28,8 @@ class Feed:
         self.resume()
 
     def resume(self):
-        self.job(self.warehouse, self.warehouse.spark.readStream.schema(self.schema).parquet(self.inbox)).awaitTermination()
+        stream = self.warehouse.spark.readStream.schema(self.schema).parquet(self.inbox)
+        self.job(self.warehouse, stream).awaitTermination()
 
     def repeat_last_batch(self):
         """Resume as if the job had stopped after writing its tables but before recording the batch."""
@@ -47,7 +48,9 @@ def test_readings_are_stored_once_however_late(warehouse):
     feed.deliver(arrival(1, aqi=10), arrival(2, hours=2000))
     feed.deliver(arrival(1, aqi=10), arrival(3, aqi=99), arrival(4, hours=-2000))
     feed.repeat_last_batch()
-    assert tuples(warehouse.waqi_readings.read(), "reading_time", "aqi") == [(at(-2000), 50), (START, 10), (at(2000), 50)]
+    assert tuples(warehouse.waqi_readings.read(), "reading_time", "aqi") == [
+        (at(-2000), 50), (START, 10), (at(2000), 50)
+    ]
 
 
 def test_an_old_forecast_in_a_later_batch_undoes_nothing(warehouse):
@@ -77,9 +80,13 @@ def test_a_measurement_that_is_listed_late_displaces_a_later_one(warehouse):
     refresh_marts(warehouse)
     assert tuples(warehouse.health_risk.read(), "city") == [("Second",)]
     feed.deliver(response(5, "bounds", None))
-    feed.deliver(listing(6, {"id": 7, "name": "a"}, poll_id=1), measurement(7, 8, 40.0, poll_id=2), response(8, "latest", "{"))
+    feed.deliver(
+        listing(6, {"id": 7, "name": "a"}, poll_id=1), measurement(7, 8, 40.0, poll_id=2), response(8, "latest", "{")
+    )
     feed.repeat_last_batch()
-    assert tuples(warehouse.openaq_readings.read(), "location_id", "station_name", "pm25") == [(7, "a", 10), (8, "c", 40)]
+    assert tuples(warehouse.openaq_readings.read(), "location_id", "station_name", "pm25") == [
+        (7, "a", 10), (8, "c", 40)
+    ]
     refresh_marts(warehouse)
     assert tuples(warehouse.health_risk.read(), "city") == [("Ashby",), ("First",)]
 
@@ -110,14 +117,18 @@ def test_a_late_reading_joins_two_sessions(warehouse):
     assert monitors.station_sessions(warehouse).read().count() == 3
     feed.deliver(stored(24))
     feed.repeat_last_batch()
-    assert tuples(monitors.station_sessions(warehouse).read()) == [(1, START, at(48), 3, 2), (1, at(72.001), at(72.001), 1, 1)]
+    assert tuples(monitors.station_sessions(warehouse).read()) == [
+        (1, START, at(48), 3, 2), (1, at(72.001), at(72.001), 1, 1)
+    ]
 
 
 def test_each_spike_alerts_once_against_a_fixed_baseline(spark, warehouse):
     history = [arrival(n, hours=n, aqi=aqi) for n, aqi in enumerate((40, 50, 60))] + [arrival(3, 2), arrival(4, 2, 1)]
     load_waqi_readings(warehouse, frame(spark, WAQI_ARRIVALS, history))
     feed = Feed(warehouse, monitors.start_spike_alerts, WAQI_ARRIVALS)
-    feed.deliver(arrival(5, hours=5, aqi=400), arrival(6, hours=0, aqi=400), arrival(7, 2, 5, 400), arrival(8, hours=8, aqi=501))
+    feed.deliver(
+        arrival(5, hours=5, aqi=400), arrival(6, hours=0, aqi=400), arrival(7, 2, 5, 400), arrival(8, hours=8, aqi=501)
+    )
     feed.deliver(arrival(5, hours=5, aqi=400), arrival(9, hours=-900, aqi=75), arrival(10, hours=10, aqi=74))
     feed.repeat_last_batch()
     alerts = tuples(monitors.spike_alerts(warehouse).read(), "aqi", "baseline_mean", "z_score", "severity")
@@ -131,4 +142,6 @@ def test_the_quality_monitor_counts_each_row_once(warehouse):
         feed.deliver(late, late, future, arrival(3, station=0, aqi="-"))
     feed.deliver(late, arrival(4, hours=1, fetched_at=START), arrival(5, hours=-7, fetched_at=START))
     feed.repeat_last_batch()
-    assert tuples(monitors.arrival_quality(warehouse).read()) == [(START, 4, 1, 0, 0, 1, True), (at(6), 1, 0, 0, 1, 0, False)]
+    assert tuples(monitors.arrival_quality(warehouse).read()) == [
+        (START, 4, 1, 0, 0, 1, True), (at(6), 1, 0, 0, 1, 0, False)
+    ]

@@ -119,7 +119,11 @@ def assert_station_counts_within_five_percent(estimates, cleaned):
     seen = tuples(cleaned, "data_source", "reading_date", "station_id")
     assert tuples(estimates, "data_source", "reading_date") == sorted({row[:2] for row in seen})
     for row in records(estimates):
-        ages = [((row["reading_date"] - date).days, station) for source, date, station in seen if source == row["data_source"]]
+        ages = [
+            ((row["reading_date"] - date).days, station)
+            for source, date, station in seen
+            if source == row["data_source"]
+        ]
         assert row["reading_count"] == sum(age == 0 for age, _ in ages)
         for length in profiles.ACTIVE_PERIODS:
             exact = len({station for age, station in ages if 0 <= age < length})
