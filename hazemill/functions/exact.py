@@ -34,14 +34,17 @@ def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, result: Decimal
     return F.try_divide(dividend, divisor).cast(result.simpleString())
 
 
-def rounded_mean(column: str, result: DecimalType, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the mean, rounded half away from zero to ``result``; null without values.
+def in_units(column: str, places: int) -> Column:
+    """A number with at most so many places as a count of its last place: 12.5 is 125 at one place.
 
-    ``column`` must have no more places than ``result``. It is summed as whole units of the last
-    place, which is exact and about twice as fast as summing decimals.
+    Summing these is exact and about twice as fast as summing decimals.
     """
-    units = 10**result.scale
-    total, count = F.expr(f"sum(bigint(rint(double(`{column}`) * {units})))"), F.count(column)
+    return F.expr(f"bigint(rint(double(`{column}`) * {10**places}))")
+
+
+def rounded_mean(column: str, result: DecimalType, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the mean of a column with no more places than ``result``, rounded half away from zero."""
+    total, count = F.sum(in_units(column, result.scale)), F.count(column)
     if over is not None:
         total, count = total.over(over), count.over(over)
     half = F.shiftright(count, 1)
@@ -50,13 +53,13 @@ def rounded_mean(column: str, result: DecimalType, over: WindowSpec | None = Non
 
 
 def from_units(units: Column, result: DecimalType) -> Column:
-    """A count of units of the last place as a decimal: 125 is 12.5 at one place."""
+    """The inverse of ``in_units``."""
     return (units * Decimal(1).scaleb(-result.scale)).cast(result.simpleString())
 
 
-def decimal_mean(value: ColumnOrName) -> Column:
-    """The mean of a decimal column as a double. The sum is exact, so row order cannot change it."""
-    return F.try_divide(F.sum(value), F.count(value)).cast("double")
+def exact_mean(column: str, places: int) -> Column:
+    """Aggregate: the double nearest to the mean of a column with so many places, whatever the row order."""
+    return F.try_divide(F.sum(in_units(column, places)), F.count(column) * 10**places)
 
 
 def rounded_root(dividend: Column, divisor: Column, result: DecimalType) -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.functions.exact import decimal_mean
+from hazemill.functions.exact import exact_mean
 from hazemill.functions.stats import varies
 from hazemill.operators.staging import STATION
 from hazemill.session import checkpoint
@@ -30,7 +30,7 @@ def cluster_stations(readings: DataFrame, clusters: int = 4) -> DataFrame:
     means = [f"mean_{name}" for name in PROFILE_POLLUTANTS]
     stations = checkpoint(
         readings.groupBy(*STATION)
-        .agg(*[decimal_mean(name).alias(mean) for name, mean in zip(PROFILE_POLLUTANTS, means)])
+        .agg(*[exact_mean(name, places=2).alias(mean) for name, mean in zip(PROFILE_POLLUTANTS, means)])
         .dropna(subset=means)
     )
     logs = [F.log1p(mean) for mean in means]

@@ -2,6 +2,7 @@
 
 The marts group by name, so "Mexico City" at one provider and "México" at the other are two cities.
 Names alone would confuse namesakes, and positions alone would confuse neighbours; a match needs both.
+Throughout, ``ours`` is an OpenAQ city and ``theirs`` a WAQI city.
 """
 
 from __future__ import annotations
@@ -42,11 +43,11 @@ def resolve_aliases(
     Accents, punctuation and ``GENERIC_WORDS`` are ignored. An alias is accepted only if each city
     is the other's best candidate, so no city is claimed twice.
     """
-    cities = checkpoint(_cities(readings))
+    providers = F.count("*").over(Window.partitionBy("name_key"))
+    cities = checkpoint(_cities(readings).withColumn("needs_alias", (providers == 1) & F.isnotnull("latitude")))
     openaq = cities.filter("data_source = 'openaq'").selectExpr("name_key", "struct(*) AS ours")
     waqi = cities.filter("data_source = 'waqi'").selectExpr("name_key", "struct(*) AS theirs")
-    ours = openaq.join(waqi, "name_key", "left_anti").filter("ours.latitude IS NOT NULL").select("ours")
-    theirs = waqi.join(openaq, "name_key", "left_anti").filter("theirs.latitude IS NOT NULL").select("theirs")
+    ours, theirs = openaq.filter("ours.needs_alias").select("ours"), waqi.filter("theirs.needs_alias").select("theirs")
 
     neighbours = nearest_within(
         ours.selectExpr("ours AS id", "ours.latitude", "ours.longitude"),
@@ -115,7 +116,7 @@ def _sharing_a_rare_triple(ours: DataFrame, theirs: DataFrame, min_likeness: flo
     triples = places.select("place", F.explode(_triples("place")).alias("triple"))
     own = Window.partitionBy("place.data_source", "place.name_key")
     needed = F.floor(F.size(_triples("place")) * (1 - min_likeness) + 1e-9) + 1
-    rare = (
+    rare = checkpoint(
         join_summary(triples, triples.groupBy("triple").count(), ["triple"])
         .withColumn("rarity", F.row_number().over(own.orderBy("count", "triple")))
         .filter(F.col("rarity") <= needed)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.aqi import aqi_category
-from hazemill.functions.exact import decimal_mean, rounded_mean
+from hazemill.functions.exact import exact_mean, rounded_mean
 from hazemill.functions.stats import correlation, varies
 from hazemill.operators.daily import CITY_DAY
 from hazemill.operators.groups import drop_copies, join_summary
@@ -24,19 +24,19 @@ def forecast_accuracy(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
         forecasts.filter(F.col("pollutant").isin(*FORECAST_POLLUTANTS))
         .join(observations, FORECAST_KEY)
         .filter("avg_value IS NOT NULL AND observed IS NOT NULL")
-        .withColumn("error", F.expr("avg_value - observed"))
+        .selectExpr("*", "avg_value - observed AS error", "abs(avg_value - observed) AS abs_error")
         .groupBy("city", "pollutant")
         .agg(
             F.count("*").alias("day_count"),
-            decimal_mean("error").alias("mean_error"),
-            decimal_mean(F.abs("error")).alias("mean_abs_error"),
+            exact_mean("error", places=2).alias("mean_error"),
+            exact_mean("abs_error", places=2).alias("mean_abs_error"),
             _root_mean_square(F.col("error").cast("double")).alias("rmse"),
             F.expr("count_if(observed BETWEEN min_value AND max_value) AS days_in_range"),
         )
     )
 
 
-def revision_drift(revisions: DataFrame, stretch_bits: int = 20) -> DataFrame:
+def revision_drift(revisions: DataFrame, stretch_bits: int = 18) -> DataFrame:
     """How far each forecast's mean moved from revision to revision, which the stored table hides.
 
     Revisions are sorted only within stretches of ``2**stretch_bits`` arrival numbers. Each stretch
@@ -80,12 +80,12 @@ def source_agreement(readings: DataFrame) -> DataFrame:
         .groupBy(CITY_DAY)
         .agg(*[rounded_mean(name, DAILY_AQI).alias(name) for name in sources])
         .filter("waqi IS NOT NULL AND openaq IS NOT NULL")
+        .selectExpr("*", "waqi - openaq AS difference", "abs(waqi - openaq) AS abs_difference")
     )
-    difference = F.expr("waqi - openaq")
     return shared_days.groupBy("city").agg(
         F.count("*").alias("shared_days"),
-        decimal_mean(difference).alias("mean_difference"),
-        decimal_mean(F.abs(difference)).alias("mean_abs_difference"),
+        exact_mean("difference", places=1).alias("mean_difference"),
+        exact_mean("abs_difference", places=1).alias("mean_abs_difference"),
         correlation(*sources).alias("correlation"),
         F.count_if(aqi_category("waqi") == aqi_category("openaq")).alias("same_category_days"),
     )
@@ -100,10 +100,8 @@ def calibration_fits(readings: DataFrame, pairs: DataFrame, min_days: int = 10)
     def daily_means(source: str, station: str, mean: str) -> DataFrame:
         return (
             readings.filter((F.col("data_source") == source) & F.isnotnull("pm25"))
-            .withColumnRenamed("station_id", station)
-            .join(pairs, station, "left_semi")
-            .groupBy(station, "reading_date")
-            .agg(decimal_mean("pm25").alias(mean))
+            .groupBy(F.col("station_id").alias(station), "reading_date")
+            .agg(exact_mean("pm25", places=2).alias(mean))
         )
 
     pair = ["location_id", "station_id"]

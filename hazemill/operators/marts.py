@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.functions.aqi import aqi_category, risk_score, severity
+from hazemill.functions.exact import in_units
 from hazemill.functions.stats import Baseline
 from hazemill.operators.daily import CITY_DAY, city_timeline
 from hazemill.sources.schemas import ANOMALY_EVENTS, DAILY_AQI, DEVIATION, HEALTH_RISK, PERCENT
@@ -20,7 +21,7 @@ ANOMALY_THRESHOLD = 2.5
 
 def aqi_tenths() -> Column:
     """The daily mean as a whole number of tenths, for exact sums."""
-    return F.expr("bigint(avg_aqi * 10)")
+    return in_units("avg_aqi", places=1)
 
 
 def health_risk(daily: DataFrame) -> DataFrame:

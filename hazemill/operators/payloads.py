@@ -78,7 +78,7 @@ def usable_payloads(responses: DataFrame, shape: Shape) -> DataFrame:
     """The usable responses of one shape, with a typed ``payload`` in place of the body."""
     parsed = _parse_bodies(responses.filter(shape.matches()))
     usable = parsed.filter(_is_complete() & _is_granted(shape) & (_item_count(shape) > 0))
-    return usable.select(*[name for name in responses.columns if name != "body"], payload(shape).alias("payload"))
+    return usable.withColumn("payload", _member(shape.field, shape.schema)).drop("body", "envelope")
 
 
 def with_outcomes(responses: DataFrame) -> DataFrame:
@@ -89,15 +89,15 @@ def with_outcomes(responses: DataFrame) -> DataFrame:
     """
     items = F.coalesce(*[F.when(shape.matches(), _item_count(shape)) for shape in SHAPES], F.lit(0))
     granted = F.coalesce(*[F.when(shape.matches(), _is_granted(shape)) for shape in SHAPES], F.lit(True))
-    outcome = F.when(~_is_complete(), "malformed").when(~granted, "refused").when(items <= 0, "empty").otherwise(USABLE)
-    return _parse_bodies(responses).withColumns(
-        {"outcome": outcome, "item_count": F.when(outcome == USABLE, items).otherwise(0)}
+    judged = _parse_bodies(responses).withColumns(
+        {"outcome": F.when(~_is_complete(), "malformed").when(~granted, "refused"), "item_count": items}
     )
-
-
-def payload(shape: Shape) -> Column:
-    """The typed payload of a response that ``with_outcomes`` has opened."""
-    return _member(shape.field, shape.schema)
+    return judged.withColumns(
+        {
+            "outcome": F.coalesce("outcome", F.when(F.col("item_count") > 0, USABLE), F.lit("empty")),
+            "item_count": F.expr("if(outcome IS NULL, item_count, 0)"),
+        }
+    ).drop("envelope")
 
 
 def provider() -> Column:
@@ -126,6 +126,7 @@ def _parse_bodies(responses: DataFrame) -> DataFrame:
     after the body shows that the body is exactly one value. Passing the result through ``explode``
     keeps the optimizer from parsing again for every filter on it.
     """
+    # A repeated key is valid JSON, but Spark's parser accepts it only by this session setting.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return responses.selectExpr(
         "*", "explode(array(try_parse_json(concat('[', body, ',', octet_length(body), ']')))) AS envelope"
@@ -134,7 +135,7 @@ def _parse_bodies(responses: DataFrame) -> DataFrame:
 
 def _is_complete() -> Column:
     return F.expr(
-        """try_variant_get(envelope, '$[0]', 'STRUCT<status: STRING>') IS NOT NULL
+        """try_variant_get(envelope, '$[0]', 'STRUCT<>') IS NOT NULL
         AND try_variant_get(envelope, '$[1]', 'INT') <=> octet_length(body)
         AND try_variant_get(envelope, '$[2]', 'VARIANT') IS NULL"""
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.aqi import POLLUTANTS
+from hazemill.functions.exact import exact_mean
 from hazemill.functions.stats import correlation
 from hazemill.functions.times import micros, micros_between, time_slice
 from hazemill.sources.schemas import WEATHER_TYPES
@@ -24,7 +25,7 @@ def hourly_profiles(readings: DataFrame) -> DataFrame:
         F.expr("count(*) AS reading_count"),
         F.expr("sum(aqi) AS total"),
         F.expr("sum(aqi) / count(*) AS mean_aqi"),
-        F.expr("avg(double(pm25)) AS mean_pm25"),
+        exact_mean("pm25", places=2).alias("mean_pm25"),
     )
     city = Window.partitionBy("city")
     city_mean = F.sum("total").over(city) / F.sum("reading_count").over(city)
@@ -88,7 +89,7 @@ def with_latest_weather(
         .agg(
             F.struct(
                 F.expr("reading_timestamp AS weather_time"),
-                *[F.expr(f"avg(double({name})) AS {name}") for name in WEATHER_TYPES],
+                *[exact_mean(name, places=2).alias(name) for name in WEATHER_TYPES],
                 F.count("*").alias("observation_count"),
             ).alias("weather")
         )

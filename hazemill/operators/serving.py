@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.aqi import DEFAULT_POLLUTANT
-from hazemill.functions.exact import decimal_mean, quotient, round_binary
+from hazemill.functions.exact import exact_mean, quotient, round_binary
 from hazemill.functions.text import city_key, text_or
 from hazemill.functions.times import as_utc, micros, micros_between
 from hazemill.operators.groups import first_per_key, last_per_key, top_overall, top_per_key
@@ -137,8 +137,8 @@ def city_weather(waqi_raw: DataFrame, as_of: datetime, city: str | None = None)
         _live(waqi_raw, as_of, city)
         .groupBy("city_key")
         .agg(
-            decimal_mean("temperature").alias("temperature"),
-            decimal_mean("humidity").alias("humidity"),
+            exact_mean("temperature", places=2).alias("temperature"),
+            exact_mean("humidity", places=2).alias("humidity"),
             F.count("*").alias("reading_count"),
         )
     )

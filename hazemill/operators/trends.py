@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazemill.functions.aqi import CATEGORIES, MODERATE_LIMIT, aqi_category
-from hazemill.functions.exact import decimal_mean, quotient, wide
+from hazemill.functions.exact import exact_mean, quotient, wide
 from hazemill.functions.stats import Baseline, correlation
 from hazemill.operators.daily import CITY_DAY, city_timeline
 from hazemill.operators.marts import aqi_tenths, is_spike, with_baseline
@@ -38,7 +38,7 @@ def unhealthy_episodes(daily: DataFrame, above: int = MODERATE_LIMIT) -> DataFra
             F.expr("min(reading_date) AS start_date"),
             F.expr("max(reading_date) AS end_date"),
             F.expr("count(*) AS day_count"),
-            decimal_mean("avg_aqi").alias("mean_aqi"),
+            exact_mean("avg_aqi", places=1).alias("mean_aqi"),
             F.expr("max(avg_aqi) AS peak_aqi"),
             F.expr("min(struct(-avg_aqi, reading_date)).reading_date AS peak_date"),
             aqi_category(F.max("avg_aqi")).alias("peak_category"),
@@ -58,7 +58,7 @@ def monthly_report(daily: DataFrame) -> DataFrame:
             F.count("*").alias("day_count"),
             *[F.count_if(F.col("category") == label).alias(name) for label, name in zip(CATEGORIES, _CATEGORY_DAYS)],
             F.count_if(is_spike()).alias("anomaly_days"),
-            decimal_mean("avg_aqi").alias("mean_aqi"),
+            exact_mean("avg_aqi", places=1).alias("mean_aqi"),
             (F.median(aqi_tenths()) / 10).alias("median_aqi"),
             F.max("avg_aqi").alias("worst_aqi"),
         )

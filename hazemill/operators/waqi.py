@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazemill.functions.aqi import POLLUTANTS
 from hazemill.functions.text import is_missing, parse_id, parse_integer
 from hazemill.functions.times import parse_date, parse_instant
-from hazemill.operators.groups import join_summary
+from hazemill.operators.groups import drop_copies, join_summary
 from hazemill.operators.payloads import BOUNDS, FEED, FORECAST, number, text_or_integer, usable_payloads
 
 # The feed's code for each measure.
@@ -70,7 +70,7 @@ def feed_readings(responses: DataFrame) -> DataFrame:
 
 
 def poll_readings(responses: DataFrame) -> DataFrame:
-    """The feeds that count, with the ``route`` by which each does.
+    """The feeds that count, once each, with the ``route`` by which each does.
 
     A station feed counts if its poll lists that station as active ("station"). A city feed counts
     if its poll lists no active station at all ("fallback"); stations that are active but whose
@@ -83,7 +83,7 @@ def poll_readings(responses: DataFrame) -> DataFrame:
         .filter("subject IS NOT NULL")
         .distinct()
     )
-    feeds = feed_readings(responses)
+    feeds = drop_copies(feed_readings(responses))
     questions = feeds.selectExpr(
         "*",
         "if(kind = 'station_feed', 'station', 'fallback') AS route",

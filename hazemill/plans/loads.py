@@ -8,16 +8,17 @@ decoded responses are checkpointed rather than decoded again.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.functions.times import DayRange, day_bounds
 from hazemill.operators import openaq, waqi
 from hazemill.operators.conform import conform_forecasts, conform_openaq, conform_waqi, loadable
 from hazemill.operators.merging import new_readings, revised_forecasts, with_ids
 from hazemill.session import checkpoint, run_together
+from hazemill.sources.days import Days
 from hazemill.sources.tables import Table
 from hazemill.sources.warehouse import Warehouse
 
@@ -44,25 +45,25 @@ class Batch:
     rows: DataFrame
     attempted: int
     skipped: dict[str, int]
-    days: DayRange | None
+    days: Days
     last_id: int
     version: int
 
     @classmethod
     def measure(cls, table: Table, conformed: DataFrame) -> Batch:
-        """Count the rows by skip reason, and find the days they cover and the table's highest id."""
+        """Count the rows by skip reason and day, and find the table's highest id."""
         identity = ("seq", "pollutant", "entry_index") if "entry_index" in conformed.columns else ("seq",)
-        by_reason = conformed.groupBy("skip_reason").agg(
-            F.count_distinct(*identity).alias("rows"), *day_bounds(table.layout.day())
-        )
-        groups, last_id = run_together(table.spark, by_reason.collect, lambda: _last_id(table))
-        kept = next((group for group in groups if group.skip_reason is None), None)
+        counts = conformed.groupBy("skip_reason", F.unix_date(table.layout.day())).agg(F.count_distinct(*identity))
+        groups, last_id = run_together(table.spark, counts.collect, lambda: _last_id(table))
+        by_reason = Counter()
+        for reason, _, rows in groups:
+            by_reason[reason] += rows
         return cls(
             table=table,
             rows=loadable(conformed),
-            attempted=kept.rows if kept else 0,
-            skipped={group.skip_reason: group.rows for group in groups if group.skip_reason},
-            days=DayRange(kept.first_day, kept.last_day) if kept else None,
+            attempted=by_reason[None],
+            skipped={reason: rows for reason, rows in by_reason.items() if reason},
+            days=Days.covering(day for reason, day, _ in groups if reason is None),
             last_id=last_id,
             version=table.version(),
         )

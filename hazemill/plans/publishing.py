@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.functions.times import DayRange, day_bounds
 from hazemill.operators import marts
 from hazemill.operators.daily import (
     CITY_DAY,
@@ -22,6 +21,7 @@ from hazemill.operators.daily import (
 from hazemill.operators.groups import top_per_key
 from hazemill.operators.staging import clean_readings
 from hazemill.session import checkpoint, run_together
+from hazemill.sources.days import Days
 from hazemill.sources.warehouse import Warehouse
 
 
@@ -67,7 +67,7 @@ def refresh_marts(warehouse: Warehouse) -> None:
         _refresh(warehouse, checkpoint(loaded.select(CITY_DAY).distinct()), target)
 
 
-def cleaned_readings(warehouse: Warehouse, days: DayRange | None = None) -> DataFrame:
+def cleaned_readings(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     """The cleaned readings of both raw tables. Staging is never stored."""
     return clean_readings(warehouse.waqi_readings.read(days), warehouse.openaq_readings.read(days))
 
@@ -78,12 +78,13 @@ def published_marts(warehouse: Warehouse) -> DataFrame:
 
 
 def _refresh(warehouse: Warehouse, touched: DataFrame, mark: str) -> None:
-    first_day, last_day = touched.agg(*day_bounds("reading_date")).first()
-    if first_day is None:
+    days = Days.found_in(touched, "reading_date")
+    if not days.spans:
         return
-    readings = cleaned_readings(warehouse, DayRange(first_day, last_day)).select(*ROLLUP_COLUMNS)
+    first_day, _ = days.spans[0]
+    readings = cleaned_readings(warehouse, days).select(*ROLLUP_COLUMNS)
     fresh = daily_summary(checkpoint(readings.join(touched, CITY_DAY, "left_semi")))
-    untouched = warehouse.city_daily.read(DayRange(first=first_day)).join(touched, CITY_DAY, "left_anti")
+    untouched = warehouse.city_daily.read(Days.between(first=first_day)).join(touched, CITY_DAY, "left_anti")
     starts = touched.groupBy("city").agg(F.min("reading_date").alias("stale_from"))
     timelines = (
         fresh.union(untouched.select(fresh.columns))
@@ -103,7 +104,7 @@ def _refresh(warehouse: Warehouse, touched: DataFrame, mark: str) -> None:
 
 def _lead_in(warehouse: Warehouse, first_day: int) -> DataFrame:
     """All that the windows of ``first_day`` and later can see of each city's earlier history."""
-    earlier = warehouse.city_daily.read(DayRange(last=first_day - 1)).select(*CITY_DAY, "avg_aqi", "avg_pm25")
+    earlier = warehouse.city_daily.read(Days.between(last=first_day - 1)).select(*CITY_DAY, "avg_aqi", "avg_pm25")
     return top_per_key(earlier, ["city"], [F.desc("reading_date")], max(marts.BASELINE_ROWS, ROLLING_ROWS))
 
 

@@ -28,19 +28,19 @@ def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waqi_poll_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds of each poll's active stations, or its city feed where no station is active."""
-    return drop_copies(waqi.poll_readings(read_responses(spark, data_dir)))
+    return waqi.poll_readings(read_responses(spark, data_dir))
 
 
 def station_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the readings that come from an active station's own feed."""
     responses = read_responses(spark, data_dir).filter("kind != 'city_feed'")
-    return drop_copies(waqi.poll_readings(responses).drop("route"))
+    return waqi.poll_readings(responses).drop("route")
 
 
 def city_feed_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the readings that stand in for a city without an active station."""
     responses = read_responses(spark, data_dir).filter("kind != 'station_feed'")
-    return drop_copies(waqi.poll_readings(responses).drop("route"))
+    return waqi.poll_readings(responses).drop("route")
 
 
 def forecast_explode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def useful_pollutant_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_latest_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Useful OpenAQ readings with the name and position of their location and their AQI, before loading."""
-    return drop_copies(openaq.poll_readings(read_responses(spark, data_dir))).withColumn("aqi_computed", pm25_to_aqi())
+    return openaq.poll_readings(read_responses(spark, data_dir)).withColumn("aqi_computed", pm25_to_aqi())

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.operators import aliases, comparisons, marts, places, profiles, stations
 from hazemill.queries.inputs import STORED_AS_OF, daily_table, readings, with_doubles
-from hazemill.session import checkpoint
 from hazemill.sources.files import read_input
 
 
@@ -56,8 +55,7 @@ def colocated_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A correction that puts each OpenAQ sensor's PM2.5 on the scale of a WAQI station within 1 km."""
     nearest = places.nearest_waqi_stations(station_directory(spark, data_dir), radius_km=1.0)
-    pairs = checkpoint(nearest.filter("station_id IS NOT NULL").select("location_id", "station_id"))
-    return comparisons.calibration_fits(readings(spark, data_dir), pairs)
+    return comparisons.calibration_fits(readings(spark, data_dir), nearest.filter("station_id IS NOT NULL"))
 
 
 def city_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

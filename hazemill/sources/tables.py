@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazemill.functions.times import DayRange, utc_date
+from hazemill.functions.times import utc_date
 from hazemill.session import job_settings
+from hazemill.sources.days import Days, month_number
 from hazemill.sources.files import locate, no_rows
 from hazemill.sources.schemas import BOOLEAN, DATE, INT, TEXT, schema, types_of
 
@@ -48,7 +49,7 @@ class Layout:
         """The UTC date of the time column."""
         return F.col(self.time_column) if self._is_daily() else utc_date(self.time_column)
 
-    def within(self, days: DayRange) -> Column:
+    def within(self, days: Days) -> Column:
         """A filter on the bare time column, which Parquet can apply to whole row groups."""
         return days.holds_date(self.time_column) if self._is_daily() else days.holds_instant(self.time_column)
 
@@ -95,7 +96,7 @@ class Table:
         """The mark of the newest write; empty if there is none."""
         return next((commit.mark for commit in self._newest_first()), "")
 
-    def read(self, days: DayRange | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """The current rows. ``days`` narrows them by the time column and skips the other months' files."""
         commits = self._live_commits()
         parts = [self._scan(commits, days)] if commits else []
@@ -170,7 +171,8 @@ class Table:
         if self.layout.time_column:
             # Rebalancing splits a large month over many tasks and merges small ones. Sorting by time
             # keeps each row group's time range narrow, so that readers can skip it.
-            by_month = rows.withColumn("month", _month(self.layout.day())).hint("rebalance", "month")
+            dated = rows.withColumn("_day", self.layout.day())
+            by_month = dated.withColumn("month", month_number("_day")).drop("_day").hint("rebalance", "month")
             writer = by_month.sortWithinPartitions("month", self.layout.time_column).write.partitionBy("month")
         else:
             writer = rows.write
@@ -181,13 +183,12 @@ class Table:
     def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
         return self._scan(commits).drop("removed", "commit") if commits else no_rows(self.spark, self.layout.schema)
 
-    def _scan(self, commits: Sequence[_Commit], days: DayRange | None = None) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], days: Days | None = None) -> DataFrame:
         stored = schema(**types_of(self.layout.schema), removed=BOOLEAN, commit=TEXT, month=INT)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
         if days is not None:
-            months = F.col("month").between(_month(days.first_date()), _month(days.last_date()))
-            rows = rows.filter(months & self.layout.within(days))
+            rows = rows.filter(days.touches_month("month") & self.layout.within(days))
         return rows.drop("month")
 
     def _live_commits(self) -> list[_Commit]:
@@ -209,7 +210,3 @@ class Table:
         """The paths that match, by descending name."""
         file_system, path = locate(self.spark, f"{self.path}/{pattern}")
         return (status.getPath() for status in reversed(file_system.globStatus(path) or []))
-
-
-def _month(day: Column) -> Column:
-    return F.year(day) * 100 + F.month(day)

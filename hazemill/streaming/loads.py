@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazemill.operators import openaq
 from hazemill.operators.conform import conform_openaq
+from hazemill.operators.groups import join_summary
 from hazemill.operators.merging import OPENAQ_KEY, first_writes
 from hazemill.plans.loads import Batch, load_forecasts, load_waqi_readings
 from hazemill.plans.publishing import refresh_marts
@@ -74,22 +76,22 @@ def start_openaq_polls(warehouse: Warehouse, responses: DataFrame, every: timede
     listings = warehouse.table("openaq_listings", _LISTINGS)
     measurements = warehouse.table("openaq_measurements", _MEASUREMENTS)
 
-    def step(batch: DataFrame, _: int) -> None:
-        polls = batch.select("poll_id").distinct()
-        (first_poll, last_poll), *_ = run_together(
-            warehouse.spark,
-            batch.agg(F.min("poll_id"), F.max("poll_id")).first,
-            lambda: listings.append(openaq.location_listings(batch)),
-            lambda: measurements.append(openaq.useful_measurements(batch)),
-        )
+    def step(batch: DataFrame, number: int) -> None:
+        first_poll, last_poll = batch.agg(F.min("poll_id"), F.max("poll_id")).first()
 
-        def of_these_polls(table: Table) -> DataFrame:
+        def with_earlier_rows(table: Table, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            if table.mark() != str(number):
+                table.append(decode(batch), mark=str(number))
             # The range lets Parquet skip the files of older polls.
             in_range = table.read().filter(F.col("poll_id").between(first_poll, last_poll))
-            return in_range.join(polls, "poll_id", "left_semi")
+            return join_summary(in_range, batch.select("poll_id").distinct(), ["poll_id"], "left_semi")
 
-        matched = openaq.located_readings(of_these_polls(measurements), of_these_polls(listings))
-        _store_earliest(warehouse.openaq_readings, checkpoint(conform_openaq(matched)))
+        halves = run_together(
+            warehouse.spark,
+            lambda: with_earlier_rows(measurements, openaq.useful_measurements),
+            lambda: with_earlier_rows(listings, openaq.location_listings),
+        )
+        _store_earliest(warehouse.openaq_readings, checkpoint(conform_openaq(openaq.located_readings(*halves))))
 
     return start_job(warehouse, "openaq_polls", responses.filter("kind IN ('locations', 'latest')"), step, every)
 

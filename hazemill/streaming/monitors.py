@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazemill.functions.aqi import aqi_category
-from hazemill.functions.exact import decimal_mean
+from hazemill.functions.exact import exact_mean
 from hazemill.functions.stats import Z_SCORE
-from hazemill.functions.times import DAY, DayRange, day_bounds, micros, micros_between, time_slice, utc_date
+from hazemill.functions.times import DAY, micros, micros_between, time_slice, utc_date
 from hazemill.operators import stations
 from hazemill.operators.conform import conform_waqi
 from hazemill.operators.groups import drop_copies, last_per_key
 from hazemill.operators.quality import CLOCK_TOLERANCE
 from hazemill.operators.staging import stage_waqi, valid_readings
 from hazemill.plans.loads import load_waqi_readings
+from hazemill.sources.days import Days
 from hazemill.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, POSITION_TYPES, TEXT, schema
 from hazemill.sources.tables import Layout, Table
 from hazemill.sources.warehouse import Warehouse
@@ -93,7 +94,7 @@ def start_sliding_aqi(
             F.expr("count(*) AS reading_count"),
             F.expr("sum(aqi) / count(*) AS mean_aqi"),
             F.expr("max(aqi) AS max_aqi"),
-            decimal_mean("pm25").alias("mean_pm25"),
+            exact_mean("pm25", places=2).alias("mean_pm25"),
         )
         .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
     )
@@ -185,10 +186,7 @@ def start_quality_monitor(warehouse: Warehouse, arrivals: DataFrame, every: time
     periods = arrival_quality(warehouse)
 
     def step(rows: DataFrame, _: int) -> None:
-        first_day, last_day = rows.agg(*day_bounds(utc_date("fetched_at"))).first()
-        if first_day is None:
-            return
-        entered = ledger.read(DayRange(first_day, last_day)).select("seq")
+        entered = ledger.read(Days.found_in(rows, utc_date("fetched_at"))).select("seq")
         ledger.append(drop_copies(_flagged(rows)).join(entered, "seq", "left_anti"))
         counts = _period_counts(ledger.written_since(int(periods.mark() or 0))).union(periods.read().drop("passed"))
         totals = counts.groupBy("period_start").agg(*[F.sum(name).alias(name) for name in _COUNTS])

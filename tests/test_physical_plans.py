@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from hazemill.functions.times import DayRange
 from hazemill.operators import groups
 from hazemill.plans.loads import load_waqi_readings
 from hazemill.queries import marts, readings, responses, serving
+from hazemill.sources.days import Days
 from hazemill.sources.schemas import WAQI_ARRIVALS
 from tests.builders import arrival
 from tests.support import day, frame, plan_of, settings
@@ -55,7 +55,7 @@ def test_each_body_is_parsed_once(spark, small_sample, query):
 
 def test_a_load_looks_only_at_the_months_of_its_batch(spark, warehouse):
     load_waqi_readings(warehouse, frame(spark, WAQI_ARRIVALS, [arrival(1), arrival(2, hours=-2000)]))
-    plan = plan_of(warehouse.waqi_readings.read(DayRange.of(day(0), day(1))))
+    plan = plan_of(warehouse.waqi_readings.read(Days.between(day(0), day(1))))
     assert re.search(r"PartitionFilters: .*>= 202503.*<= 202503", plan)
     assert "GreaterThanOrEqual(reading_time" in plan
 

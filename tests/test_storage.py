@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hazemill.functions.times import DayRange
 from hazemill.session import CHECKPOINT_SETTING, JOB_SETTINGS, job_settings, new_workspace, shared_folder
+from hazemill.sources.days import Days
 from hazemill.sources.files import FILE_FORMATS, read_files, write_files
 from hazemill.sources.schemas import INSTANT, INT, TEXT, WAQI_READINGS, schema
 from hazemill.sources.tables import Layout, Table
@@ -109,8 +109,17 @@ def test_a_table_compacts_itself_once_upserts_outweigh_it(table, rows):
 def test_reading_some_days_includes_both_ends(spark, table):
     times = [at(microseconds=-1), START, at(days=2, microseconds=-1), at(days=2), at(days=40)]
     table.append(frame(spark, LAYOUT.schema, [("a", time, index) for index, time in enumerate(times)]))
-    assert tuples(table.read(DayRange.of(day(0), day(1))), "value") == [(1,), (2,)]
-    assert tuples(table.read(DayRange.of(day(2))), "value") == [(3,), (4,)]
+    assert tuples(table.read(Days.between(day(0), day(1))), "value") == [(1,), (2,)]
+    assert tuples(table.read(Days.between(day(2))), "value") == [(3,), (4,)]
+
+
+def test_a_stray_date_does_not_widen_the_days_that_are_read():
+    assert Days.covering([]).spans == ()
+    assert Days.covering([20_001, 0, 20_000, 20_000]).spans == ((0, 0), (20_000, 20_001))
+    scattered = [number * number for number in range(40)]
+    spans = Days.covering(scattered).spans
+    assert len(spans) == 8
+    assert all(any(first <= number <= last for first, last in spans) for number in scattered)
 
 
 def test_a_warehouse_remembers_its_history_and_refuses_another(spark, tmp_path, small_sample, warehouse):
