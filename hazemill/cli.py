@@ -47,11 +47,14 @@ STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hazemill").setLevel(logging.INFO)
     try:
         args.command(args)
+    except argparse.ArgumentError as error:
+        parser.error(str(error))
     except DataQualityError as error:
         log.error("%s", error)
         return 1
@@ -73,7 +76,7 @@ def _load(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Bring the daily table and the marts up to date with what has been loaded."""
-    publishing.refresh_marts(_warehouse(args))
+    publishing.refresh_marts(_existing_warehouse(args))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -86,12 +89,15 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _view(args: argparse.Namespace) -> None:
     """Show or export a dashboard view of the published tables."""
-    _deliver(VIEWS[args.name].read(_warehouse(args), args.as_of, args.city), args)
+    view = VIEWS[args.name]
+    if args.city is not None and not view.by_city:
+        raise argparse.ArgumentError(None, f"the view {args.name} spans all cities and takes no --city")
+    _deliver(view.read(_existing_warehouse(args), args.as_of, args.city), args)
 
 
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite a table as one folder, and print the folders that it no longer needs."""
-    table = getattr(_warehouse(args), args.name)
+    table = getattr(_existing_warehouse(args), args.name)
     table.compact()
     print(*table.obsolete_folders(), sep="\n")
 
@@ -111,6 +117,13 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.history)
 
 
+def _existing_warehouse(args: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(args)
+    if not warehouse.exists():
+        raise argparse.ArgumentError(None, f"there is no warehouse at {warehouse.path}")
+    return warehouse
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         write_files(rows, args.output, args.format)

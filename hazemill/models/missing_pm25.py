@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hazemill.functions.aqi import POLLUTANTS, pm25_to_aqi
 from hazemill.functions.stats import clamp
 from hazemill.functions.times import utc_date
 from hazemill.models.linear import fit_least_squares
-from hazemill.operators.groups import join_summary
+from hazemill.operators.groups import skew_join
 from hazemill.session import checkpoint
 
 # A location's usual levels start from the network's, which weigh as much as this many of its own readings.
@@ -33,38 +33,37 @@ def estimate_pm25(openaq_raw: DataFrame, holdout_from: date) -> DataFrame:
         F.coalesce((F.col("pm25") >= 0) & (utc_date("reading_time") < holdout_from), F.lit(False)).alias("is_training"),
         *[F.expr(f"if({name} >= 0, log1p({name}), NULL) AS {name}") for name in POLLUTANTS],
     )
-    locations = checkpoint(
-        readings.filter("is_training")
-        .groupBy("location_id")
-        .agg(
-            F.max("pm25").alias("highest"),
-            *[F.expr(f"struct(sum({name}) AS total, count({name}) AS size) AS seen_{name}") for name in POLLUTANTS],
-        )
-    )
-    network = locations.selectExpr(
-        "coalesce(max(highest), 0) AS highest",
-        *[f"coalesce(try_divide(sum(seen_{name}.total), sum(seen_{name}.size)), 0) AS {name}" for name in POLLUTANTS],
-    ).first()
+    locations, network = _levels_seen(readings.filter("is_training"))
     usual = {
         name: (F.zeroifnull(f"seen_{name}.total") + PRIOR_READINGS * network[name])
         / (F.zeroifnull(f"seen_{name}.size") + PRIOR_READINGS)
         for name in POLLUTANTS
     }
-    departures = {name: F.zeroifnull(F.col(name) - usual[name]) for name in POLLUTANTS}
-    label = departures.pop("pm25")
-
-    def with_usual_levels(condition: str) -> DataFrame:
-        return join_summary(readings.filter(condition), locations, ["location_id"], "left")
-
-    departure = fit_least_squares(with_usual_levels("is_training"), list(departures.values()), label, F.lit(0.0))
+    departures = skew_join(readings, locations, ["location_id"], "left").withColumns(
+        {"usual_pm25": usual["pm25"]} | {name: F.zeroifnull(F.col(name) - usual[name]) for name in POLLUTANTS}
+    )
+    departure = fit_least_squares(
+        checkpoint(departures.filter("is_training").select(*POLLUTANTS)),
+        features=[F.col(name) for name in POLLUTANTS if name != "pm25"],
+        label=F.col("pm25"),
+        untrained=F.lit(0.0),
+    )
     return (
-        with_usual_levels("NOT is_training")
+        departures.filter("NOT is_training")
         .select(
             "id",
             "location_id",
             F.expr("if(actual_pm25 IS NULL, 'missing', 'holdout') AS row_role"),
             "actual_pm25",
-            F.expm1(clamp(usual["pm25"] + departure, 0.0, network.highest)).alias("predicted_pm25"),
+            F.expm1(clamp(F.col("usual_pm25") + departure, 0.0, network.highest)).alias("predicted_pm25"),
         )
         .withColumn("predicted_aqi", pm25_to_aqi("predicted_pm25"))
     )
+
+
+def _levels_seen(training: DataFrame) -> tuple[DataFrame, Row]:
+    """Each location's sums of log levels, and the network's mean log levels and highest PM2.5."""
+    sums = [F.expr(f"struct(sum({name}) AS total, count({name}) AS size) AS seen_{name}") for name in POLLUTANTS]
+    locations = checkpoint(training.groupBy("location_id").agg(F.max("pm25").alias("highest"), *sums))
+    means = [f"zeroifnull(try_divide(sum(seen_{name}.total), sum(seen_{name}.size))) AS {name}" for name in POLLUTANTS]
+    return locations, locations.selectExpr("zeroifnull(max(highest)) AS highest", *means).first()

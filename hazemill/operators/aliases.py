@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.geo import cartesian_km, chord_km, distance_km, is_placed
 from hazemill.functions.text import name_key
-from hazemill.operators.groups import first_per_key, join_summary, last_per_key
+from hazemill.operators.groups import first_per_key, last_per_key, skew_join
 from hazemill.operators.proximity import nearest_within
 from hazemill.operators.staging import STATION
 from hazemill.session import checkpoint
@@ -81,7 +81,7 @@ def _cities(readings: DataFrame) -> DataFrame:
     """One row per provider and name: its most used spelling, its bare name and its median position."""
     names = ["data_source", "name_key"]
     spellings = (
-        readings.groupBy("data_source", "city")
+        readings.groupBy("data_source", F.trim("city").alias("city"))
         .agg(F.count("*").alias("rows"))
         .withColumn("name_key", name_key())
         .groupBy(names)
@@ -117,7 +117,7 @@ def _sharing_a_rare_triple(ours: DataFrame, theirs: DataFrame, min_likeness: flo
     own = Window.partitionBy("place.data_source", "place.name_key")
     needed = F.floor(F.size(_triples("place")) * (1 - min_likeness) + 1e-9) + 1
     rare = checkpoint(
-        join_summary(triples, triples.groupBy("triple").count(), ["triple"])
+        skew_join(triples, triples.groupBy("triple").count(), ["triple"])
         .withColumn("rarity", F.row_number().over(own.orderBy("count", "triple")))
         .filter(F.col("rarity") <= needed)
     )

@@ -12,9 +12,10 @@ from hazemill.functions.text import name_key
 from hazemill.functions.times import as_utc, utc_date
 from hazemill.operators import payloads, waqi
 from hazemill.operators.conform import loadable
-from hazemill.operators.groups import drop_copies, join_summary
+from hazemill.operators.groups import drop_copies, skew_join
 from hazemill.operators.merging import WAQI_KEY, first_writes
 from hazemill.operators.quality import FRESHNESS
+from hazemill.operators.staging import raw_readings
 from hazemill.session import checkpoint
 from hazemill.sources.schemas import POLLUTANT_TYPES, POSITION_TYPES, WEATHER_TYPES
 
@@ -51,7 +52,7 @@ def load_outcomes(conformed: DataFrame, stored: DataFrame) -> DataFrame:
 def key_conflicts(conformed: DataFrame, stored: DataFrame) -> DataFrame:
     """Station-times that are written more than once, and whether first-write-wins hides a revised AQI."""
     arrivals = drop_copies(loadable(conformed).selectExpr(*WAQI_KEY, "city", "aqi", "true AS is_arrival", "seq"))
-    contested = stored.join(arrivals.select(WAQI_KEY), WAQI_KEY, "left_semi")
+    contested = stored.join(arrivals.select(WAQI_KEY).distinct(), WAQI_KEY, "left_semi")
     writes = arrivals.union(contested.selectExpr(*WAQI_KEY, "city", "aqi", "false AS is_arrival", "id AS seq"))
     return (
         writes.groupBy(WAQI_KEY)
@@ -78,7 +79,7 @@ def poll_health(responses: DataFrame) -> DataFrame:
     )
     active_polls = waqi.active_stations(responses).selectExpr("poll_id", "true AS has_active").distinct()
     return (
-        join_summary(requests, active_polls, ["poll_id"], "left")
+        skew_join(requests, active_polls, ["poll_id"], "left")
         .groupBy(place)
         .agg(
             F.expr("count(DISTINCT poll_id) AS poll_count"),
@@ -98,8 +99,8 @@ def city_coverage(
     place = ["provider", "city"]
     cities = watched.filter(F.col("provider").isin(*FRESHNESS)).selectExpr("provider", "trim(city) AS city").distinct()
     activity = (
-        _raw_rows(waqi_raw, openaq_raw)
-        .groupBy("provider", F.trim("city").alias("city"))
+        raw_readings(waqi_raw, openaq_raw)
+        .groupBy(F.col("data_source").alias("provider"), F.trim("city").alias("city"))
         .agg(
             F.expr("count(*) AS reading_count"),
             F.expr("count(DISTINCT station_id) AS station_count"),
@@ -150,7 +151,7 @@ def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 def name_variants(waqi_raw: DataFrame, openaq_raw: DataFrame) -> DataFrame:
     """Spellings that differ only in case or padding and so split one city, with the most used of them."""
     spellings = (
-        _raw_rows(waqi_raw, openaq_raw)
+        raw_readings(waqi_raw, openaq_raw)
         .groupBy("city")
         .agg(
             F.expr("count(*) AS reading_count"),
@@ -166,10 +167,3 @@ def name_variants(waqi_raw: DataFrame, openaq_raw: DataFrame) -> DataFrame:
         .filter("spellings > 1")
         .select("city", "name_key", "main_city", "reading_count", "first_time", "last_time")
     )
-
-
-def _raw_rows(waqi_raw: DataFrame, openaq_raw: DataFrame) -> DataFrame:
-    shared = ("city", "reading_time", "inserted_at")
-    return waqi_raw.selectExpr("'waqi' AS provider", "station_id", *shared).union(
-        openaq_raw.selectExpr("'openaq' AS provider", "location_id AS station_id", *shared)
-    )

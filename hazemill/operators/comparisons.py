@@ -9,7 +9,7 @@ from hazemill.functions.aqi import aqi_category
 from hazemill.functions.exact import exact_mean, rounded_mean
 from hazemill.functions.stats import correlation, varies
 from hazemill.operators.daily import CITY_DAY
-from hazemill.operators.groups import drop_copies, join_summary
+from hazemill.operators.groups import drop_copies, skew_join
 from hazemill.operators.merging import FORECAST_KEY
 from hazemill.sources.schemas import DAILY_AQI
 
@@ -106,7 +106,7 @@ def calibration_fits(readings: DataFrame, pairs: DataFrame, min_days: int = 10)
 
     pair = ["location_id", "station_id"]
     sensor_days = daily_means("openaq", "location_id", "sensor").join(pairs.select(pair), "location_id")
-    shared_days = join_summary(sensor_days, daily_means("waqi", "station_id", "truth"), ["station_id", "reading_date"])
+    shared_days = skew_join(sensor_days, daily_means("waqi", "station_id", "truth"), ["station_id", "reading_date"])
 
     history = Window.partitionBy(pair)
     gain = F.try_divide(F.covar_pop("sensor", "truth").over(history), F.var_pop("sensor").over(history))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.operators.groups import join_summary
+from hazemill.operators.groups import skew_join
 from hazemill.session import checkpoint
 
 
@@ -26,14 +26,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         leaders = checkpoint(_leaders(edges, draw=len(passes)))
         passes.append(leaders)
         for end in ("a", "b"):
-            edges = join_summary(edges, leaders.toDF(end, f"{end}_leader"), [end])
+            edges = skew_join(edges, leaders.toDF(end, f"{end}_leader"), [end])
         edges = _simplified(edges.select("a_leader", "b_leader"))
     if not passes:
         return edges.toDF("node", "component")
 
     labels = passes.pop()
     for leaders in reversed(passes):
-        followed = join_summary(leaders, labels.toDF("leader", "final"), ["leader"], "left")
+        followed = skew_join(leaders, labels.toDF("leader", "final"), ["leader"], "left")
         labels = followed.select("node", F.coalesce("final", "leader"))
     return labels.toDF("node", "component")
 

@@ -50,17 +50,17 @@ def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], limit: int, rank
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate on its own grouping keys, so that Spark can split a hot key.
+def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which Spark can always split a hot key of ``rows``. Null keys match each other.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its keys, so a plain join would skip that shuffle and send
-    the whole hot key to one task. Joining on the keys packed into a struct restores the shuffle,
-    at the cost of moving the small side once more. Null keys match each other.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup
+    that was just grouped or joined on the same keys needs no shuffle, so a plain join would send the
+    whole hot key to one task. Joining on the keys packed into a struct restores that shuffle, at the
+    cost of moving the lookup once more.
     """
     packed = F.struct(*keys)
-    lookup = summary.select(packed.alias("_keys"), *[name for name in summary.columns if name not in keys])
-    return rows.join(lookup, packed == F.col("_keys"), how).drop("_keys")
+    keyed = lookup.select(packed.alias("_keys"), *[name for name in lookup.columns if name not in keys])
+    return rows.join(keyed, packed == F.col("_keys"), how).drop("_keys")
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str], capacity: int) -> tuple[DataFrame, DataFrame | None]:

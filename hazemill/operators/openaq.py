@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hazemill.functions.aqi import POLLUTANTS
 from hazemill.functions.text import parse_id
 from hazemill.functions.times import parse_instant
-from hazemill.operators.groups import drop_copies, first_per_key, join_summary
+from hazemill.operators.groups import drop_copies, first_per_key, skew_join
 from hazemill.operators.payloads import LATEST, LOCATIONS, number, usable_payloads
 
 # A reading is worth keeping if it has one of these. CO or SO2 alone is not enough.
@@ -104,7 +104,7 @@ def located_readings(measurements: DataFrame, listings: DataFrame) -> DataFrame:
         *POLL_LOCATION, "station_name", "latitude", "longitude", "struct(seq, entry_index) AS listed_at"
     )
     first_listings = first_per_key(entries, POLL_LOCATION, "listed_at").drop("listed_at")
-    return join_summary(drop_copies(measurements), first_listings, POLL_LOCATION)
+    return skew_join(drop_copies(measurements), first_listings, POLL_LOCATION)
 
 
 def poll_readings(responses: DataFrame) -> DataFrame:

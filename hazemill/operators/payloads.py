@@ -89,10 +89,10 @@ def with_outcomes(responses: DataFrame) -> DataFrame:
     """
     items = F.coalesce(*[F.when(shape.matches(), _item_count(shape)) for shape in SHAPES], F.lit(0))
     granted = F.coalesce(*[F.when(shape.matches(), _is_granted(shape)) for shape in SHAPES], F.lit(True))
-    judged = _parse_bodies(responses).withColumns(
+    opened = _parse_bodies(responses).withColumns(
         {"outcome": F.when(~_is_complete(), "malformed").when(~granted, "refused"), "item_count": items}
     )
-    return judged.withColumns(
+    return opened.withColumns(
         {
             "outcome": F.coalesce("outcome", F.when(F.col("item_count") > 0, USABLE), F.lit("empty")),
             "item_count": F.expr("if(outcome IS NULL, item_count, 0)"),

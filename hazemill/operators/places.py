@@ -11,7 +11,7 @@ from hazemill.functions.geo import distance_km, is_on_earth, is_placed
 from hazemill.functions.stats import clamp
 from hazemill.functions.times import as_utc
 from hazemill.operators.daily import CITY_DAY
-from hazemill.operators.groups import join_summary
+from hazemill.operators.groups import skew_join
 from hazemill.operators.proximity import linked_groups, nearest_within
 from hazemill.operators.serving import LIVE_WINDOW
 from hazemill.operators.staging import STATION
@@ -87,7 +87,7 @@ def colocated_sites(directory: DataFrame, radius_km: float = 0.1) -> DataFrame:
         F.expr("count(*) AS site_size"),
         F.expr("min(data_source) < max(data_source) AS has_both_sources"),
     )
-    return join_summary(members, sites, ["group_id"]).select(*STATION, "lowest.*", "site_size", "has_both_sources")
+    return skew_join(members, sites, ["group_id"]).select(*STATION, "lowest.*", "site_size", "has_both_sources")
 
 
 def smog_events(anomalies: DataFrame, radius_km: float = 50.0) -> DataFrame:
@@ -112,7 +112,7 @@ def smog_events(anomalies: DataFrame, radius_km: float = 50.0) -> DataFrame:
         F.expr("count(DISTINCT city) AS city_count"),
         F.expr("max(anomaly_aqi) AS peak_aqi"),
     )
-    return join_summary(members, events, ["group_id"]).select(
+    return skew_join(members, events, ["group_id"]).select(
         *CITY_DAY, "onset.*", "event_end", "anomaly_count", "city_count", "peak_aqi"
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hazemill.functions.geo import cartesian_km, chord_km, distance_km
 from hazemill.operators.components import connected_components
-from hazemill.operators.groups import first_per_key, join_summary
+from hazemill.operators.groups import first_per_key, skew_join
 from hazemill.session import checkpoint
 
 # A cube with more points than this is cut up rather than compared point by point.
@@ -85,7 +85,7 @@ def linked_groups(
     if also_by:
         links = links.union(_shared_value_links(nodes, also_by))
     return (
-        join_summary(nodes, connected_components(links), ["node"], "left")
+        skew_join(nodes, connected_components(links), ["node"], "left")
         .withColumn("group_id", F.coalesce("component", "node"))
         .select(*points.columns, "group_id")
     )
@@ -117,7 +117,7 @@ def _search(
         if crowded.isEmpty():
             pairs.append(visits.join(targets, "cube").select("probe", "target"))
             break
-        pairs.append(visits.join(targets.join(crowded, "cube", "left_anti"), "cube").select("probe", "target"))
+        pairs.append(skew_join(visits, targets.join(crowded, "cube", "left_anti"), ["cube"]).select("probe", "target"))
         side /= _CUTS
         inside = targets.join(crowded, "cube", "left_semi")
         targets = checkpoint(inside.withColumns({"parent": F.col("cube"), "cube": _cube(side)}))

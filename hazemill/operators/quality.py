@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hazemill.functions.aqi import CATEGORIES, POLLUTANTS, SEVERITIES
 from hazemill.functions.times import as_utc
 from hazemill.operators.daily import CITY_DAY
-from hazemill.operators.groups import join_summary
+from hazemill.operators.groups import skew_join
 
 # How far ahead a station's clock may run, and how long each provider may go without a load.
 CLOCK_TOLERANCE = timedelta(hours=1)
@@ -116,7 +116,7 @@ def hazardous_without_anomaly(risk: DataFrame, anomalies: DataFrame) -> DataFram
     These are findings, not always faults: a steadily hazardous city never spikes against itself.
     """
     hazardous = risk.filter(F.col("aqi_category") == CATEGORIES[-1]).select(*CITY_DAY, "aqi_category", "avg_aqi")
-    return join_summary(hazardous, anomalies.select(CITY_DAY), CITY_DAY, "left_anti")
+    return skew_join(hazardous, anomalies.select(CITY_DAY), CITY_DAY, "left_anti")
 
 
 def evaluate(model_name: str, rows: DataFrame, expected: Expectations) -> DataFrame:

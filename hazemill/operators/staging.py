@@ -81,6 +81,14 @@ def clean_readings(waqi_raw: DataFrame, openaq_raw: DataFrame) -> DataFrame:
     return unify_sources(waqi=stage_waqi(waqi_raw), openaq=stage_openaq(openaq_raw))
 
 
+def raw_readings(waqi_raw: DataFrame, openaq_raw: DataFrame) -> DataFrame:
+    """Who reported from where and when, for every raw row of both providers, valid or not."""
+    shared = ("city", *POSITION_TYPES, "reading_time", "inserted_at")
+    return waqi_raw.selectExpr("'waqi' AS data_source", "station_id", *shared).union(
+        openaq_raw.selectExpr("'openaq' AS data_source", "location_id AS station_id", *shared)
+    )
+
+
 @cache
 def _waqi_columns() -> list[Column]:
     return _staged_columns(dominant_pollutant=F.lower(F.trim("dominant_pollutant")))

@@ -13,7 +13,7 @@ from hazemill.functions.geo import is_placed
 from hazemill.functions.stats import Baseline
 from hazemill.functions.times import HOUR, as_utc, micros, micros_between, time_slice
 from hazemill.operators.daily import CITY_DAY
-from hazemill.operators.groups import join_summary, top_per_key
+from hazemill.operators.groups import skew_join, top_per_key
 from hazemill.operators.marts import ANOMALY_THRESHOLD, BASELINE_ROWS
 from hazemill.operators.runs import value_runs
 from hazemill.operators.staging import STATION
@@ -103,7 +103,7 @@ def anomaly_drilldown(anomalies: DataFrame, readings: DataFrame, limit: int = 3)
     station_days = readings.groupBy(*CITY_DAY, *STATION).agg(
         F.expr("count(*) AS reading_count"), F.expr("sum(aqi) AS total")
     )
-    stations = join_summary(station_days, anomalies.select(*CITY_DAY, "baseline_mean_aqi"), CITY_DAY).selectExpr(
+    stations = skew_join(station_days, anomalies.select(*CITY_DAY, "baseline_mean_aqi"), CITY_DAY).selectExpr(
         "*", "total - reading_count * baseline_mean_aqi AS excess"
     )
     days = stations.groupBy(CITY_DAY).agg(F.expr("sum(reading_count) AS day_count"), F.expr("sum(total) AS day_total"))
@@ -134,7 +134,7 @@ def station_spikes(waqi_raw: DataFrame, baselines: DataFrame, threshold: float =
     """The valid readings that spike against their station's row in ``station_baselines``."""
     baseline = Baseline(F.col("size"), F.col("total"), F.col("squares"))
     return (
-        join_summary(waqi_raw.filter(is_valid_aqi()), baselines, ["station_id"])
+        skew_join(waqi_raw.filter(is_valid_aqi()), baselines, ["station_id"])
         .select(
             "station_id",
             "reading_time",

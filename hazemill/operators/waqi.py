@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazemill.functions.aqi import POLLUTANTS
 from hazemill.functions.text import is_missing, parse_id, parse_integer
 from hazemill.functions.times import parse_date, parse_instant
-from hazemill.operators.groups import drop_copies, join_summary
+from hazemill.operators.groups import drop_copies, skew_join
 from hazemill.operators.payloads import BOUNDS, FEED, FORECAST, number, text_or_integer, usable_payloads
 
 # The feed's code for each measure.
@@ -90,7 +90,7 @@ def poll_readings(responses: DataFrame) -> DataFrame:
         "if(kind = 'station_feed', station_id, 0L) AS subject",
     )
     return (
-        join_summary(questions, facts, ["poll_id", "route", "subject"], "left")
+        skew_join(questions, facts, ["poll_id", "route", "subject"], "left")
         .filter("if(route = 'station', listed, listed IS NULL)")
         .selectExpr(*["route" if name == "kind" else name for name in feeds.columns])
     )

@@ -122,5 +122,6 @@ def _finish(
         tests = warn_about_failures(model_test_report(warehouse))
         status = Status.PASSED if all(test.passed for test in tests) else Status.FAILED
     report = RunReport(status, loads, checks, tests, raw.count())
-    log.info("Run %s; the raw table holds %d rows", report.status, report.raw_row_count)
+    level = logging.INFO if status == Status.PASSED else logging.WARNING
+    log.log(level, "Run %s; the raw table holds %d rows", report.status, report.raw_row_count)
     return report

@@ -22,10 +22,8 @@ class View:
     by_city: bool = True
 
     def read(self, warehouse: Warehouse, as_of: datetime, city: str | None = None) -> DataFrame:
-        """The view as of a time, for all cities or for one."""
-        if city is not None and not self.by_city:
-            raise ValueError("This view spans all cities and cannot be narrowed to one")
-        options = ({"as_of": as_of} if self.timed else {}) | ({"city": city} if self.by_city else {})
+        """The view as of a time, for all cities or, if it is ``by_city``, for one."""
+        options = ({"as_of": as_of} if self.timed else {}) | ({"city": city} if city is not None else {})
         return self.compute(*[getattr(warehouse, name).read() for name in self.tables], **options)
 
 

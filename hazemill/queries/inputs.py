@@ -20,9 +20,14 @@ LANDED_AS_OF = datetime(2025, 3, 12, 13, 0, tzinfo=timezone.utc)
 HOLDOUT_FROM = date(2025, 2, 24)
 
 
+def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored WAQI and OpenAQ readings."""
+    return read_input(spark, data_dir, "waqi_readings"), read_input(spark, data_dir, "openaq_readings")
+
+
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned readings of both providers."""
-    return clean_readings(read_input(spark, data_dir, "waqi_readings"), read_input(spark, data_dir, "openaq_readings"))
+    return clean_readings(*raw_tables(spark, data_dir))
 
 
 def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hazemill.operators.comparisons import FORECAST_POLLUTANTS
 from hazemill.operators.conform import conform_waqi
 from hazemill.operators.staging import stage_waqi
 from hazemill.plans.runs import warn_about_failures
-from hazemill.queries.inputs import STORED_AS_OF, daily_table, with_doubles
+from hazemill.queries.inputs import STORED_AS_OF, daily_table, raw_tables, with_doubles
 from hazemill.session import checkpoint
 from hazemill.sources.files import read_input, read_responses
 
@@ -33,7 +33,7 @@ def openaq_quality_gate(spark: SparkSession, data_dir: str, as_of: datetime = ST
 
 def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every test declared for the raw tables, staging and marts. ``require_passed`` fails on any."""
-    waqi_raw, openaq_raw = _raw_readings(spark, data_dir)
+    waqi_raw, openaq_raw = raw_tables(spark, data_dir)
     daily = daily_table(spark, data_dir)
     return quality.model_tests(
         {
@@ -108,21 +108,17 @@ def poll_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_coverage_report(spark: SparkSession, data_dir: str, as_of: datetime = STORED_AS_OF) -> DataFrame:
     """Which watched cities are fresh, stale or silent, and which lack a box."""
     watched, bounds = read_input(spark, data_dir, "watched_cities"), read_input(spark, data_dir, "city_bounds")
-    return audits.city_coverage(watched, bounds, *_raw_readings(spark, data_dir), as_of)
+    return audits.city_coverage(watched, bounds, *raw_tables(spark, data_dir), as_of)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw measure by source and day, to spot rising nulls, sentinels and shifts."""
-    return audits.raw_profiles(*_raw_readings(spark, data_dir))
+    return audits.raw_profiles(*raw_tables(spark, data_dir))
 
 
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities whose readings are split over spellings that differ only in case or padding."""
-    return audits.name_variants(*_raw_readings(spark, data_dir))
-
-
-def _raw_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "waqi_readings"), read_input(spark, data_dir, "openaq_readings")
+    return audits.name_variants(*raw_tables(spark, data_dir))
 
 
 def _by_provider(
@@ -130,7 +126,7 @@ def _by_provider(
 ) -> DataFrame:
     waqi, openaq = (
         quality.run_checks(raw, checks(name, raw)).selectExpr(f"'{name}' AS data_source", "*").drop("gate_open")
-        for name, raw in zip(("waqi", "openaq"), _raw_readings(spark, data_dir))
+        for name, raw in zip(("waqi", "openaq"), raw_tables(spark, data_dir))
     )
     return waqi.union(openaq)
 

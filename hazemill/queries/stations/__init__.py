@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.operators import aliases, comparisons, marts, places, profiles, stations
-from hazemill.queries.inputs import STORED_AS_OF, daily_table, readings, with_doubles
+from hazemill.operators.staging import raw_readings
+from hazemill.queries.inputs import STORED_AS_OF, daily_table, raw_tables, readings, with_doubles
 from hazemill.sources.files import read_input
 
 
@@ -60,7 +61,7 @@ def sensor_calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each OpenAQ city, the name that WAQI uses for it, from name likeness and station positions."""
-    return aliases.resolve_aliases(readings(spark, data_dir))
+    return aliases.resolve_aliases(raw_readings(*raw_tables(spark, data_dir)))
 
 
 def map_grid_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,11 @@ class Warehouse:
         self.health_risk = self.table("health_risk", LAYOUTS["health_risk"])
         self.anomaly_events = self.table("anomaly_events", LAYOUTS["anomaly_events"])
 
+    def exists(self) -> bool:
+        """Whether anything has been written to the warehouse."""
+        file_system, folder = locate(self.spark, self.path)
+        return file_system.exists(folder)
+
     def table(self, name: str, layout: Layout) -> Table:
         """A table of this warehouse that starts empty."""
         return Table(self.spark, f"{self.path}/{name}", layout)

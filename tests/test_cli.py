@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from hazemill.cli import main
 from hazemill.plans.views import VIEWS
 from hazemill.queries import catalog
@@ -39,6 +41,16 @@ def test_a_stopped_run_exits_with_an_error(spark, tmp_path, warehouse, caplog):
     assert "recent_data_exists" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("words", "complaint"),
+    [(["view", "cities"], "no warehouse"), (["view", "cities", "--city", "x"], "takes no --city")],
+)
+def test_mistakes_are_usage_errors_rather_than_empty_results(warehouse, capsys, words, complaint):
+    with pytest.raises(SystemExit, match="2"):
+        main([*words, "--warehouse", warehouse.path])
+    assert complaint in capsys.readouterr().err
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_sample, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

@@ -72,7 +72,7 @@ def test_joining_a_summary_back_splits_the_hot_key(spark, skewed):
         "spark.sql.shuffle.partitions": "32",
     }
     with settings(spark, as_if_large):
-        joined = groups.join_summary(skewed, skewed.groupBy("key").count(), ["key"])
+        joined = groups.skew_join(skewed, skewed.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
 

@@ -111,6 +111,16 @@ def test_a_very_late_reading_still_counts_in_its_four_windows(warehouse):
     assert windows[:5] == [(at(-18), 1, 10, None), *[(at(hour), 2, 20, 4) for hour in (-12, -6, 0)], (at(6), 1, 30, 4)]
 
 
+def test_a_watermark_on_the_stream_bounds_the_sliding_windows(warehouse):
+    def impatient(warehouse, stream):
+        return monitors.start_sliding_aqi(warehouse, stream.withWatermark("reading_time", "7 days"))
+
+    feed = Feed(warehouse, impatient, WAQI_READINGS)
+    feed.deliver(stored(5000))
+    feed.deliver(stored(0))
+    assert monitors.sliding_aqi(warehouse).read().count() == 4
+
+
 def test_a_late_reading_joins_two_sessions(warehouse):
     feed = Feed(warehouse, monitors.start_station_sessions, WAQI_READINGS)
     feed.deliver(stored(0), stored(48, None), stored(72.001))
