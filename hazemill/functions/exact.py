@@ -47,9 +47,14 @@ def rounded_mean(column: str, result: DecimalType, over: WindowSpec | None = Non
     total, count = F.sum(in_units(column, result.scale)), F.count(column)
     if over is not None:
         total, count = total.over(over), count.over(over)
+    return mean_of_units(total, count, result)
+
+
+def mean_of_units(total: Column, count: Column, result: DecimalType) -> Column:
+    """A sum of ``in_units`` over its count, rounded half away from zero; null if the count is 0."""
     half = F.shiftright(count, 1)
-    mean = F.when(count > 0, quotient(total + F.when(total < 0, -half).otherwise(half), count))
-    return from_units(mean, result)
+    units = F.when(count > 0, quotient(total + F.when(total < 0, -half).otherwise(half), count))
+    return from_units(units, result)
 
 
 def from_units(units: Column, result: DecimalType) -> Column:

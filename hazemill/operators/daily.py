@@ -12,25 +12,25 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazemill.functions.exact import rounded_mean
-from hazemill.sources.schemas import CONCENTRATION, DAILY_AQI, DEGREES
+from hazemill.functions.exact import in_units, mean_of_units, rounded_mean
+from hazemill.sources.schemas import CITY_DAILY, CONCENTRATION, DAILY_AQI, DEGREES
 
 CITY_DAY = ["city", "reading_date"]
 ROLLING_ROWS = 7
 
+# Each daily mean: the column of the readings that it averages, and its type.
+_MEANS = {
+    "avg_aqi": ("aqi", DAILY_AQI),
+    "avg_pm25": ("pm25", CONCENTRATION),
+    "avg_pm10": ("pm10", CONCENTRATION),
+    "avg_no2": ("no2", CONCENTRATION),
+    "avg_o3": ("o3", CONCENTRATION),
+    "city_lat": ("latitude", DEGREES),
+    "city_lon": ("longitude", DEGREES),
+}
+
 # The columns of a cleaned reading that the rollup reads.
-ROLLUP_COLUMNS = (
-    *CITY_DAY,
-    "station_id",
-    "dominant_pollutant",
-    "aqi",
-    "pm25",
-    "pm10",
-    "no2",
-    "o3",
-    "latitude",
-    "longitude",
-)
+ROLLUP_COLUMNS = (*CITY_DAY, "station_id", "dominant_pollutant", *(source for source, _ in _MEANS.values()))
 
 
 def city_timeline() -> WindowSpec:
@@ -40,26 +40,26 @@ def city_timeline() -> WindowSpec:
 
 def city_daily_averages(readings: DataFrame) -> DataFrame:
     """The daily table: each city-day's statistics and its rolling means."""
-    return with_rolling_means(daily_summary(readings))
+    return with_rolling_means(daily_summary(readings)).selectExpr(*CITY_DAILY.names)
 
 
 def daily_summary(readings: DataFrame) -> DataFrame:
-    """Everything about a city-day that depends on that day's readings alone.
+    """``daily_measures`` and ``station_count``: all that depends on one day's readings alone.
 
-    The three parts read different columns and end up partitioned alike, so joining them adds no
-    shuffle, and Spark drops any part whose columns go unused. One aggregate with ``mode`` and a
-    distinct count takes twice as long: it sorts, and carries every sum through both shuffles.
+    Stations are counted in a narrow pass of their own. One aggregate with a distinct count and
+    ``mode`` takes twice as long, because it sorts and shuffles every sum once per station.
     """
-    return (
-        daily_measures(readings)
-        .join(daily_station_counts(readings), CITY_DAY, "left")
-        .join(daily_dominant_pollutants(readings), CITY_DAY, "left")
-    )
+    parts = _subtotals(readings).unionByName(daily_station_counts(readings), allowMissingColumns=True)
+    return _combine(parts, F.max("station_count").alias("station_count"))
 
 
 def daily_measures(readings: DataFrame) -> DataFrame:
-    """Means, extremes, centroid and row count. Means weight readings equally and skip nulls."""
-    return readings.groupBy(CITY_DAY).agg(*_measures())
+    """Each city-day's means, extremes, centroid, row count and dominant pollutant.
+
+    Means weight readings equally and skip nulls. The dominant pollutant is the code that most
+    readings name, and the lowest of them in a tie.
+    """
+    return _combine(_subtotals(readings))
 
 
 def daily_station_counts(readings: DataFrame) -> DataFrame:
@@ -67,34 +67,49 @@ def daily_station_counts(readings: DataFrame) -> DataFrame:
     return readings.groupBy(CITY_DAY).agg(F.count_distinct("station_id").alias("station_count"))
 
 
-def daily_dominant_pollutants(readings: DataFrame) -> DataFrame:
-    """The most frequent pollutant code, ties going to the lowest. Days that name none have no row."""
-    votes = readings.filter("dominant_pollutant IS NOT NULL").groupBy(*CITY_DAY, "dominant_pollutant").count()
-    return votes.groupBy(CITY_DAY).agg(
-        F.expr("min(struct(-count, dominant_pollutant)).dominant_pollutant AS dominant_pollutant")
-    )
-
-
 def with_rolling_means(daily: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
     """Add means of the rounded daily means over the last ``rows`` rows, reaching across missing days."""
     return daily.withColumns(_rolling_means(rows))
 
 
+def _subtotals(readings: DataFrame) -> DataFrame:
+    """Sums per city-day and pollutant code, whose row counts double as the votes for that code."""
+    return readings.groupBy(*CITY_DAY, "dominant_pollutant").agg(*_subtotal_columns())
+
+
+def _combine(parts: DataFrame, *more: Column) -> DataFrame:
+    """Merge the few parts of each day. Bringing them together by city saves the windows a shuffle."""
+    return parts.repartition("city").groupBy(CITY_DAY).agg(*_total_columns(), *more)
+
+
 @cache
-def _measures() -> list[Column]:
+def _subtotal_columns() -> list[Column]:
     return [
-        rounded_mean("aqi", DAILY_AQI).alias("avg_aqi"),
+        *[F.sum(in_units(source, kind.scale)).alias(f"{source}_total") for source, kind in _MEANS.values()],
+        *[F.count(source).alias(f"{source}_count") for source, _ in _MEANS.values()],
         F.max("aqi").alias("max_aqi"),
         F.min("aqi").alias("min_aqi"),
-        rounded_mean("pm25", CONCENTRATION).alias("avg_pm25"),
         F.max("pm25").alias("max_pm25"),
-        *[rounded_mean(name, CONCENTRATION).alias(f"avg_{name}") for name in ("pm10", "no2", "o3")],
-        rounded_mean("latitude", DEGREES).alias("city_lat"),
-        rounded_mean("longitude", DEGREES).alias("city_lon"),
         F.count("*").alias("reading_count"),
     ]
 
 
+@cache
+def _total_columns() -> list[Column]:
+    vote = F.when(F.isnotnull("dominant_pollutant"), F.struct(-F.col("reading_count"), "dominant_pollutant"))
+    return [
+        *[
+            mean_of_units(F.sum(f"{source}_total"), F.sum(f"{source}_count"), kind).alias(name)
+            for name, (source, kind) in _MEANS.items()
+        ],
+        F.max("max_aqi").alias("max_aqi"),
+        F.min("min_aqi").alias("min_aqi"),
+        F.max("max_pm25").alias("max_pm25"),
+        F.sum("reading_count").alias("reading_count"),
+        F.min(vote)["dominant_pollutant"].alias("dominant_pollutant"),
+    ]
+
+
 @cache
 def _rolling_means(rows: int) -> dict[str, Column]:
     frame = city_timeline().rowsBetween(1 - rows, 0)

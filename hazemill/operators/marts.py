@@ -54,12 +54,12 @@ def with_baseline(daily: DataFrame, rows: int = BASELINE_ROWS) -> DataFrame:
 
 def anomaly_events(daily: DataFrame, rows: int = BASELINE_ROWS, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """The anomaly mart: days that are unusually bad for their own city, with a severity."""
-    return spikes(with_baseline(daily, rows), threshold)
+    return spikes(with_baseline(daily, rows), threshold).selectExpr(*ANOMALY_EVENTS.names)
 
 
 def spikes(scored: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """The anomaly mart's rows among days that ``with_baseline`` has scored."""
-    return scored.filter(is_spike(threshold)).withColumns(_anomaly_columns()).selectExpr(*ANOMALY_EVENTS.names)
+    """The anomalies among days that ``with_baseline`` has scored, with the anomaly mart's own columns added."""
+    return scored.filter(is_spike(threshold)).withColumns(_anomaly_columns())
 
 
 def is_spike(threshold: float = ANOMALY_THRESHOLD) -> Column:

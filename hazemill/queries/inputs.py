@@ -6,7 +6,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.operators.daily import city_daily_averages, daily_measures
+from hazemill.operators.daily import daily_measures, with_rolling_means
+from hazemill.operators.marts import spikes, with_baseline, with_risk
 from hazemill.operators.staging import clean_readings
 from hazemill.session import new_workspace
 from hazemill.sources.files import read_input
@@ -30,14 +31,19 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_readings(*raw_tables(spark, data_dir))
 
 
-def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table, computed on the fly so that Spark can prune it to the columns in use."""
-    return city_daily_averages(readings(spark, data_dir))
+def city_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city-day's measures, computed on the fly so that Spark can prune them to the columns in use."""
+    return daily_measures(readings(spark, data_dir))
 
 
-def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table's means and extremes, for queries that need no more of it."""
-    return daily_measures(readings(spark, data_dir))
+def risk_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk mart on the fly. It lacks ``station_count``, which would cost another pass over the readings."""
+    return with_risk(with_rolling_means(city_days(spark, data_dir)))
+
+
+def anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly mart on the fly, likewise without ``station_count``."""
+    return spikes(with_baseline(city_days(spark, data_dir)))
 
 
 def new_warehouse(spark: SparkSession, history_dir: str | None = None) -> Warehouse:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemill.operators import daily, marts
 from hazemill.plans import publishing
 from hazemill.plans.loads import load_waqi_readings
-from hazemill.queries.inputs import daily_means, new_warehouse, readings, with_doubles
+from hazemill.queries.inputs import city_days, new_warehouse, readings, with_doubles
 from hazemill.sources.files import read_input
 
 
@@ -44,22 +44,23 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_z_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city-day's score against its trailing baseline, for tuning the anomaly threshold."""
-    return with_doubles(marts.z_scores(daily_means(spark, data_dir)))
+    return with_doubles(marts.z_scores(city_days(spark, data_dir)))
 
 
 def trailing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, mean and deviation of every city-day's baseline, for charting normal ranges."""
-    return marts.z_scores(daily_means(spark, data_dir)).drop("avg_aqi", "z_score")
+    return marts.z_scores(city_days(spark, data_dir)).drop("avg_aqi", "z_score")
 
 
 def city_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means, extremes and number of each city-day's readings."""
-    return with_doubles(daily_means(spark, data_dir).drop("city_lat", "city_lon"))
+    measures = ("avg_aqi", "max_aqi", "min_aqi", "avg_pm25", "max_pm25", "avg_pm10", "avg_no2", "avg_o3")
+    return with_doubles(city_days(spark, data_dir).select(*daily.CITY_DAY, *measures, "reading_count"))
 
 
 def city_daily_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean position of each city-day's readings."""
-    return with_doubles(daily_means(spark, data_dir).select(*daily.CITY_DAY, "city_lat", "city_lon"))
+    return with_doubles(city_days(spark, data_dir).select(*daily.CITY_DAY, "city_lat", "city_lon"))
 
 
 def city_daily_station_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +69,8 @@ def city_daily_station_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_daily_dominant_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pollutant that most readings name, for each city-day on which any reading names one."""
-    return daily.daily_dominant_pollutants(readings(spark, data_dir))
+    """The pollutant that most of each city-day's readings name."""
+    return city_days(spark, data_dir).select(*daily.CITY_DAY, "dominant_pollutant")
 
 
 def rolling_7_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +99,5 @@ def above_baseline_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _risk_measures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    days = marts.with_risk(daily.with_rolling_means(daily_means(spark, data_dir)))
+    days = marts.with_risk(daily.with_rolling_means(city_days(spark, data_dir)))
     return with_doubles(days.select(*daily.CITY_DAY, "avg_aqi", *names))

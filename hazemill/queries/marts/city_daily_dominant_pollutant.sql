@@ -1,2 +1,2 @@
 -- uses: exact_daily
-SELECT city, reading_date, dominant_pollutant FROM exact_daily WHERE dominant_pollutant IS NOT NULL
+SELECT city, reading_date, dominant_pollutant FROM exact_daily

@@ -7,18 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.models import forecast_bias, missing_pm25, next_day, station_types
-from hazemill.queries.inputs import HOLDOUT_FROM, daily_means, readings
+from hazemill.queries.inputs import HOLDOUT_FROM, city_days, readings
 from hazemill.sources.files import read_input
 
 
 def next_day_aqi_model(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Each city's daily AQI as predicted from its earlier days, beside the actual value."""
-    return next_day.predict_aqi(daily_means(spark, data_dir), holdout_from)
+    return next_day.predict_aqi(city_days(spark, data_dir), holdout_from)
 
 
 def unhealthy_day_classifier(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """The chance, as seen the day before, that a city's air is worse than Moderate, for health advisories."""
-    return next_day.predict_unhealthy(daily_means(spark, data_dir), holdout_from)
+    return next_day.predict_unhealthy(city_days(spark, data_dir), holdout_from)
 
 
 def missing_pm25_model(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
@@ -29,7 +29,7 @@ def missing_pm25_model(spark: SparkSession, data_dir: str, holdout_from: date =
 def forecast_bias_correction(spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """The provider's PM2.5 forecasts, corrected for each city's past errors."""
     forecasts = read_input(spark, data_dir, "waqi_forecasts")
-    return forecast_bias.correct_forecasts(forecasts, daily_means(spark, data_dir), holdout_from)
+    return forecast_bias.correct_forecasts(forecasts, city_days(spark, data_dir), holdout_from)
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.functions.aqi import POLLUTANTS
-from hazemill.operators import audits, marts, quality
+from hazemill.operators import audits, quality
 from hazemill.operators.comparisons import FORECAST_POLLUTANTS
 from hazemill.operators.conform import conform_waqi
 from hazemill.operators.staging import stage_waqi
 from hazemill.plans.runs import warn_about_failures
-from hazemill.queries.inputs import STORED_AS_OF, daily_table, raw_tables, with_doubles
+from hazemill.queries.inputs import STORED_AS_OF, anomaly_days, raw_tables, risk_days, with_doubles
 from hazemill.session import checkpoint
 from hazemill.sources.files import read_input, read_responses
 
@@ -34,22 +34,20 @@ def openaq_quality_gate(spark: SparkSession, data_dir: str, as_of: datetime = ST
 def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every test declared for the raw tables, staging and marts. ``require_passed`` fails on any."""
     waqi_raw, openaq_raw = raw_tables(spark, data_dir)
-    daily = daily_table(spark, data_dir)
     return quality.model_tests(
         {
             "waqi_readings": waqi_raw,
             "openaq_readings": openaq_raw,
             "stage_waqi": stage_waqi(waqi_raw),
-            "health_risk_mart": marts.health_risk(daily),
-            "anomaly_events_mart": marts.anomaly_events(daily),
+            "health_risk_mart": risk_days(spark, data_dir),
+            "anomaly_events_mart": anomaly_days(spark, data_dir),
         }
     )
 
 
 def hazardous_without_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hazardous city-days that the anomaly mart did not flag."""
-    daily = daily_table(spark, data_dir)
-    return with_doubles(quality.hazardous_without_anomaly(marts.health_risk(daily), marts.anomaly_events(daily)))
+    return with_doubles(quality.hazardous_without_anomaly(risk_days(spark, data_dir), anomaly_days(spark, data_dir)))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

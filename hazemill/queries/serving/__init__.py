@@ -6,21 +6,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.operators import marts, serving
-from hazemill.queries.inputs import STORED_AS_OF, daily_table, with_doubles
+from hazemill.operators import daily, marts, serving
+from hazemill.queries.inputs import STORED_AS_OF, anomaly_days, readings, risk_days, with_doubles
 from hazemill.sources.files import read_input
 
 
 def latest_city_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest daily risk row of every city, for the map and the city cards."""
-    return with_doubles(serving.latest_snapshot(_risk(spark, data_dir)))
+    risk = marts.health_risk(daily.city_daily_averages(readings(spark, data_dir)))
+    return with_doubles(serving.latest_snapshot(risk))
 
 
 def city_history_30d(
     spark: SparkSession, data_dir: str, city: str | None = None, as_of: datetime = STORED_AS_OF
 ) -> DataFrame:
     """Each city's daily risk rows of the last 30 days, for trend charts."""
-    return with_doubles(serving.city_history(_risk(spark, data_dir), as_of, city))
+    return with_doubles(serving.city_history(risk_days(spark, data_dir), as_of, city))
 
 
 def city_forecast(
@@ -39,29 +40,29 @@ def pm25_outlook_5d(
 
 def recent_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = STORED_AS_OF) -> DataFrame:
     """The 50 newest anomalies of the last 30 days across all cities, for the alert feed."""
-    return with_doubles(serving.recent_anomalies(marts.anomaly_events(daily_table(spark, data_dir)), as_of))
+    return with_doubles(serving.recent_anomalies(anomaly_days(spark, data_dir), as_of))
 
 
 def latest_city_anomaly(
     spark: SparkSession, data_dir: str, city: str | None = None, as_of: datetime = STORED_AS_OF
 ) -> DataFrame:
     """Each city's most recent anomaly of the last three days, for its alert banner."""
-    return with_doubles(serving.latest_anomaly(marts.anomaly_events(daily_table(spark, data_dir)), as_of, city))
+    return with_doubles(serving.latest_anomaly(anomaly_days(spark, data_dir), as_of, city))
 
 
 def city_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most polluted and the five cleanest cities by their latest daily AQI."""
-    return with_doubles(serving.leaderboard(_risk(spark, data_dir)))
+    return with_doubles(serving.leaderboard(risk_days(spark, data_dir)))
 
 
 def leaderboard_worst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the ten most polluted cities."""
-    return with_doubles(serving.most_polluted(_risk(spark, data_dir)))
+    return with_doubles(serving.most_polluted(risk_days(spark, data_dir)))
 
 
 def leaderboard_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the five cleanest cities."""
-    return with_doubles(serving.cleanest(_risk(spark, data_dir)))
+    return with_doubles(serving.cleanest(risk_days(spark, data_dir)))
 
 
 def city_weather_48h(
@@ -90,13 +91,9 @@ def city_feed_document(
 ) -> DataFrame:
     """One nested JSON feed per city, from its latest daily row, recent weather and PM2.5 outlook."""
     waqi_raw, forecasts = read_input(spark, data_dir, "waqi_readings"), read_input(spark, data_dir, "waqi_forecasts")
-    return serving.feed_documents(_risk(spark, data_dir), waqi_raw, forecasts, as_of, city)
+    return serving.feed_documents(risk_days(spark, data_dir), waqi_raw, forecasts, as_of, city)
 
 
 def reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw WAQI rows per city and in total."""
     return serving.reading_counts(read_input(spark, data_dir, "waqi_readings"))
-
-
-def _risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.health_risk(daily_table(spark, data_dir))

@@ -6,9 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.operators import aliases, comparisons, marts, places, profiles, stations
+from hazemill.operators import aliases, comparisons, places, profiles, stations
 from hazemill.operators.staging import raw_readings
-from hazemill.queries.inputs import STORED_AS_OF, daily_table, raw_tables, readings, with_doubles
+from hazemill.queries.inputs import STORED_AS_OF, anomaly_days, raw_tables, readings, with_doubles
 from hazemill.sources.files import read_input
 
 
@@ -76,12 +76,12 @@ def interpolated_city_surface(spark: SparkSession, data_dir: str, as_of: datetim
 
 def regional_smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalies that are close in place and time, merged into regional events."""
-    return with_doubles(places.smog_events(marts.anomaly_events(daily_table(spark, data_dir))))
+    return with_doubles(places.smog_events(anomaly_days(spark, data_dir)))
 
 
 def anomaly_station_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stations behind each anomaly, to tell a city-wide spike from one faulty sensor."""
-    return stations.anomaly_drilldown(marts.anomaly_events(daily_table(spark, data_dir)), readings(spark, data_dir))
+    return stations.anomaly_drilldown(anomaly_days(spark, data_dir), readings(spark, data_dir))
 
 
 def _boxes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,38 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from hazemill.operators import comparisons, profiles, trends
 from hazemill.operators.conform import conform_forecasts, loadable
 from hazemill.operators.staging import stage_waqi
-from hazemill.queries.inputs import daily_means, readings, with_doubles
+from hazemill.queries.inputs import city_days, readings, with_doubles
 from hazemill.sources.files import read_input
 
 
 def unhealthy_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's unbroken spells of days with air worse than Moderate, with their length and peak."""
-    return with_doubles(trends.unhealthy_episodes(daily_means(spark, data_dir)))
+    return with_doubles(trends.unhealthy_episodes(city_days(spark, data_dir)))
 
 
 def monthly_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's monthly report card: days per health category, anomalies and typical AQI."""
-    return with_doubles(trends.monthly_report(daily_means(spark, data_dir)))
+    return with_doubles(trends.monthly_report(city_days(spark, data_dir)))
 
 
 def daily_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cities ranked by AQI on every day, with each city's move since the day before."""
-    return with_doubles(trends.rank_movement(daily_means(spark, data_dir)))
+    return with_doubles(trends.rank_movement(city_days(spark, data_dir)))
 
 
 def calendar_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily AQI without holes, and its mean over seven calendar days."""
-    return trends.calendar_series(daily_means(spark, data_dir))
+    return trends.calendar_series(city_days(spark, data_dir))
 
 
 def clipped_city_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's normal AQI level and spread with its spikes removed."""
-    return trends.clipped_baselines(daily_means(spark, data_dir))
+    return trends.clipped_baselines(city_days(spark, data_dir))
 
 
 def city_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight line through each city's daily AQI, to tell whether its air is improving."""
-    return trends.trend_lines(daily_means(spark, data_dir))
+    return trends.trend_lines(city_days(spark, data_dir))
 
 
 def city_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def cross_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored forecasts, scored against the daily means that were later observed."""
-    return comparisons.forecast_accuracy(read_input(spark, data_dir, "waqi_forecasts"), daily_means(spark, data_dir))
+    return comparisons.forecast_accuracy(read_input(spark, data_dir, "waqi_forecasts"), city_days(spark, data_dir))
 
 
 def forecast_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,20 +27,17 @@ def test_staging_never_shuffles(spark, small_sample):
     assert "Exchange" not in plan_of(readings.unify_sources(spark, small_sample))
 
 
-def test_unused_parts_of_the_daily_table_are_never_read(spark, small_sample):
-    plan = plan_of(
-        serving.latest_city_snapshot(spark, small_sample).select("city", "risk_score", "day_over_day_change")
-    )
-    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == [
-        "city:string,aqi:int,reading_time:timestamp",
-        "city:string,pm25:decimal(10,2),reading_time:timestamp",
-    ]
+def test_the_rollup_reads_only_what_is_used_and_shares_its_shuffle_with_the_windows(spark, small_sample):
+    plan = plan_of(marts.above_baseline_flag(spark, small_sample))
+    assert "ReadSchema: struct<city:string,aqi:int,dominant_pollutant:string,reading_time:timestamp>" in plan
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
 
 
-def test_the_rollup_combines_readings_before_it_shuffles(spark, small_sample):
-    plan = plan_of(marts.city_daily_stats(spark, small_sample))
-    assert "partial_sum" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+def test_the_rollup_combines_readings_by_hash_before_it_shuffles(spark, small_sample):
+    tree = plan_of(serving.latest_city_snapshot(spark, small_sample)).split("\n\n")[0]
+    steps = " ".join(re.findall(r"- (\w+)", tree))
+    assert steps.count("Exchange HashAggregate Union Project Filter Scan Project Filter Scan") == 2
+    assert steps.count("Scan") == 4
 
 
 def test_time_cut_offs_reach_the_parquet_reader(spark, small_sample):
