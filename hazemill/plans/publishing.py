@@ -60,11 +60,7 @@ def refresh_marts(warehouse: Warehouse) -> None:
     if "" in marks:
         rebuild_marts(warehouse)
     elif marks != {target}:
-        waqi_version, openaq_version = map(min, zip(*(map(int, mark.split(".")) for mark in marks)))
-        loaded = clean_readings(
-            warehouse.waqi_readings.written_since(waqi_version), warehouse.openaq_readings.written_since(openaq_version)
-        )
-        _refresh(warehouse, checkpoint(loaded.select(CITY_DAY).distinct()), target)
+        _refresh(warehouse, checkpoint(_touched_since(warehouse, marks)), target)
 
 
 def cleaned_readings(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
@@ -77,13 +73,25 @@ def published_marts(warehouse: Warehouse) -> DataFrame:
     return marts.risk_with_anomalies(warehouse.health_risk.read(), warehouse.anomaly_events.read())
 
 
+def _touched_since(warehouse: Warehouse, marks: set[str]) -> DataFrame:
+    """The city-days with valid readings that were written after the oldest of these marks."""
+    versions = [[int(part) for part in mark.split(".")] for mark in marks]
+    loaded = clean_readings(
+        warehouse.waqi_readings.written_since(min(waqi for waqi, _ in versions)),
+        warehouse.openaq_readings.written_since(min(openaq for _, openaq in versions)),
+    )
+    return loaded.select(CITY_DAY).distinct()
+
+
 def _refresh(warehouse: Warehouse, touched: DataFrame, mark: str) -> None:
     days = Days.found_in(touched, "reading_date")
     if not days.spans:
         return
-    first_day, _ = days.spans[0]
     readings = cleaned_readings(warehouse, days).select(*ROLLUP_COLUMNS)
     fresh = daily_summary(checkpoint(readings.join(touched, CITY_DAY, "left_semi")))
+
+    # Each touched city's time line: its fresh days among the stored ones.
+    first_day, _ = days.spans[0]
     untouched = warehouse.city_daily.read(Days.between(first=first_day)).join(touched, CITY_DAY, "left_anti")
     starts = touched.groupBy("city").agg(F.min("reading_date").alias("stale_from"))
     timelines = (
@@ -91,6 +99,8 @@ def _refresh(warehouse: Warehouse, touched: DataFrame, mark: str) -> None:
         .unionByName(_lead_in(warehouse, first_day), allowMissingColumns=True)
         .join(starts, "city")
     )
+
+    # Whatever was stale is removed, and comes back only if it still holds.
     is_stale = F.expr("reading_date >= stale_from")
     rows = checkpoint(marts.with_baseline(marts.with_risk(with_rolling_means(timelines))).filter(is_stale))
     stale_anomalies = warehouse.anomaly_events.read().join(starts, "city").filter(is_stale)

@@ -14,6 +14,8 @@ from hazemill.functions import ColumnOrName
 
 # More days than lie between 1970 and any four-digit year.
 _FAR_AWAY = 10_000_000
+# 1582-10-15. Spark hands bounds to Parquet in the old Java calendar, which lacks some earlier days.
+_CALENDAR_REFORM = -141_427
 # Keeps a filter short. Beyond this many spans, the closest are joined and a few more days are read.
 _MAX_SPANS = 8
 _SECONDS_PER_DAY = 86_400
@@ -36,11 +38,12 @@ class Days:
 
     @classmethod
     def covering(cls, numbers: Iterable[int]) -> Days:
-        """A few spans that include all these day numbers."""
-        days = sorted(set(numbers))
+        """A few spans that include all these day numbers. One before the calendar reform opens the start."""
+        days = sorted({max(number, _CALENDAR_REFORM) for number in numbers})
+        start = [-_FAR_AWAY if day == _CALENDAR_REFORM else day for day in days[:1]]
         gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
         widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1])
-        ends = [*days[:1], *(day for gap in widest for day in gap), *days[-1:]]
+        ends = [*start, *(day for gap in widest for day in gap), *days[-1:]]
         return cls(tuple(zip(ends[::2], ends[1::2])))
 
     @classmethod

@@ -82,3 +82,9 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for ``path``, so that any storage that Spark can write to works."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and parent folders spelled out, so that it means the same anywhere."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()

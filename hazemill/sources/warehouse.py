@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.functions.aqi import pm25_to_aqi
 from hazemill.sources import schemas
-from hazemill.sources.files import locate, read_input
+from hazemill.sources.files import full_path, locate, read_input
 from hazemill.sources.tables import Layout, Table
 
 _CITY_DAY = ("city", "reading_date")
@@ -36,7 +36,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str, history_dir: str | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._history_dir = self._settle_history(history_dir)
+        self._history_dir = self._settle_history(history_dir and full_path(spark, history_dir))
         self.waqi_readings = self._raw_table("waqi_readings")
         self.openaq_readings = self._raw_table("openaq_readings")
         self.waqi_forecasts = self._raw_table("waqi_forecasts")

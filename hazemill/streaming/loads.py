@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazemill.operators import openaq
 from hazemill.operators.conform import conform_openaq
-from hazemill.operators.groups import skew_join
+from hazemill.operators.groups import drop_copies, skew_join
 from hazemill.operators.merging import OPENAQ_KEY, first_writes
 from hazemill.plans.loads import Batch, load_forecasts, load_waqi_readings
 from hazemill.plans.publishing import refresh_marts
@@ -81,7 +81,7 @@ def start_openaq_polls(warehouse: Warehouse, responses: DataFrame, every: timede
 
         def with_earlier_rows(table: Table, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
             if table.mark() != str(number):
-                table.append(decode(batch), mark=str(number))
+                table.append(drop_copies(decode(batch)), mark=str(number))
             # The range lets Parquet skip the files of older polls.
             in_range = table.read().filter(F.col("poll_id").between(first_poll, last_poll))
             return skew_join(in_range, batch.select("poll_id").distinct(), ["poll_id"], "left_semi")

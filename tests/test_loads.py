@@ -53,9 +53,12 @@ def test_loading_nothing_writes_nothing(warehouse, load, revise):
     assert (warehouse.waqi_readings.version(), warehouse.waqi_forecasts.version()) == (0, 0)
 
 
-def test_times_at_the_ends_of_the_calendar_load_once(warehouse, load):
-    rows = [arrival(1, reading_time="0001-01-01T00:00:00+05:00"), arrival(2, reading_time="9999-12-31T23:59:59-05:00")]
-    assert (load(*rows).written.count(), load(*rows).written.count()) == (2, 0)
+def test_dates_in_the_odd_corners_of_the_calendar_load_once(load, revise):
+    times = ["0001-01-01T00:00:00+05:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-05:00"]
+    rows = [arrival(seq, reading_time=time) for seq, time in enumerate(times)]
+    assert (load(*rows).written.count(), load(*rows).written.count()) == (3, 0)
+    rows = [revision(seq, 1.0, forecast_day=time[:10]) for seq, time in enumerate(times)]
+    assert (revise(*rows).written.count(), revise(*rows).written.count()) == (3, 0)
 
 
 def test_ids_stay_unique_over_empty_loads_and_compaction(warehouse, load):

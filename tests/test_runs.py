@@ -44,6 +44,17 @@ def test_a_refresh_catches_up_after_a_stop_and_withdraws_anomalies(spark, wareho
     assert published(warehouse) == refreshed
 
 
+def test_a_refresh_sees_a_full_baseline_however_far_back_it_reaches(spark, warehouse):
+    weekly = [arrival(week, hours=24 * 7 * week, aqi=40 + week * week % 23) for week in range(40)]
+    for rows in (weekly, [arrival(99, hours=24 * 7 * 38 + 1, aqi=400)]):
+        load_waqi_readings(warehouse, frame(spark, WAQI_ARRIVALS, rows))
+        publishing.refresh_marts(warehouse)
+    assert warehouse.health_risk.written_since(1).select("reading_date").distinct().count() == 2
+    refreshed = published(warehouse)
+    publishing.rebuild_marts(warehouse)
+    assert published(warehouse) == refreshed
+
+
 def test_the_waqi_run_warns_publishes_and_survives_a_restart(spark, warehouse, caplog):
     forecast = {"daily": {"pm25": [{"day": "2025-03-02", "avg": 9}]}}
     feeds = [

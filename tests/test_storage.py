@@ -125,6 +125,7 @@ def test_a_stray_date_does_not_widen_the_days_that_are_read():
 def test_a_warehouse_remembers_its_history_and_refuses_another(spark, tmp_path, small_sample, warehouse):
     created = Warehouse(spark, str(tmp_path / "copy"), small_sample)
     assert Warehouse(spark, created.path).waqi_readings.read().count() == created.waqi_readings.read().count() > 0
+    assert Warehouse(spark, created.path, f"{small_sample}/").exists()
     warehouse.waqi_readings.append(waqi_raw(spark, [{}]))
     for path in (created.path, warehouse.path):
         with pytest.raises(ValueError, match="history"):
