@@ -63,6 +63,16 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return rows.join(keyed, packed == F.col("_keys"), how).drop("_keys")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """``skew_join``, but without moving ``rows`` if the narrow ``lookup`` has at most ``max_rows``.
+
+    The lookup is counted, so it should be stored or checkpointed.
+    """
+    return skew_join(rows, F.broadcast(lookup) if lookup.count() <= max_rows else lookup, keys, how)
+
+
 def split_crowded(rows: DataFrame, keys: Sequence[str], capacity: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups with at most ``capacity`` rows, and those of the larger ones if there are any.
 

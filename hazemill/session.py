@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,16 +48,25 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 @contextmanager
-def job_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply, for the length of the block, those ``JOB_SETTINGS`` that the session leaves unset."""
-    missing = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, JOB_SETTINGS[key])
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply, for the length of the block, those ``JOB_SETTINGS`` that the session leaves unset."""
+    unset = {key: value for key, value in JOB_SETTINGS.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)
 
 
 def shared_folder(spark: SparkSession) -> str:
