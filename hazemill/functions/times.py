@@ -18,6 +18,7 @@ _SECONDS = r":\d{2}(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 _COMPLETE_INSTANT = rf"\A{_DATE}[T ]{_MINUTES}{_SECONDS}{_OFFSET}\z"
 _SHORT_INSTANT = rf"\A({_DATE})(?:[T ]({_MINUTES})({_SECONDS})?({_OFFSET})?)?\z"
+_COMPACT_INSTANT = rf"\A(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)({_OFFSET})?\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -58,13 +59,14 @@ def parse_instant(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
 
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _SHORT_INSTANT, group)
+    def part(group: int, default: str, form: str = _SHORT_INSTANT) -> Column:
+        found = F.regexp_extract(text, form, group)
         return F.when(found == "", default).otherwise(found)
 
     filled = F.concat(F.substring(text, 1, 10), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
     complete = F.when(text.rlike(_COMPLETE_INSTANT), text).when(text.rlike(_SHORT_INSTANT), filled)
-    return complete.try_cast("timestamp_ltz")
+    extended = F.concat(F.regexp_replace(text, _COMPACT_INSTANT, "$1-$2-$3T$4:$5:$6"), part(7, "Z", _COMPACT_INSTANT))
+    return complete.when(text.rlike(_COMPACT_INSTANT), extended).try_cast("timestamp_ltz")
 
 
 def parse_date(text: ColumnOrName) -> Column:

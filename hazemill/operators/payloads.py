@@ -10,6 +10,7 @@ was delivered twice yields its rows twice; loads absorb that, and ``drop_copies`
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 USABLE = "usable"
 FAILURES = ("malformed", "refused", "empty")
 
+_DECIMAL = r"\A\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -106,8 +109,13 @@ def provider() -> Column:
 
 
 def number(text: Column | str) -> Column:
-    """A payload leaf as a double; null if it is absent or not numeric."""
-    return F.nanvl((F.expr(text) if isinstance(text, str) else text).try_cast("double"), F.lit(None))
+    """A payload leaf as a finite double; null if it is absent or not a plain decimal number.
+
+    Spark's cast alone would read "68F", "0x1p3" and "inf" as numbers.
+    """
+    text = F.expr(text) if isinstance(text, str) else text
+    value = F.regexp_substr(text, F.lit(_DECIMAL)).try_cast("double")
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def text_or_integer(value: Column) -> Column:
@@ -120,23 +128,23 @@ def text_or_integer(value: Column) -> Column:
 
 
 def _parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``envelope``, the variant of ``[<body>, <length of body>]``.
+    """Add ``envelope``, the variant of ``[<body>, <hash of body>]``.
 
-    The parser ignores whatever follows the first value. Reaching the length, and nothing else,
-    after the body shows that the body is exactly one value. Passing the result through ``explode``
+    The parser ignores whatever follows the first value. A body cannot state its own hash, so reaching
+    that, and nothing else, shows that the body is exactly one value. Passing the result through ``explode``
     keeps the optimizer from parsing again for every filter on it.
     """
     # A repeated key is valid JSON, but Spark's parser accepts it only by this session setting.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return responses.selectExpr(
-        "*", "explode(array(try_parse_json(concat('[', body, ',', octet_length(body), ']')))) AS envelope"
+        "*", "explode(array(try_parse_json(concat('[', body, ',', xxhash64(body), ']')))) AS envelope"
     )
 
 
 def _is_complete() -> Column:
     return F.expr(
         """try_variant_get(envelope, '$[0]', 'STRUCT<>') IS NOT NULL
-        AND try_variant_get(envelope, '$[1]', 'INT') <=> octet_length(body)
+        AND try_variant_get(envelope, '$[1]', 'BIGINT') <=> xxhash64(body)
         AND try_variant_get(envelope, '$[2]', 'VARIANT') IS NULL"""
     )
 

@@ -22,6 +22,7 @@ def test_every_body_gets_an_outcome(landed):
     cases = [
         *[("bounds", body, "malformed", 0) for body in (None, "", "<html>", good[:-1], f"[{good}]", "null", '"ok"')],
         *[("bounds", good + tail, "malformed", 0) for tail in (" x", good, ",1", "]", f",{len(good) + 3}")],
+        ("bounds", f"{good},{len(good) + 4}]", "malformed", 0),
         ("bounds", good.replace('"', "'"), "malformed", 0),
         ("bounds", {"status": "OK", "data": [1]}, "refused", 0),
         ("city_feed", {"status": "error", "data": "over quota"}, "refused", 0),
@@ -49,19 +50,19 @@ def test_only_stations_with_a_whole_number_are_active(landed):
 def test_a_feed_becomes_one_flat_reading(landed):
     feed = {
         "idx": 9,
-        "aqi": "90",
+        "aqi": "143",
         "dominentpol": " PM25",
-        "city": {"name": "Mill Lane", "geo": [28.63, 77.22]},
-        "time": {"iso": "2025-03-01T12:00:00+05:30"},
-        "iaqi": {"pm25": {"v": 38.512}, "pm10": {"v": 60}, "no2": {"v": "-"}, "o3": 4, "t": {"v": -3}, "h": {}},
+        "city": {"name": "Mill Lane", "geo": [-41.07, 3.86]},
+        "time": {"iso": "2025-03-01T03:00:00-03:30"},
+        "iaqi": {"pm25": {"v": 17.204}, "pm10": {"v": 31}, "no2": {"v": "-"}, "o3": 4, "t": {"v": -3}, "h": {}},
     }
     (row,) = records(waqi.feed_readings(landed(response(1, "station_feed", ok(feed), entity_id="4"))))
     assert (row["station_id"], row["aqi"], row["station_name"], row["dominant_pollutant"]) == (
-        4, 90, "Mill Lane", " PM25"
+        4, 143, "Mill Lane", " PM25"
     )
     measures = [row[name] for name in ("pm25", "pm10", "no2", "o3", "temperature", "humidity")]
-    assert measures == [38.512, 60, None, None, -3, None]
-    assert (row["latitude"], row["longitude"], row["reading_time"]) == (28.63, 77.22, at(6.5))
+    assert measures == [17.204, 31, None, None, -3, None]
+    assert (row["latitude"], row["longitude"], row["reading_time"]) == (-41.07, 3.86, at(6.5))
 
 
 def test_missing_and_misshapen_feed_fields_take_their_defaults(landed):
@@ -134,3 +135,32 @@ def test_a_reading_takes_the_first_listing_of_its_own_poll(landed):
     )
     found = tuples(openaq.poll_readings(responses), "seq", "station_name", "latitude", "longitude", "country_code")
     assert found == [(1, "", 1.5, None, "XA")]
+
+
+def test_only_plain_decimals_count_as_measures(landed):
+    cases = {"68F": None, "7d": None, "0x1p3": None, "inf": None, "NaN": None, "1e999": None, "-.5": -0.5, "2E2": 200}
+    feeds = [response(seq, "city_feed", ok({"iaqi": {"t": {"v": text}}})) for seq, text in enumerate(cases)]
+    assert tuples(waqi.feed_readings(landed(*feeds)), "seq", "temperature") == list(enumerate(cases.values()))
+
+
+def test_every_sensor_value_becomes_a_row(landed):
+    entries = [
+        {"parameter": {"name": " PM25"}, "value": -1.234, "datetime": {"utc": "2025-03-01T01:00:00"}},
+        {"parameter": {"name": "bc"}, "datetime": "20250301T040000+0200"},
+        {"parameter": None, "value": 0, "datetime": "soon"},
+        {"datetime": ""},
+    ]
+    found = openaq.sensor_values(landed(response(1, "latest", {"results": entries}, entity_id="7")))
+    assert tuples(found, "entry_index", "location_id", "parameter_name", "sensor_value", "has_time", "measured_at") == [
+        (0, 7, " pm25", -1.234, True, at(1)),
+        (1, 7, "bc", None, True, at(2)),
+        (2, 7, "", 0, True, None),
+        (3, 7, "", None, False, None),
+    ]
+
+
+def test_every_listed_location_becomes_a_row(landed):
+    placed = {"id": 2**40, "name": "Quay", "coordinates": {"latitude": 1.5, "longitude": -2}}
+    page = listing(1, placed, {"id": 8, "coordinates": None}, *[placed] * 58)
+    found = tuples(openaq.location_listings(landed(page)), "entry_index", "location_id", "station_name", "longitude")
+    assert len(found) == 60 and found[:2] == [(0, 2**40, "Quay", -2), (1, 8, "", None)]
