@@ -34,8 +34,9 @@ def resolve_aliases(
 ) -> DataFrame:
     """One row per OpenAQ city, with the WAQI city that it is and the evidence for that.
 
-    ``match_type`` is "same_name" if the names differ at most in case and padding, "alias" for a
-    match between the remaining names, and "unmatched" otherwise. Aliases are found in two ways:
+    ``match_type`` is "same_name" if the names differ at most in case and padding and the cities aren't
+    known to lie over ``radius_km`` apart, "alias" for a match between the remaining cities, and
+    "unmatched" otherwise. Aliases are found in two ways:
 
     * the names share most of their letter triples, and the cities lie within ``radius_km``;
     * the WAQI city is the nearest one, within ``respelled_radius_km``, and few letters differ.
@@ -43,8 +44,11 @@ def resolve_aliases(
     Accents, punctuation and ``GENERIC_WORDS`` are ignored. An alias is accepted only if each city
     is the other's best candidate, so no city is claimed twice.
     """
-    providers = F.count("*").over(Window.partitionBy("name_key"))
-    cities = checkpoint(_cities(readings).withColumn("needs_alias", (providers == 1) & F.isnotnull("latitude")))
+    namesakes = Window.partitionBy("name_key")
+    ends = [end(F.struct("latitude", "longitude")).over(namesakes) for end in (F.min, F.max)]
+    apart = distance_km(*[end[axis] for end in ends for axis in ("latitude", "longitude")]) > radius_km
+    alone = (F.count("*").over(namesakes) == 1) | ((F.count("latitude").over(namesakes) == 2) & apart)
+    cities = checkpoint(_cities(readings).withColumn("needs_alias", alone & F.isnotnull("latitude")))
     openaq = cities.filter("data_source = 'openaq'").selectExpr("name_key", "struct(*) AS ours")
     waqi = cities.filter("data_source = 'waqi'").selectExpr("name_key", "struct(*) AS theirs")
     ours, theirs = openaq.filter("ours.needs_alias").select("ours"), waqi.filter("theirs.needs_alias").select("theirs")
@@ -66,7 +70,8 @@ def resolve_aliases(
     aliases = first_per_key(candidates, ["name_key"], merit).join(
         first_per_key(candidates, ["their_key"], merit), ["name_key", "their_key"], "left_semi"
     )
-    return openaq.join(waqi.union(aliases.select("name_key", "theirs")), "name_key", "left").select(
+    matches = waqi.filter("NOT theirs.needs_alias").union(aliases.select("name_key", "theirs"))
+    return openaq.join(matches, "name_key", "left").select(
         F.expr("ours.city AS openaq_city"),
         F.expr("theirs.city AS waqi_city"),
         F.expr("if(theirs IS NULL, 'unmatched', if(theirs.name_key = name_key, 'same_name', 'alias')) AS match_type"),
@@ -132,6 +137,7 @@ def _sharing_a_rare_triple(ours: DataFrame, theirs: DataFrame, min_likeness: flo
         visitors.selectExpr("place AS ours", "triple", *_AXES)
         .join(residents.selectExpr("place AS theirs", "triple", *_AXES), ["triple", *_AXES])
         .select("ours", "theirs")
+        .distinct()
     )
 
 

@@ -159,3 +159,13 @@ def test_aliases_need_both_a_like_name_and_a_like_place(spark):
     )
     expected = sorted((city.strip(), *match) for city, (_, *match) in openaq.items())
     assert tuples(resolve_aliases(cleaned), "openaq_city", "waqi_city", "match_type") == expected
+
+
+def test_far_namesakes_are_different_cities_and_free_to_find_their_partners(spark):
+    def placed(cities):
+        return [{"city": city, "latitude": north, "longitude": 5} for city, north in cities.items()]
+
+    waqi, openaq = {"Linden": 51, "Linden Town": 12, "Elm": 30}, {"Linden": 12, "Greater Linden": 51, "Elm": None}
+    assert tuples(resolve_aliases(readings(spark, placed(waqi), placed(openaq))), "openaq_city", "waqi_city") == [
+        ("Elm", "Elm"), ("Greater Linden", "Linden"), ("Linden", "Linden Town")
+    ]
