@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,8 @@ from hazemill.functions.stats import varies
 from hazemill.operators.staging import STATION
 from hazemill.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 PROFILE_POLLUTANTS = ("pm25", "pm10", "no2", "o3")
 
 # K-means can settle badly. A fit that leaves more than this share of the variance is tried again.
@@ -55,4 +58,6 @@ def _fit_centres(
         fits.append((model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())))
         if model.summary.trainingCost <= _ACCEPTABLE_RESIDUAL * total_variance:
             break
+    else:
+        log.warning("The stations fall into no clear types; using the best of %d fits", _ATTEMPTS)
     return min(fits)[1]

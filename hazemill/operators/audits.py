@@ -17,6 +17,7 @@ from hazemill.operators.merging import WAQI_KEY, first_writes
 from hazemill.operators.quality import FRESHNESS
 from hazemill.operators.staging import raw_readings
 from hazemill.session import checkpoint
+from hazemill.sources.days import Days
 from hazemill.sources.schemas import POLLUTANT_TYPES, POSITION_TYPES, WEATHER_TYPES
 
 
@@ -36,7 +37,8 @@ def load_outcomes(conformed: DataFrame, stored: DataFrame) -> DataFrame:
         F.expr("sum(if(is_loadable, 0, arrived)) AS skipped"),
         F.expr("sum(if(is_loadable, arrived, 0)) AS attempted"),
     )
-    contenders = deliveries.filter("is_loadable").join(stored.select(WAQI_KEY), WAQI_KEY, "left_anti")
+    offered = deliveries.filter("is_loadable")
+    contenders = offered.join(_on_days_of(stored, offered).select(WAQI_KEY), WAQI_KEY, "left_anti")
     unstored = contenders.groupBy("city").agg(F.expr("sum(arrived) AS unstored"))
     winners = first_writes(contenders.select(*WAQI_KEY, "seq", "city"), WAQI_KEY)
     return (
@@ -52,7 +54,7 @@ def load_outcomes(conformed: DataFrame, stored: DataFrame) -> DataFrame:
 def key_conflicts(conformed: DataFrame, stored: DataFrame) -> DataFrame:
     """Station-times that are written more than once, and whether first-write-wins hides a revised AQI."""
     arrivals = drop_copies(loadable(conformed).selectExpr(*WAQI_KEY, "city", "aqi", "true AS is_arrival", "seq"))
-    contested = stored.join(arrivals.select(WAQI_KEY).distinct(), WAQI_KEY, "left_semi")
+    contested = _on_days_of(stored, arrivals).join(arrivals.select(WAQI_KEY).distinct(), WAQI_KEY, "left_semi")
     writes = arrivals.union(contested.selectExpr(*WAQI_KEY, "city", "aqi", "false AS is_arrival", "id AS seq"))
     return (
         writes.groupBy(WAQI_KEY)
@@ -167,3 +169,8 @@ def name_variants(waqi_raw: DataFrame, openaq_raw: DataFrame) -> DataFrame:
         .filter("spellings > 1")
         .select("city", "name_key", "main_city", "reading_count", "first_time", "last_time")
     )
+
+
+def _on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored readings that a batch could collide with, as a filter that reaches the Parquet reader."""
+    return stored.filter(Days.found_in(batch, utc_date("reading_time")).holds_instant("reading_time"))

@@ -13,10 +13,11 @@ from hazemill.functions.geo import is_placed
 from hazemill.functions.stats import Baseline
 from hazemill.functions.times import HOUR, as_utc, micros, micros_between, time_slice
 from hazemill.operators.daily import CITY_DAY
-from hazemill.operators.groups import skew_join, top_per_key
+from hazemill.operators.groups import lookup_join, skew_join, top_per_key
 from hazemill.operators.marts import ANOMALY_THRESHOLD, BASELINE_ROWS
 from hazemill.operators.runs import value_runs
 from hazemill.operators.staging import STATION
+from hazemill.session import checkpoint
 
 
 def station_directory(readings: DataFrame) -> DataFrame:
@@ -100,11 +101,12 @@ def anomaly_drilldown(anomalies: DataFrame, readings: DataFrame, limit: int = 3)
     ``contribution`` is a station's share of the distance from the baseline to the daily mean. If
     ``aqi_without`` falls back to the baseline, the spike was one sensor rather than the city's air.
     """
-    station_days = readings.groupBy(*CITY_DAY, *STATION).agg(
-        F.expr("count(*) AS reading_count"), F.expr("sum(aqi) AS total")
-    )
-    stations = skew_join(station_days, anomalies.select(*CITY_DAY, "baseline_mean_aqi"), CITY_DAY).selectExpr(
-        "*", "total - reading_count * baseline_mean_aqi AS excess"
+    # Anomalies are few, so the readings of all other days are dropped before anything is shuffled.
+    spiking = lookup_join(readings, checkpoint(anomalies.select(*CITY_DAY, "baseline_mean_aqi")), CITY_DAY)
+    stations = checkpoint(
+        spiking.groupBy(*CITY_DAY, *STATION, "baseline_mean_aqi")
+        .agg(F.expr("count(*) AS reading_count"), F.expr("sum(aqi) AS total"))
+        .selectExpr("*", "total - reading_count * baseline_mean_aqi AS excess")
     )
     days = stations.groupBy(CITY_DAY).agg(F.expr("sum(reading_count) AS day_count"), F.expr("sum(total) AS day_total"))
     return (

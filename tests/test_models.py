@@ -7,21 +7,30 @@ import random
 import numpy as np
 import pytest
 
+from hazemill.functions.times import DAY
 from hazemill.models import forecast_bias, missing_pm25, next_day, station_types
 from hazemill.queries import predictions
+from hazemill.queries.inputs import HOLDOUT_FROM
 from hazemill.sources.schemas import CITY_DAILY, WAQI_FORECASTS
 from tests.builders import daily_series, openaq_raw, readings
-from tests.support import at, column, day, duckdb_over, frame, tuples
+from tests.support import at, column, day, duckdb_over, frame, sql_result, tuples
+
+
+def days_to_predict(sample):
+    days = set(tuples(sql_result(sample, "city_daily_averages"), "city", "reading_date"))
+    return sorted((city, date) for city, date in days if date >= HOLDOUT_FROM and (city, date - DAY) in days)
 
 
 def test_the_next_day_model_beats_repeating_the_day_before(spark, sample):
     rows = predictions.next_day_aqi_model(spark, sample).toPandas()
+    assert sorted(zip(rows.city, rows.reading_date)) == days_to_predict(sample)
     assert rows.predicted_aqi.between(0, 500).all()
     assert ((rows.predicted_aqi - rows.actual_aqi) ** 2).mean() < ((rows.previous_aqi - rows.actual_aqi) ** 2).mean()
 
 
 def test_the_classifier_beats_repeating_the_day_before(spark, sample):
     rows = predictions.unhealthy_day_classifier(spark, sample).toPandas()
+    assert sorted(zip(rows.city, rows.reading_date)) == days_to_predict(sample)
     assert rows.probability.between(0, 1).all()
     naive_error = (rows.was_unhealthy != rows.is_unhealthy).mean()
     assert ((rows.probability - rows.is_unhealthy) ** 2).mean() <= 0.9 * naive_error
@@ -42,6 +51,10 @@ def test_estimated_pm25_beats_the_training_median(spark, sample):
 
 def test_corrected_forecasts_beat_the_providers(spark, sample):
     rows = predictions.forecast_bias_correction(spark, sample).toPandas()
+    with duckdb_over(sample) as connection:
+        wanted = f"pollutant = 'pm25' AND avg_value IS NOT NULL AND forecast_day >= '{HOLDOUT_FROM}'"
+        keys = connection.execute(f"SELECT city, forecast_day FROM waqi_forecasts WHERE {wanted}").fetchall()
+    assert sorted(zip(rows.city, rows.forecast_day)) == sorted(keys)
     assert rows.corrected_pm25.between(0, 1e8).all()
     corrected, given = ((rows[name] - rows.observed_pm25).abs().mean() for name in ("corrected_pm25", "forecast_pm25"))
     assert corrected <= 0.95 * given
