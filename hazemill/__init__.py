@@ -1,3 +1,3 @@
 """Air-quality analytics on Spark: from landed provider responses to daily city marts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,15 +7,16 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hazemill.operators.quality import DataQualityError
-from hazemill.plans import loads, publishing, runs
+from hazemill.plans import loads, publishing, repairs, runs
 from hazemill.plans.views import VIEWS
 from hazemill.queries import catalog
 from hazemill.session import build_session
-from hazemill.sources.files import FILE_FORMATS, read_files, stream_input, write_files
+from hazemill.sources.files import FILE_FORMATS, read_files, stream_files, write_files
 from hazemill.sources.schemas import INPUTS, PROVIDER_RESPONSES
 from hazemill.sources.warehouse import LAYOUTS, Warehouse
 from hazemill.streaming import loads as streamed_loads
@@ -35,15 +36,19 @@ LOADS = {
 STREAMS = {
     "waqi-load": (streamed_loads.start_waqi_load, "waqi_arrivals"),
     "forecast-load": (streamed_loads.start_forecast_load, "forecast_arrivals"),
-    "mart-refresh": (streamed_loads.start_mart_refresh, "waqi_arrivals"),
     "openaq-polls": (streamed_loads.start_openaq_polls, "provider_responses"),
-    "station-states": (monitors.start_station_states, "waqi_arrivals"),
     "sliding-aqi": (monitors.start_sliding_aqi, "waqi_readings"),
     "station-sessions": (monitors.start_station_sessions, "waqi_readings"),
-    "spike-alerts": (monitors.start_spike_alerts, "waqi_arrivals"),
     "quality-monitor": (monitors.start_quality_monitor, "waqi_arrivals"),
 }
 
+# What the stream waqi-load can keep current as it loads.
+OUTPUTS = {
+    "marts": streamed_loads.MARTS,
+    "station-states": monitors.STATION_STATES,
+    "spike-alerts": monitors.SPIKE_ALERTS,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -81,10 +86,25 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
-    warehouse = _warehouse(args)
     start, source = STREAMS[args.name]
+    if args.keep:
+        if args.name != "waqi-load":
+            raise argparse.ArgumentError(None, "only the stream waqi-load takes --keep")
+        start = partial(start, outputs=[output for name, output in OUTPUTS.items() if name in args.keep])
+    warehouse = _warehouse(args)
     every = timedelta(seconds=args.every) if args.every else None
-    start(warehouse, stream_input(warehouse.spark, args.path, source), every).awaitTermination()
+    start(warehouse, stream_files(warehouse.spark, args.path, INPUTS[source]), every).awaitTermination()
+
+
+def _quarantine(args: argparse.Namespace) -> None:
+    """Move the raw rows that fail a check into quarantine, restate the marts, and show the checks again."""
+    repairs.quarantine_failing_rows(_existing_warehouse(args), args.as_of).show(truncate=False)
+
+
+def _reports(args: argparse.Namespace) -> None:
+    """Show or export the stored reports of all runs: newest first, and within a run its failures."""
+    reports = runs.run_reports(_existing_warehouse(args)).read()
+    _deliver(reports.orderBy(reports.as_of.desc(), "run_name", "passed", "step", "item"), args)
 
 
 def _view(args: argparse.Namespace) -> None:
@@ -152,12 +172,15 @@ def _parser() -> argparse.ArgumentParser:
     output = options(("--output", {"help": "a new folder for all rows; default: print the first twenty"}))
     city = options(("--city", {"help": "narrow the view to this city, ignoring case"}))
     every = options(("--every", {"type": float, "help": "seconds between batches; default: catch up and stop"}))
+    keep = options(("--keep", {"action": "append", "choices": list(OUTPUTS), "help": "an output to keep current"}))
 
     commands: dict[Callable[[argparse.Namespace], None], list[argparse.ArgumentParser]] = {
         _run: [one_of(RUNS), path, warehouse, clock, file_format],
         _load: [one_of(LOADS), path, warehouse, file_format],
         _refresh: [warehouse],
-        _stream: [one_of(STREAMS), path, warehouse, every],
+        _stream: [one_of(STREAMS), path, warehouse, every, keep],
+        _quarantine: [warehouse, clock],
+        _reports: [warehouse, output, file_format],
         _view: [one_of(VIEWS), warehouse, clock, city, output, file_format],
         _compact: [one_of(LAYOUTS), warehouse],
         _query: [one_of(catalog(), metavar="name", help="see the list command"), path, output, file_format],

@@ -18,6 +18,7 @@ from hazemill.functions.aqi import CATEGORIES, POLLUTANTS, SEVERITIES
 from hazemill.functions.times import as_utc
 from hazemill.operators.daily import CITY_DAY
 from hazemill.operators.groups import skew_join
+from hazemill.operators.staging import is_valid_reading, staged_waqi_column
 
 # How far ahead a station's clock may run, and how long each provider may go without a load.
 CLOCK_TOLERANCE = timedelta(hours=1)
@@ -82,22 +83,37 @@ def recent_data_exists(as_of: datetime, horizon: timedelta) -> Check:
     return Check("recent_data_exists", F.col("inserted_at") > as_utc(as_of) - horizon, wanted=True)
 
 
+def raw_checks(source: str, as_of: datetime) -> list[Check]:
+    """The checks of "waqi" or "openaq": for rows without a measurement, for future times and for freshness."""
+    measured = {"waqi": no_nulls("aqi"), "openaq": Check("no_null_parameters", F.coalesce(*POLLUTANTS).isNull())}
+    return [measured[source], no_future_timestamps(as_of), recent_data_exists(as_of, FRESHNESS[source])]
+
+
+def counted_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+    """``run_checks`` with the ``row_count`` of the table, from the same scan."""
+    results = rows.agg(F.array([check.result() for check in checks]).alias("results"), F.expr("count(*) AS row_count"))
+    return results.selectExpr("inline(results)", "array_min(results.passed) AS gate_open", "row_count")
+
+
 def run_checks(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     """One report row per check, all counted in a single scan. ``gate_open`` says that all passed."""
-    results = rows.agg(F.array([check.result() for check in checks]).alias("results"))
-    return results.selectExpr("inline(results)", "array_min(results.passed) AS gate_open")
+    return counted_checks(rows, checks).drop("row_count")
 
 
 def check_waqi(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Check raw WAQI readings for missing AQI, future times and freshness."""
-    checks = [no_nulls("aqi"), no_future_timestamps(as_of), recent_data_exists(as_of, FRESHNESS["waqi"])]
-    return run_checks(raw, checks).drop("gate_open")
+    return run_checks(raw, raw_checks("waqi", as_of)).drop("gate_open")
 
 
 def check_openaq(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Check raw OpenAQ readings for rows without any pollutant, future times and freshness."""
-    no_parameters = Check("no_null_parameters", F.coalesce(*POLLUTANTS).isNull())
-    return run_checks(raw, [no_parameters, no_future_timestamps(as_of), recent_data_exists(as_of, FRESHNESS["openaq"])])
+    return run_checks(raw, raw_checks("openaq", as_of))
+
+
+def violations(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+    """The rows that make a check fail, each with the first such ``check_name``."""
+    names = [F.when(check.condition, check.name) for check in checks if not check.wanted]
+    return rows.withColumn("check_name", F.coalesce(*names)).filter("check_name IS NOT NULL")
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -135,8 +151,13 @@ def evaluate(model_name: str, rows: DataFrame, expected: Expectations) -> DataFr
 
 
 def model_tests(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Evaluate ``MODEL_EXPECTATIONS``, and the rule that every hazardous day is an anomaly."""
-    reports = [evaluate(name, models[name], expected) for name, expected in MODEL_EXPECTATIONS.items()]
+    """Evaluate ``MODEL_EXPECTATIONS``, and the rule that every hazardous day is an anomaly.
+
+    ``models`` needs no "stage_waqi": that is tested in the same scan as the raw readings behind it.
+    """
+    others = (name for name in MODEL_EXPECTATIONS if name not in ("waqi_readings", "stage_waqi"))
+    reports = [evaluate(name, models[name], MODEL_EXPECTATIONS[name]) for name in others]
+    reports.append(_evaluate_raw_and_staged(models["waqi_readings"]))
     unflagged = hazardous_without_anomaly(models["health_risk_mart"], models["anomaly_events_mart"])
     reports.append(_results("health_risk_mart", unflagged, [("aqi_category", "hazardous_has_anomaly", F.count("*"))]))
     return reduce(DataFrame.union, reports)
@@ -153,6 +174,25 @@ def require_passed(report: DataFrame) -> None:
         raise DataQualityError(failures)
 
 
+def _evaluate_raw_and_staged(waqi_raw: DataFrame) -> DataFrame:
+    """The tests of the largest table and of its staging, from one scan and one shuffle of their shared ids."""
+    views = {"waqi_readings": (F.lit(True), F.col), "stage_waqi": (is_valid_reading(), staged_waqi_column)}
+    per_id = {}
+    for model, (is_member, value_of) in views.items():
+        expected = MODEL_EXPECTATIONS[model]
+        for column in expected.not_null:
+            per_id[model, column, "not_null"] = F.count_if(is_member & value_of(column).isNull())
+        (id_column,) = expected.unique
+        per_id[model, id_column, "unique"] = (F.count_if(is_member & F.isnotnull("id")) > 1).cast("long")
+
+    ids = waqi_raw.groupBy("id").agg(*[failures.alias(f"test_{n}") for n, failures in enumerate(per_id.values())])
+    results = ", ".join(
+        f"'{model}', '{column}', '{test}', coalesce(sum(test_{n}), 0)" for n, (model, column, test) in enumerate(per_id)
+    )
+    report = ids.selectExpr(f"stack({len(per_id)}, {results}) AS (model_name, column_name, test_name, failures)")
+    return report.selectExpr("*", "failures = 0 AS passed")
+
+
 def _describe(row: Row) -> str:
     if "check_name" in row:
         return f"{row.check_name}: observed {row.observed} rows"

@@ -21,6 +21,9 @@ from hazemill.sources.schemas import FORECAST_TYPES
 
 # A reading counts as current for this long.
 LIVE_WINDOW = timedelta(hours=48)
+# How many days before today the charts and the alert feed, and the alert banner, reach back.
+HISTORY_DAYS = 30
+BANNER_DAYS = 3
 
 # The data provider's page for a city, and the credit that it asks for.
 CITY_PAGE = "https://aqicn.org/city/%s/"
@@ -58,7 +61,7 @@ def latest_snapshot(risk: DataFrame) -> DataFrame:
     )
 
 
-def city_history(risk: DataFrame, as_of: datetime, city: str | None = None, days: int = 30) -> DataFrame:
+def city_history(risk: DataFrame, as_of: datetime, city: str | None = None, days: int = HISTORY_DAYS) -> DataFrame:
     """The risk rows from ``days`` days before today on, numbered from the oldest, for trend charts."""
     return (
         _lookup(risk, city)
@@ -103,13 +106,15 @@ def pm25_outlook(forecasts: DataFrame, as_of: datetime, city: str | None = None,
     )
 
 
-def recent_anomalies(anomalies: DataFrame, as_of: datetime, days: int = 30, limit: int = 50) -> DataFrame:
+def recent_anomalies(anomalies: DataFrame, as_of: datetime, days: int = HISTORY_DAYS, limit: int = 50) -> DataFrame:
     """The newest anomalies across all cities, for the alert feed."""
     recent = anomalies.filter(F.col("reading_date") >= _days_before(as_of, days)).selectExpr(*_ALERT, *_POSITION)
     return top_overall(recent, [F.desc("reading_date"), "city"], limit, rank="sort_order")
 
 
-def latest_anomaly(anomalies: DataFrame, as_of: datetime, city: str | None = None, days: int = 3) -> DataFrame:
+def latest_anomaly(
+    anomalies: DataFrame, as_of: datetime, city: str | None = None, days: int = BANNER_DAYS
+) -> DataFrame:
     """Each city's most recent anomaly of the last days, whatever its severity, for its alert banner."""
     recent = _lookup(anomalies, city).filter(F.col("reading_date") >= _days_before(as_of, days))
     return top_per_key(recent.select("city_key", *_ALERT), ["city_key"], [F.desc("reading_date"), "city"])

@@ -37,7 +37,12 @@ UNIFIED_COLUMNS = (*_READING_COLUMNS, "data_source", "inserted_at")
 
 def valid_readings(raw: DataFrame, aqi: str = "aqi") -> DataFrame:
     """Keep readings with a time and an AQI on the scale. Others are dropped, not clamped."""
-    return raw.filter(is_valid_aqi(aqi) & F.isnotnull("reading_time"))
+    return raw.filter(is_valid_reading(aqi))
+
+
+def is_valid_reading(aqi: str = "aqi") -> Column:
+    """Whether ``valid_readings`` keeps a raw row."""
+    return is_valid_aqi(aqi) & F.isnotnull("reading_time")
 
 
 def sanitized_pollutants() -> dict[str, Column]:
@@ -55,6 +60,11 @@ def stage_waqi(raw: DataFrame) -> DataFrame:
     return valid_readings(raw).select(_waqi_columns())
 
 
+def staged_waqi_column(name: str) -> Column:
+    """One of the ``STAGED_COLUMNS`` as an expression over a raw WAQI row."""
+    return _waqi_columns()[STAGED_COLUMNS.index(name)]
+
+
 def stage_openaq(raw: DataFrame) -> DataFrame:
     """Clean raw OpenAQ readings into ``STAGED_COLUMNS``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ class LoadReport:
     attempted: int
     skipped: dict[str, int]
     written: DataFrame
+    # Forecasts left as they were because a revision with the same or a higher ``seq`` was merged before.
+    stale: int = 0
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class Batch:
         """Count the rows by skip reason and day, and find the table's highest id."""
         identity = ("seq", "pollutant", "entry_index") if "entry_index" in conformed.columns else ("seq",)
         counts = conformed.groupBy("skip_reason", F.unix_date(table.layout.day())).agg(F.count_distinct(*identity))
-        groups, last_id = run_together(table.spark, counts.collect, lambda: _last_id(table))
+        groups, last_id = run_together(table.spark, counts.collect, lambda: highest_id(table))
         by_reason = Counter()
         for reason, _, rows in groups:
             by_reason[reason] += rows
@@ -95,16 +97,27 @@ def load_waqi_readings(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
 
 def load_openaq_readings(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
     """Score flat OpenAQ rows and append those whose location and time aren't stored yet."""
-    return _insert_if_absent(warehouse.openaq_readings, conform_openaq(rows).withColumn("stream_seq", F.lit(None)))
+    return load_concentrations(warehouse.openaq_readings, rows)
+
+
+def load_concentrations(table: Table, rows: DataFrame) -> LoadReport:
+    """``load_openaq_readings`` for the raw table of any provider that delivers the same columns."""
+    return _insert_if_absent(table, conform_openaq(rows).withColumn("stream_seq", F.lit(None)))
 
 
 def load_forecasts(warehouse: Warehouse, rows: DataFrame, channel: str = ARRIVALS) -> LoadReport:
     """Merge flat forecast revisions: the last values win, and the first id and position stay."""
     table = warehouse.waqi_forecasts
     batch = Batch.measure(table, conform_forecasts(rows))
-    if batch.attempted:
-        table.upsert(batch.numbered(revised_forecasts(batch.rows, batch.stored(), channel)), mark=batch.mark())
-    return batch.report()
+    if not batch.attempted:
+        return batch.report()
+    revised = batch.numbered(revised_forecasts(batch.rows, batch.stored(), channel))
+    offered = batch.rows.select(*table.layout.key).distinct()
+    _, forecasts = run_together(table.spark, lambda: table.upsert(revised, mark=batch.mark()), offered.count)
+    report = batch.report()
+    if stale := forecasts - report.written.count():
+        log.warning("%s: %d forecasts ignored, because their seq is not above one merged before", table.path, stale)
+    return replace(report, stale=stale)
 
 
 def ingest_waqi_readings(warehouse: Warehouse, responses: DataFrame) -> LoadReport:
@@ -129,7 +142,7 @@ def _insert_if_absent(table: Table, conformed: DataFrame) -> LoadReport:
     return batch.report()
 
 
-def _last_id(table: Table) -> int:
+def highest_id(table: Table) -> int:
     """The highest id in use. A load's mark covers all rows before it, so only its own rows are read."""
     mark = table.mark()
     rows = table.last_written() if mark else table.read()

@@ -6,6 +6,8 @@ from those marks rather than from a batch, so it catches up after a stop at any
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,20 @@ from hazemill.operators.daily import (
     daily_summary,
     with_rolling_means,
 )
-from hazemill.operators.groups import top_per_key
-from hazemill.operators.staging import clean_readings
+from hazemill.operators.groups import lookup_join, top_per_key
+from hazemill.operators.staging import unify_sources
 from hazemill.session import checkpoint, run_together
 from hazemill.sources.days import Days
+from hazemill.sources.tables import Table
 from hazemill.sources.warehouse import Warehouse
 
+# The most earlier rows of its city that a day's windows see.
+_LEAD_IN_ROWS = max(marts.BASELINE_ROWS, ROLLING_ROWS)
+# Those rows are looked for this far back first. Only cities that still lack some are read further back.
+_RECENT_DAYS = 45
+# Up to this many cities are named in the filter of a scan.
+_NAMED_CITIES = 100
+
 
 def publish_city_daily(warehouse: Warehouse) -> None:
     """Replace the daily table with a rollup of all raw readings."""
@@ -57,15 +67,15 @@ def refresh_marts(warehouse: Warehouse) -> None:
     """
     marks = {table.mark() for table in (warehouse.city_daily, warehouse.health_risk, warehouse.anomaly_events)}
     target = _raw_versions(warehouse)
-    if "" in marks:
+    if not all(map(_versions_in, marks)):
         rebuild_marts(warehouse)
     elif marks != {target}:
         _refresh(warehouse, checkpoint(_touched_since(warehouse, marks)), target)
 
 
 def cleaned_readings(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
-    """The cleaned readings of both raw tables. Staging is never stored."""
-    return clean_readings(warehouse.waqi_readings.read(days), warehouse.openaq_readings.read(days))
+    """The cleaned readings of all sources. Staging is never stored."""
+    return unify_sources(**{name: source.stage(source.table.read(days)) for name, source in warehouse.sources.items()})
 
 
 def published_marts(warehouse: Warehouse) -> DataFrame:
@@ -75,12 +85,11 @@ def published_marts(warehouse: Warehouse) -> DataFrame:
 
 def _touched_since(warehouse: Warehouse, marks: set[str]) -> DataFrame:
     """The city-days with valid readings that were written after the oldest of these marks."""
-    versions = [[int(part) for part in mark.split(".")] for mark in marks]
-    loaded = clean_readings(
-        warehouse.waqi_readings.written_since(min(waqi for waqi, _ in versions)),
-        warehouse.openaq_readings.written_since(min(openaq for _, openaq in versions)),
-    )
-    return loaded.select(CITY_DAY).distinct()
+    loaded = {
+        name: source.stage(source.table.written_since(min(_versions_in(mark).get(name, 0) for mark in marks)))
+        for name, source in warehouse.sources.items()
+    }
+    return unify_sources(**loaded).select(CITY_DAY).distinct()
 
 
 def _refresh(warehouse: Warehouse, touched: DataFrame, mark: str) -> None:
@@ -91,19 +100,14 @@ def _refresh(warehouse: Warehouse, touched: DataFrame, mark: str) -> None:
     fresh = daily_summary(checkpoint(readings.join(touched, CITY_DAY, "left_semi")))
 
     # Each touched city's time line: its fresh days among the stored ones.
-    first_day, _ = days.spans[0]
-    untouched = warehouse.city_daily.read(Days.between(first=first_day)).join(touched, CITY_DAY, "left_anti")
-    starts = touched.groupBy("city").agg(F.min("reading_date").alias("stale_from"))
-    timelines = (
-        fresh.union(untouched.select(fresh.columns))
-        .unionByName(_lead_in(warehouse, first_day), allowMissingColumns=True)
-        .join(starts, "city")
-    )
+    starts = checkpoint(touched.groupBy("city").agg(F.min("reading_date").alias("stale_from")))
+    untouched = _stored_timelines(warehouse.city_daily, starts).join(touched, CITY_DAY, "left_anti")
+    timelines = fresh.join(starts, "city").unionByName(untouched.select(*fresh.columns, "stale_from"))
 
     # Whatever was stale is removed, and comes back only if it still holds.
     is_stale = F.expr("reading_date >= stale_from")
     rows = checkpoint(marts.with_baseline(marts.with_risk(with_rolling_means(timelines))).filter(is_stale))
-    stale_anomalies = warehouse.anomaly_events.read().join(starts, "city").filter(is_stale)
+    stale_anomalies = _of_cities(warehouse.anomaly_events, Days.between(days.spans[0][0]), starts).filter(is_stale)
     run_together(
         warehouse.spark,
         lambda: warehouse.city_daily.upsert(rows, removed=touched, mark=mark),
@@ -112,10 +116,25 @@ def _refresh(warehouse: Warehouse, touched: DataFrame, mark: str) -> None:
     )
 
 
-def _lead_in(warehouse: Warehouse, first_day: int) -> DataFrame:
-    """All that the windows of ``first_day`` and later can see of each city's earlier history."""
-    earlier = warehouse.city_daily.read(Days.between(last=first_day - 1)).select(*CITY_DAY, "avg_aqi", "avg_pm25")
-    return top_per_key(earlier, ["city"], [F.desc("reading_date")], max(marts.BASELINE_ROWS, ROLLING_ROWS))
+def _stored_timelines(daily: Table, starts: DataFrame) -> DataFrame:
+    """The rows of each city in ``starts`` from its ``stale_from`` on, and all that their windows see before it."""
+    # A stray old date doesn't move the median; its city alone is read further back.
+    horizon = max(0, starts.agg(F.percentile_approx(F.unix_date("stale_from"), 0.5)).first()[0] - _RECENT_DAYS)
+    rows = _of_cities(daily, Days.between(first=horizon), starts)
+    is_earlier = F.expr("reading_date < stale_from")
+    served = rows.filter(is_earlier).groupBy("city").count().filter(F.col("count") >= _LEAD_IN_ROWS)
+    lacking = checkpoint(starts.join(served, "city", "left_anti"))
+    rows = rows.union(_of_cities(daily, Days.between(last=horizon - 1), lacking))
+    lead_in = top_per_key(rows.filter(is_earlier), ["city"], [F.desc("reading_date")], _LEAD_IN_ROWS)
+    return rows.filter(~is_earlier).union(lead_in)
+
+
+def _of_cities(table: Table, days: Days, cities: DataFrame) -> DataFrame:
+    """A table's rows joined to those of ``cities``. A few names are pushed into the scan."""
+    names = [row.city for row in cities.select("city").take(_NAMED_CITIES + 1)]
+    if len(names) > _NAMED_CITIES:
+        return lookup_join(table.read(days), cities, ["city"])
+    return table.read(days, names).join(F.broadcast(cities), "city")
 
 
 def _daily_as_of(warehouse: Warehouse, mark: str) -> DataFrame:
@@ -126,4 +145,11 @@ def _daily_as_of(warehouse: Warehouse, mark: str) -> DataFrame:
 
 
 def _raw_versions(warehouse: Warehouse) -> str:
-    return f"{warehouse.waqi_readings.version()}.{warehouse.openaq_readings.version()}"
+    """A mark such as ``waqi~3.openaq~1``."""
+    if absent := set(_versions_in(warehouse.city_daily.mark())) - set(warehouse.sources):
+        raise ValueError(f"The published tables include {sorted(absent)}; call add_source for each first")
+    return ".".join(f"{name}~{source.table.version()}" for name, source in sorted(warehouse.sources.items()))
+
+
+def _versions_in(mark: str) -> dict[str, int]:
+    return {name: int(version) for name, version in re.findall(r"(\w+)~(\d+)", mark)}

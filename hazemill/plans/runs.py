@@ -1,6 +1,7 @@
 """Whole runs for a scheduler to start: ingest, check, rebuild and test.
 
-Every step is idempotent, so a failed run is retried simply by starting it again.
+Every step is idempotent, so a failed run is retried simply by starting it again. However a run
+ends, it stores what it loaded, checked and tested in the table ``run_reports``.
 """
 
 from __future__ import annotations
@@ -16,11 +17,10 @@ from pyspark.sql import functions as F
 from hazemill.functions.times import as_utc
 from hazemill.operators import openaq, quality
 from hazemill.operators.conform import conform_openaq, loadable
-from hazemill.operators.staging import stage_waqi
 from hazemill.plans.loads import LoadReport, ingest_forecasts, ingest_waqi_readings, load_openaq_readings
 from hazemill.plans.publishing import rebuild_marts
 from hazemill.session import checkpoint, run_together
-from hazemill.sources.schemas import BIGINT, INSTANT, TEXT, schema
+from hazemill.sources.schemas import BIGINT, BOOLEAN, INSTANT, TEXT, schema
 from hazemill.sources.tables import Layout, Table
 from hazemill.sources.warehouse import Warehouse
 
@@ -46,6 +46,20 @@ class RunReport:
     raw_checks: list[Row]
     model_tests: list[Row]
     raw_row_count: int
+    published_rows: dict[str, int]
+
+    def entries(self) -> list[tuple[str, str, int, bool]]:
+        """The step, item, observed count and verdict of everything that the run did, passed or not."""
+        return [
+            *(("ingest", table, load.attempted, True) for table, load in self.loads.items()),
+            *(("validate", check.check_name, check.observed, check.passed) for check in self.raw_checks),
+            *(("transform", model, rows, True) for model, rows in self.published_rows.items()),
+            *(
+                ("test", f"{test.model_name}.{test.column_name}.{test.test_name}", test.failures, test.passed)
+                for test in self.model_tests
+            ),
+            ("finish", "status", self.raw_row_count, self.status == Status.PASSED),
+        ]
 
     def raise_for_status(self) -> None:
         """Raise one ``DataQualityError`` with every failure behind a status other than passed."""
@@ -64,9 +78,7 @@ def run_waqi(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> Run
         lambda: ingest_waqi_readings(warehouse, responses),
         lambda: ingest_forecasts(warehouse, responses),
     )
-    raw = warehouse.waqi_readings.read()
-    checks = warn_about_failures(quality.check_waqi(raw, as_of))
-    return _finish(warehouse, {"waqi_readings": readings, "waqi_forecasts": forecasts}, raw, checks, go_on=True)
+    return _finish(warehouse, "waqi", as_of, {"waqi_readings": readings, "waqi_forecasts": forecasts}, gated=False)
 
 
 def run_openaq(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> RunReport:
@@ -81,9 +93,13 @@ def run_openaq(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> R
         lambda: load_openaq_readings(warehouse, rows),
         lambda: attempts_by_city(warehouse).replace(attempts.withColumn("as_of", F.lit(as_utc(as_of)))),
     )
-    raw = warehouse.openaq_readings.read()
-    checks = warn_about_failures(quality.check_openaq(raw, as_of))
-    return _finish(warehouse, {"openaq_readings": readings}, raw, checks, go_on=checks[0].gate_open)
+    return _finish(warehouse, "openaq", as_of, {"openaq_readings": readings}, gated=True)
+
+
+def run_reports(warehouse: Warehouse) -> Table:
+    """The ``RunReport.entries`` of every run. A retry, which has the same name and ``as_of``, replaces its own."""
+    columns = schema(run_name=TEXT, step=TEXT, item=TEXT, as_of=INSTANT, observed=BIGINT, passed=BOOLEAN)
+    return warehouse.table("run_reports", Layout(columns, ("as_of", "run_name", "step", "item")))
 
 
 def attempts_by_city(warehouse: Warehouse) -> Table:
@@ -93,12 +109,10 @@ def attempts_by_city(warehouse: Warehouse) -> Table:
 
 def model_test_report(warehouse: Warehouse) -> DataFrame:
     """Evaluate every declared test on the warehouse as it is now."""
-    waqi_readings = warehouse.waqi_readings.read()
     return quality.model_tests(
         {
-            "waqi_readings": waqi_readings,
+            "waqi_readings": warehouse.waqi_readings.read(),
             "openaq_readings": warehouse.openaq_readings.read(),
-            "stage_waqi": stage_waqi(waqi_readings),
             "health_risk_mart": warehouse.health_risk.read(),
             "anomaly_events_mart": warehouse.anomaly_events.read(),
         }
@@ -113,15 +127,31 @@ def warn_about_failures(report: DataFrame) -> list[Row]:
     return results
 
 
-def _finish(
-    warehouse: Warehouse, loads: dict[str, LoadReport], raw: DataFrame, checks: list[Row], go_on: bool
-) -> RunReport:
-    status, tests = Status.STOPPED, []
-    if go_on:
+def _finish(warehouse: Warehouse, source: str, as_of: datetime, loads: dict[str, LoadReport], gated: bool) -> RunReport:
+    raw = warehouse.sources[source].table.read()
+    checks = warn_about_failures(quality.counted_checks(raw, quality.raw_checks(source, as_of)))
+    status, tests, published = Status.STOPPED, [], {}
+    if checks[0].gate_open or not gated:
         rebuild_marts(warehouse)
-        tests = warn_about_failures(model_test_report(warehouse))
+        tables = {
+            "city_daily_averages": warehouse.city_daily,
+            "health_risk_mart": warehouse.health_risk,
+            "anomaly_events_mart": warehouse.anomaly_events,
+        }
+        counts = [table.read().count for table in tables.values()]
+        results = model_test_report(warehouse)
+        tests, *sizes = run_together(warehouse.spark, lambda: warn_about_failures(results), *counts)
+        published = dict(zip(tables, sizes))
         status = Status.PASSED if all(test.passed for test in tests) else Status.FAILED
-    report = RunReport(status, loads, checks, tests, raw.count())
+    report = RunReport(status, loads, checks, tests, checks[0].row_count, published)
+    _store(run_reports(warehouse), source, as_utc(as_of), report)
     level = logging.INFO if status == Status.PASSED else logging.WARNING
     log.log(level, "Run %s; the raw table holds %d rows", report.status, report.raw_row_count)
     return report
+
+
+def _store(reports: Table, run_name: str, as_of: datetime, report: RunReport) -> None:
+    values = ", ".join(f"('{step}', '{item}', {count}L, {passed})" for step, item, count, passed in report.entries())
+    rows = reports.spark.sql(f"VALUES {values} AS entries(step, item, observed, passed)").coalesce(1)
+    earlier_try = reports.read().filter((F.col("run_name") == run_name) & (F.col("as_of") == as_of))
+    reports.upsert(rows.withColumns({"run_name": F.lit(run_name), "as_of": F.lit(as_of)}), removed=earlier_try)

@@ -2,39 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from hazemill.functions.times import as_utc
 from hazemill.operators import serving
+from hazemill.sources.days import Days
+from hazemill.sources.tables import Table
 from hazemill.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class View:
-    """A serving function, the warehouse tables that it takes, and which further arguments it accepts."""
+    """A serving function, the tables that it takes, and which further arguments it accepts.
+
+    ``tables`` says for each how many days before today the view looks back; None is without limit.
+    """
 
     compute: Callable[..., DataFrame]
-    tables: tuple[str, ...]
+    tables: Mapping[str, int | None]
     timed: bool = True
     by_city: bool = True
 
     def read(self, warehouse: Warehouse, as_of: datetime, city: str | None = None) -> DataFrame:
         """The view as of a time, for all cities or, if it is ``by_city``, for one."""
-        options = ({"as_of": as_of} if self.timed else {}) | ({"city": city} if city is not None else {})
-        return self.compute(*[getattr(warehouse, name).read() for name in self.tables], **options)
+        tables = {name: getattr(warehouse, name) for name in self.tables}
+        return self.read_from(tables, as_of, None if city is None else [city])
+
+    def read_from(self, tables: Mapping[str, Table], as_of: datetime, cities: Sequence[str] | None) -> DataFrame:
+        """The view over ``tables``, of which only the months that it needs, and the ``cities`` if any, are scanned."""
+        today = as_utc(as_of).date()
+        inputs = [
+            tables[name].read(None if back is None else Days.between(today - timedelta(days=back)), cities)
+            for name, back in self.tables.items()
+        ]
+        return self.compute(*inputs, **({"as_of": as_of} if self.timed else {}))
+
 
+_LIVE_DAYS = serving.LIVE_WINDOW.days
 
 VIEWS = {
-    "cities": View(serving.latest_snapshot, ("health_risk",), timed=False, by_city=False),
-    "leaderboard": View(serving.leaderboard, ("health_risk",), timed=False, by_city=False),
-    "anomalies": View(serving.recent_anomalies, ("anomaly_events",), by_city=False),
-    "history": View(serving.city_history, ("health_risk",)),
-    "forecast": View(serving.city_forecast, ("waqi_forecasts",)),
-    "alert": View(serving.latest_anomaly, ("anomaly_events",)),
-    "stations": View(serving.station_cards, ("waqi_readings",)),
-    "feed": View(serving.feed_documents, ("health_risk", "waqi_readings", "waqi_forecasts")),
-    "counts": View(serving.reading_counts, ("waqi_readings",), timed=False, by_city=False),
+    "cities": View(serving.latest_snapshot, {"health_risk": None}, timed=False, by_city=False),
+    "leaderboard": View(serving.leaderboard, {"health_risk": None}, timed=False, by_city=False),
+    "anomalies": View(serving.recent_anomalies, {"anomaly_events": serving.HISTORY_DAYS}, by_city=False),
+    "history": View(serving.city_history, {"health_risk": serving.HISTORY_DAYS}),
+    "forecast": View(serving.city_forecast, {"waqi_forecasts": 0}),
+    "alert": View(serving.latest_anomaly, {"anomaly_events": serving.BANNER_DAYS}),
+    "stations": View(serving.station_cards, {"waqi_readings": _LIVE_DAYS}),
+    "feed": View(serving.feed_documents, {"health_risk": None, "waqi_readings": _LIVE_DAYS, "waqi_forecasts": 0}),
+    "counts": View(serving.reading_counts, {"waqi_readings": None}, timed=False, by_city=False),
 }

@@ -25,6 +25,7 @@ TOPICS = (
     "stations",
     "trends",
     "streams",
+    "upkeep",
     "predictions",
 )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.operators import daily, marts
+from hazemill.operators import daily, hindsight, marts
 from hazemill.plans import publishing
 from hazemill.plans.loads import load_waqi_readings
 from hazemill.queries.inputs import city_days, new_warehouse, readings, with_doubles
@@ -42,6 +42,11 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(marts.mart_changes(before, publishing.published_marts(warehouse)))
 
 
+def anomaly_alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each anomaly first showed to the six-hourly runs, and which were later withdrawn or never shown."""
+    return with_doubles(hindsight.alert_outcomes(readings(spark, data_dir)))
+
+
 def aqi_z_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city-day's score against its trailing baseline, for tuning the anomaly threshold."""
     return with_doubles(marts.z_scores(city_days(spark, data_dir)))

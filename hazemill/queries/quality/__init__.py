@@ -8,13 +8,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.functions.aqi import POLLUTANTS
-from hazemill.operators import audits, quality
+from hazemill.functions.aqi import POLLUTANTS, aqi_category
+from hazemill.operators import audits, marts, quality
 from hazemill.operators.comparisons import FORECAST_POLLUTANTS
 from hazemill.operators.conform import conform_waqi
+from hazemill.operators.daily import CITY_DAY
 from hazemill.operators.staging import stage_waqi
 from hazemill.plans.runs import warn_about_failures
-from hazemill.queries.inputs import STORED_AS_OF, anomaly_days, raw_tables, risk_days, with_doubles
+from hazemill.queries.inputs import STORED_AS_OF, anomaly_days, city_days, raw_tables, risk_days, with_doubles
 from hazemill.session import checkpoint
 from hazemill.sources.files import read_input, read_responses
 
@@ -34,13 +35,14 @@ def openaq_quality_gate(spark: SparkSession, data_dir: str, as_of: datetime = ST
 def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every test declared for the raw tables, staging and marts. ``require_passed`` fails on any."""
     waqi_raw, openaq_raw = raw_tables(spark, data_dir)
+    # Both marts come from one rollup, of just the columns that are tested.
+    days = checkpoint(city_days(spark, data_dir).select(*CITY_DAY, "avg_aqi"))
     return quality.model_tests(
         {
             "waqi_readings": waqi_raw,
             "openaq_readings": openaq_raw,
-            "stage_waqi": stage_waqi(waqi_raw),
-            "health_risk_mart": risk_days(spark, data_dir),
-            "anomaly_events_mart": anomaly_days(spark, data_dir),
+            "health_risk_mart": days.withColumn("aqi_category", aqi_category("avg_aqi")),
+            "anomaly_events_mart": marts.spikes(marts.with_baseline(days)),
         }
     )
 

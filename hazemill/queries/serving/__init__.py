@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.operators import daily, marts, serving
-from hazemill.queries.inputs import STORED_AS_OF, anomaly_days, readings, risk_days, with_doubles
+from hazemill.plans import lookups, publishing
+from hazemill.queries.inputs import STORED_AS_OF, anomaly_days, new_warehouse, readings, risk_days, with_doubles
 from hazemill.sources.files import read_input
 
 
@@ -17,6 +18,14 @@ def latest_city_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(serving.latest_snapshot(risk))
 
 
+def city_lookup_store(spark: SparkSession, data_dir: str, as_of: datetime = STORED_AS_OF) -> DataFrame:
+    """Publish the dashboard's data for lookup by city, and answer the five requests of every watched city from it."""
+    warehouse = new_warehouse(spark, data_dir)
+    publishing.rebuild_marts(warehouse)
+    lookups.publish_lookup_store(warehouse)
+    return lookups.answer_requests(warehouse, read_input(spark, data_dir, "watched_cities"), as_of)
+
+
 def city_history_30d(
     spark: SparkSession, data_dir: str, city: str | None = None, as_of: datetime = STORED_AS_OF
 ) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hazemill.functions.aqi import aqi_category
 from hazemill.plans.publishing import published_marts, rebuild_marts
 from hazemill.queries.inputs import new_warehouse, with_doubles
 from hazemill.queries.loads import SCORED_OPENAQ_COLUMNS
 from hazemill.sources.files import read_input
+from hazemill.sources.warehouse import Warehouse
 from hazemill.streaming import loads, monitors
 from hazemill.streaming.batches import replay
 
@@ -15,7 +19,7 @@ from hazemill.streaming.batches import replay
 def stream_ingest_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn overlapping WAQI polls into one stored row per station and time, starting from nothing."""
     warehouse = new_warehouse(spark)
-    replay(loads.start_waqi_load, warehouse, read_input(spark, data_dir, "waqi_arrivals"), "seq")
+    _replay_waqi_load(warehouse, data_dir)
     return with_doubles(warehouse.waqi_readings.read().drop("id"))
 
 
@@ -30,21 +34,22 @@ def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily table and both marts current after every batch, late rows included."""
     warehouse = new_warehouse(spark, data_dir)
     rebuild_marts(warehouse)
-    replay(loads.start_mart_refresh, warehouse, read_input(spark, data_dir, "waqi_arrivals"), "seq")
+    _replay_waqi_load(warehouse, data_dir, loads.MARTS)
     return with_doubles(published_marts(warehouse))
 
 
 def stream_openaq_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode OpenAQ responses as they land, matching measurements with location lists across batches."""
     warehouse = new_warehouse(spark)
-    replay(loads.start_openaq_polls, warehouse, read_input(spark, data_dir, "provider_responses"), "seq")
+    responses = read_input(spark, data_dir, "provider_responses").filter("kind IN ('locations', 'latest')")
+    replay(loads.start_openaq_polls, warehouse, responses, "seq")
     return with_doubles(warehouse.openaq_readings.read().select(*SCORED_OPENAQ_COLUMNS))
 
 
 def stream_latest_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's newest valid reading current, for the live map."""
     warehouse = new_warehouse(spark)
-    replay(monitors.start_station_states, warehouse, read_input(spark, data_dir, "waqi_arrivals"), "seq")
+    _replay_waqi_load(warehouse, data_dir, monitors.STATION_STATES)
     return with_doubles(monitors.station_states(warehouse).read())
 
 
@@ -52,7 +57,7 @@ def stream_city_sliding_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each city's 24-hour mean AQI, moving every six hours, as readings are loaded."""
     warehouse = new_warehouse(spark)
     replay(monitors.start_sliding_aqi, warehouse, read_input(spark, data_dir, "waqi_readings"), "id")
-    return monitors.sliding_aqi(warehouse).read()
+    return monitors.sliding_aqi(warehouse).read().drop(*monitors.WINDOW_SUMS)
 
 
 def stream_station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def stream_station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a new reading spikes against its station's stored baseline."""
     warehouse = new_warehouse(spark, data_dir)
-    replay(monitors.start_spike_alerts, warehouse, read_input(spark, data_dir, "waqi_arrivals"), "seq")
+    _replay_waqi_load(warehouse, data_dir, monitors.SPIKE_ALERTS)
     return with_doubles(monitors.spike_alerts(warehouse).read())
 
 
@@ -74,3 +79,22 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     replay(monitors.start_quality_monitor, warehouse, read_input(spark, data_dir, "waqi_arrivals"), "seq")
     return monitors.arrival_quality(warehouse).read()
+
+
+def stream_shared_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each poll once, and keep the marts, station states and spike alerts current together."""
+    warehouse = new_warehouse(spark, data_dir)
+    _replay_waqi_load(warehouse, data_dir, loads.MARTS, monitors.STATION_STATES, monitors.SPIKE_ALERTS)
+
+    day = ("city AS subject", "timestamp_seconds(86400L * unix_date(reading_date)) AS subject_time", "city")
+    reading = ("string(station_id)", "reading_time", "city", "double(aqi)")
+    verdict = ("aqi_category", "double(z_score) AS z_score", "severity")
+    days = published_marts(warehouse).selectExpr("'mart' AS output_name", *day, "double(avg_aqi) AS aqi", *verdict)
+    alerts = monitors.spike_alerts(warehouse).read().withColumn("aqi_category", aqi_category("aqi"))
+    states = monitors.station_states(warehouse).read().selectExpr("'state'", *reading, "aqi_category", "NULL", "NULL")
+    return days.union(alerts.selectExpr("'alert'", *reading, *verdict)).union(states)
+
+
+def _replay_waqi_load(warehouse: Warehouse, data_dir: str, *outputs: loads.Output) -> None:
+    arrivals = read_input(warehouse.spark, data_dir, "waqi_arrivals")
+    replay(partial(loads.start_waqi_load, outputs=outputs), warehouse, arrivals, "seq")

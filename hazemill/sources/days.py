@@ -36,6 +36,11 @@ class Days:
         """All days between two dates or day numbers. Either end may be left open."""
         return cls(((_number(first), _number(last)),))
 
+    @classmethod
+    def since(cls, number: int) -> Days:
+        """At least all days from this day number on."""
+        return cls.between(cls.covering([number]).spans[0][0])
+
     @classmethod
     def covering(cls, numbers: Iterable[int]) -> Days:
         """A few spans that include all these day numbers. One before the calendar reform opens the start."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from hazemill.session import job_settings
 from hazemill.sources.schemas import INPUTS
 
 # Microseconds and an explicit offset: Spark's default keeps milliseconds only.
-_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 # RFC 4180: quotes are doubled and a backslash is an ordinary character. Null is an empty field,
 # and empty text is a pair of quotes.
@@ -24,14 +26,14 @@ _CSV = {
 }
 
 _WRITE_OPTIONS = {
-    "csv": _CSV | {"timestampFormat": _TIMESTAMP_FORMAT},
-    "json": {"timestampFormat": _TIMESTAMP_FORMAT},
+    "csv": _CSV | {"timestampFormat": TIMESTAMP_FORMAT},
+    "json": {"timestampFormat": TIMESTAMP_FORMAT},
     "parquet": {},
 }
 _READ_OPTIONS = {
-    # The reader turns any text equal to ``nullValue`` into null, quoted or not. Naming a Unicode
-    # noncharacter keeps empty text intact; empty fields still read as null.
-    "csv": _CSV | {"multiLine": "true", "nullValue": chr(0xFFFF), "enforceSchema": "false", "mode": "FAILFAST"},
+    # The reader turns any text equal to ``nullValue`` into null, quoted or not. Naming a token that no
+    # file can hold keeps all text intact; empty fields still read as null.
+    "csv": _CSV | {"multiLine": "true", "nullValue": secrets.token_hex(), "enforceSchema": "false", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
     "parquet": {},
 }
@@ -45,18 +47,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed responses, ready to be decoded on all cores.
+    """The landed provider responses in ``data_dir``."""
+    return read_input(spark, data_dir, "provider_responses")
 
-    JSON compresses well and is slow to parse, so an input too small to fill the cluster with file
-    splits is spread out first. A larger one is never shuffled.
-    """
-    responses, cores = read_input(spark, data_dir, "provider_responses"), spark.sparkContext.defaultParallelism
-    return responses.repartition(cores, "seq") if 2 * responses.rdd.getNumPartitions() <= cores else responses
 
+def stream_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet files that arrive in ``folder`` as a stream, however old their file times are.
 
-def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream under the schema of the input ``name``."""
-    return spark.readStream.schema(INPUTS[name]).parquet(folder)
+    By default Spark silently ignores a file that is a week older than the newest one it has seen,
+    which would lose a restored backlog.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", f"{10_000 * 366}d").parquet(folder)
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -75,7 +76,8 @@ def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty relation that the optimizer knows to be empty."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

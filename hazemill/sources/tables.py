@@ -8,12 +8,16 @@ counts only once Spark has put ``_SUCCESS`` in it::
     health_risk/commit=00000002-upsert-4.1/month=202503/part-....parquet
 
 A write therefore costs what it changes, a failed one is invisible, and a DataFrame that was read
-earlier keeps its rows. A table has one writer at a time and any number of readers. Nothing is ever
-deleted; ``obsolete_folders`` names what a retention job may remove.
+earlier keeps its rows. A table has one writer at a time and any number of readers.
+
+Each row carries the number of the write that made it, and keeps it when small writes are merged or
+the table is compacted. So a job that follows the table never needs a folder that has been rewritten.
+Nothing is ever deleted; ``obsolete_folders`` names what a retention job may remove.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazemill.functions.text import city_key
 from hazemill.functions.times import utc_date
 from hazemill.session import job_settings
 from hazemill.sources.days import Days, month_number
@@ -33,17 +38,26 @@ from hazemill.sources.schemas import BOOLEAN, DATE, INT, TEXT, schema, types_of
 _APPEND, _UPSERT, _REPLACE, _COMPACT = "append", "upsert", "replace", "compact"
 _WHOLE_TABLE = (_REPLACE, _COMPACT)
 
-# After this many upserts, and each multiple of it, a table checks whether to compact itself.
-_COMPACTION_INTERVAL = 16
+# So many writes of like size are merged into one, which keeps the number of live folders logarithmic.
+_MERGED_AT_ONCE = 16
+# Beside its values a row says whether it is a removal, whether it supersedes its key, and which write made it.
+_BOOKKEEPING = {"removed": BOOLEAN, "revises": BOOLEAN, "written": INT}
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its unique key, and the key column by whose month it is partitioned, if any."""
+    """A table's columns, its unique key, and the key column by whose month it is partitioned, if any.
+
+    A dated table with a ``city`` also stores the lower-cased name, by which Parquet can skip rows, and
+    may be partitioned further into ``city_buckets``. A table that ``remembers_removals`` keeps removed rows,
+    marked as such, for the jobs that follow it.
+    """
 
     schema: StructType
     key: Sequence[str]
     time_column: str | None = None
+    city_buckets: int = 0
+    remembers_removals: bool = False
 
     def day(self) -> Column:
         """The UTC date of the time column."""
@@ -62,15 +76,23 @@ class _Commit:
     number: int
     kind: str
     mark: str
+    # How many of the numbers before its own a merged write stands for.
+    covers: int = 0
 
     @property
     def folder(self) -> str:
-        return f"commit={self.number:08d}-{self.kind}-{self.mark}"
+        return f"commit={self.number:08d}-{self.kind}{f'.{self.covers}' if self.covers else ''}-{self.mark}"
+
+    @property
+    def generation(self) -> int:
+        """How often its rows have been merged."""
+        return int(math.log(self.covers + 1, _MERGED_AT_ONCE))
 
     @classmethod
     def of_folder(cls, name: str) -> _Commit:
         number, kind, mark = name.removeprefix("commit=").split("-", 2)
-        return cls(int(number), kind, mark)
+        kind, _, covers = kind.partition(".")
+        return cls(int(number), kind, mark, int(covers or 0))
 
 
 class Table:
@@ -96,32 +118,23 @@ class Table:
         """The mark of the newest write; empty if there is none."""
         return next((commit.mark for commit in self._newest_first()), "")
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The current rows. ``days`` narrows them by the time column and skips the other months' files."""
-        commits = self._live_commits()
-        parts = [self._scan(commits, days)] if commits else []
-        if self._history and not any(commit.kind in _WHOLE_TABLE for commit in commits):
-            earlier = self._history().filter(self.layout.within(days)) if days else self._history()
-            parts.append(self._typed(earlier, fill=True).withColumn("commit", F.lit("")))
-        if not parts:
-            return no_rows(self.spark, self.layout.schema)
-        rows = reduce(DataFrame.union, parts)
-        if upserts := [commit for commit in commits if commit.kind == _UPSERT]:
-            rows = self._without_superseded(rows, self._scan(upserts, days))
-        return rows.drop("removed", "commit")
+    def read(self, days: Days | None = None, cities: Sequence[str] | None = None) -> DataFrame:
+        """The current rows. ``days`` and ``cities``, whose case is ignored, narrow them and what is scanned."""
+        return self._current(days, cities).filter("NOT removed").drop(*_BOOKKEEPING)
 
-    def written_since(self, version: int) -> DataFrame:
-        """Every row that was added, changed or removed after ``version``."""
-        newer = takewhile(lambda commit: commit.number > version, self._newest_first())
-        return self._rows_of([commit for commit in newer if commit.kind != _COMPACT])
+    def written_since(self, version: int, removals: bool = True) -> DataFrame:
+        """Every row that was added or changed after ``version``, and the ``removals`` that the table remembers."""
+        newer = self._scan(list(takewhile(lambda commit: commit.number > version, self._live_commits())))
+        return newer.filter(f"written > {version} AND ({removals} OR NOT removed)").drop(*_BOOKKEEPING)
 
     def last_written(self) -> DataFrame:
-        """The rows of the newest write."""
-        return self._rows_of(list(islice(self._newest_first(), 1)))
+        """The rows in the newest folder, which include those of the newest write."""
+        return self._scan(list(islice(self._newest_first(), 1))).drop(*_BOOKKEEPING)
 
     def append(self, rows: DataFrame, mark: str = "") -> None:
         """Add rows whose keys are not in the table."""
         self._write(self._typed(rows), _APPEND, mark)
+        self._merge_small_writes()
 
     def replace(self, rows: DataFrame, mark: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -132,30 +145,56 @@ class Table:
         changes = self._typed(rows)
         if removed is not None:
             changes = changes.union(self._typed(removed, fill=True, removed=True))
-        self._write(changes, _UPSERT, mark)
-        if self._is_due_for_compaction():
-            self.compact()
+        self._write(changes.withColumn("revises", F.lit(True)), _UPSERT, mark)
+        self._merge_small_writes()
 
     def compact(self) -> None:
-        """Rewrite the current rows as one write, which any Parquet reader can use as it is."""
-        self._write(self._typed(self.read()), _COMPACT, self.mark())
+        """Rewrite the whole table, its history included, as one write."""
+        rows = self._current().withColumn("revises", F.lit(False))
+        self._write(rows if self.layout.remembers_removals else rows.filter("NOT removed"), _COMPACT, self.mark())
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of failed and replaced writes. They can go once no job still needs an older state."""
+        """Folders of failed and replaced writes. No read that starts from now on needs them."""
         live, version = set(self._live_commits()), self.version()
         unused = (commit for commit in self._started() if commit.number < version and commit not in live)
         return sorted(f"{self.path}/{commit.folder}" for commit in unused)
 
-    def _without_superseded(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
-        """A row is current unless a later upsert names its key."""
-        later = upserts.selectExpr(*[f"{name} AS later_{name}" for name in (*self.layout.key, "commit")])
-        same_key = " AND ".join(f"{name} = later_{name}" for name in self.layout.key)
-        return rows.filter("NOT removed").join(later, F.expr(f"{same_key} AND later_commit > commit"), "left_anti")
-
-    def _is_due_for_compaction(self) -> bool:
-        """True once upserts have written twice what the table holds, which pays for the rewrite."""
-        upserts = [commit for commit in self._live_commits() if commit.kind == _UPSERT]
-        return len(upserts) % _COMPACTION_INTERVAL == 0 and self._scan(upserts).count() > 2 * self.read().count()
+    def _current(self, days: Days | None = None, cities: Sequence[str] | None = None) -> DataFrame:
+        commits = self._live_commits()
+        parts = [self._scan(commits, days, cities)]
+        if self._history and not any(commit.kind in _WHOLE_TABLE for commit in commits):
+            earlier = self._history().filter(self.layout.within(days)) if days else self._history()
+            parts.append(self._typed(earlier, fill=True).withColumn("written", F.lit(0)))
+        rows = reduce(DataFrame.union, parts)
+        if cities is not None:
+            rows = rows.filter(city_key().isin(_lower_cased(cities)))
+        return self._without_superseded(rows, commits, days, cities)
+
+    def _without_superseded(
+        self, rows: DataFrame, commits: list[_Commit], days: Days | None = None, cities: Sequence[str] | None = None
+    ) -> DataFrame:
+        """A row is current unless a later upsert among ``commits`` names its key."""
+        if not (upserts := [commit for commit in commits if commit.kind == _UPSERT]):
+            return rows
+        later = self._scan(upserts, days, cities if "city" in self.layout.key else None).filter("revises")
+        later = later.selectExpr(*[f"{name} AS later_{name}" for name in (*self.layout.key, "written")])
+        conditions = [*(f"{name} = later_{name}" for name in self.layout.key), "later_written > written"]
+        if self.layout.remembers_removals:
+            conditions.append("NOT removed")
+        return rows.join(later, F.expr(" AND ".join(conditions)), "left_anti")
+
+    def _merge_small_writes(self) -> None:
+        """Merge the newest writes while enough are of one generation. Compact if they outweigh the table."""
+        while True:
+            run = [commit for commit in self._live_commits() if commit.kind not in _WHOLE_TABLE][:_MERGED_AT_ONCE]
+            if len(run) < _MERGED_AT_ONCE or run[-1].generation > run[0].generation:
+                return
+            rows = self._scan(run)
+            kind = _UPSERT if any(commit.kind == _UPSERT for commit in run) else _APPEND
+            if kind == _UPSERT and rows.count() > self.read().count():
+                self.compact()
+            else:
+                self._write(self._without_superseded(rows, run), kind, run[0].mark, run[-1].number - run[-1].covers)
 
     def _typed(self, rows: DataFrame, fill: bool = False, removed: bool = False) -> DataFrame:
         """``rows`` in the table's column order and types. With ``fill``, columns that they lack are null."""
@@ -164,35 +203,57 @@ class Table:
             f"CAST({'NULL' if name in absent else name} AS {kind.simpleString()}) AS {name}"
             for name, kind in types_of(self.layout.schema).items()
         ]
-        return rows.selectExpr(*casts, f"{removed} AS removed")
+        return rows.selectExpr(*casts, f"{removed} AS removed", "false AS revises", "int(NULL) AS written")
 
-    def _write(self, rows: DataFrame, kind: str, mark: str) -> None:
-        commit = _Commit(next((earlier.number for earlier in self._started()), 0) + 1, kind, mark)
+    def _write(self, rows: DataFrame, kind: str, mark: str, merged_from: int | None = None) -> None:
+        number = next((earlier.number for earlier in self._started()), 0) + 1
+        commit = _Commit(number, kind, mark, covers=number - (merged_from or number))
+        rows, partitions = rows.withColumn("written", F.coalesce("written", F.lit(number))), []
         if self.layout.time_column:
-            # Rebalancing splits a large month over many tasks and merges small ones. Sorting by time
-            # keeps each row group's time range narrow, so that readers can skip it.
-            dated = rows.withColumn("_day", self.layout.day())
-            by_month = dated.withColumn("month", month_number("_day")).drop("_day").hint("rebalance", "month")
-            writer = by_month.sortWithinPartitions("month", self.layout.time_column).write.partitionBy("month")
-        else:
-            writer = rows.write
+            rows, partitions = self._laid_out(rows)
+        elif merged_from or kind == _COMPACT:
+            rows = rows.orderBy(*self.layout.key)
         with job_settings(rows.sparkSession):
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{commit.folder}")
-
-    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self._scan(commits).drop("removed", "commit") if commits else no_rows(self.spark, self.layout.schema)
-
-    def _scan(self, commits: Sequence[_Commit], days: Days | None = None) -> DataFrame:
-        stored = schema(**types_of(self.layout.schema), removed=BOOLEAN, commit=TEXT, month=INT)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(f"{self.path}/{commit.folder}", partitionBy=partitions or None)
+
+    def _laid_out(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Dated rows in the order in which readers can skip most of them, and their partition columns."""
+        rows = rows.withColumn("_day", self.layout.day()).withColumn("month", month_number("_day"))
+        partitions, order = ["month"], ["_day"]
+        if "city" in self.layout.schema.names:
+            rows, order = rows.withColumn("city_key", city_key()), ["_day", "city_key"]
+        if self.layout.city_buckets:
+            rows = rows.withColumn("bucket", self._bucket(F.col("city_key")))
+            partitions, order = ["month", "bucket"], ["city_key", "_day"]
+        # Rebalancing splits a large partition over many tasks and merges small ones.
+        return rows.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *order).drop("_day"), partitions
+
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), self.layout.city_buckets).cast("int")
+
+    def _scan(
+        self, commits: Sequence[_Commit], days: Days | None = None, cities: Sequence[str] | None = None
+    ) -> DataFrame:
+        columns = types_of(self.layout.schema) | _BOOKKEEPING
+        if not commits:
+            return no_rows(self.spark, schema(**columns))
+        reader = self.spark.read.schema(schema(**columns, city_key=TEXT, commit=TEXT, month=INT, bucket=INT))
+        rows = reader.option("basePath", self.path).parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
         if days is not None:
             rows = rows.filter(days.touches_month("month") & self.layout.within(days))
-        return rows.drop("month")
+        if cities is not None:
+            keys = _lower_cased(cities)
+            rows = rows.filter(F.col("city_key").isin(keys) | F.isnull("city_key"))
+            if self.layout.city_buckets:
+                rows = rows.filter(F.col("bucket").isin([self._bucket(key) for key in keys]))
+        # Files of version 0.1 lack these columns, and ``city_key``; their folder says the same.
+        revises = f"coalesce(revises, commit LIKE '%-{_UPSERT}-%') AS revises"
+        written = "coalesce(written, int(left(commit, 8))) AS written"
+        return rows.selectExpr(*self.layout.schema.names, "removed", revises, written)
 
     def _live_commits(self) -> list[_Commit]:
-        """The finished writes back to the last one that holds the whole table."""
+        """The finished writes that no other stands for, back to the last one that holds the whole table."""
         live = []
         for commit in self._newest_first():
             live.append(commit)
@@ -201,12 +262,19 @@ class Table:
         return live
 
     def _newest_first(self) -> Iterator[_Commit]:
-        return (_Commit.of_folder(path.getParent().getName()) for path in self._listed("commit=*/_SUCCESS"))
+        """The finished writes. Those that a merge stands for are passed over without being opened."""
+        file_system, folder = locate(self.spark, self.path)
+        below = math.inf
+        for commit in self._started():
+            if commit.number < below and file_system.exists(folder.suffix(f"/{commit.folder}/_SUCCESS")):
+                below = commit.number - commit.covers
+                yield commit
 
     def _started(self) -> Iterator[_Commit]:
-        return (_Commit.of_folder(path.getName()) for path in self._listed("commit=*"))
+        file_system, pattern = locate(self.spark, f"{self.path}/commit=*")
+        folders = reversed(file_system.globStatus(pattern) or [])
+        return (_Commit.of_folder(status.getPath().getName()) for status in folders)
+
 
-    def _listed(self, pattern: str) -> Iterator[JavaObject]:
-        """The paths that match, by descending name."""
-        file_system, path = locate(self.spark, f"{self.path}/{pattern}")
-        return (status.getPath() for status in reversed(file_system.globStatus(path) or []))
+def _lower_cased(cities: Sequence[str]) -> list[Column]:
+    return [city_key(F.lit(city)) for city in cities]

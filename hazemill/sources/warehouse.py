@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import closing
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.functions.aqi import pm25_to_aqi
+from hazemill.operators.staging import stage_openaq, stage_waqi
 from hazemill.sources import schemas
 from hazemill.sources.files import full_path, locate, read_input
 from hazemill.sources.tables import Layout, Table
 
 _CITY_DAY = ("city", "reading_date")
+_readings_layout = partial(Layout, time_column="reading_time", remembers_removals=True)
 
 LAYOUTS = {
-    "waqi_readings": Layout(schemas.WAQI_READINGS, ("station_id", "reading_time"), "reading_time"),
-    "openaq_readings": Layout(schemas.STORED_OPENAQ_READINGS, ("location_id", "reading_time"), "reading_time"),
+    "waqi_readings": _readings_layout(schemas.WAQI_READINGS, ("station_id", "reading_time")),
+    "openaq_readings": _readings_layout(schemas.STORED_OPENAQ_READINGS, ("location_id", "reading_time")),
     "waqi_forecasts": Layout(schemas.STORED_FORECASTS, ("city", "forecast_day", "pollutant"), "forecast_day"),
     "city_daily": Layout(schemas.CITY_DAILY, _CITY_DAY, "reading_date"),
     "health_risk": Layout(schemas.HEALTH_RISK, _CITY_DAY, "reading_date"),
@@ -24,6 +28,14 @@ LAYOUTS = {
 }
 
 
+@dataclass(frozen=True)
+class Source:
+    """A provider's raw table, and the function that cleans its rows into ``staging.STAGED_COLUMNS``."""
+
+    table: Table
+    stage: Callable[[DataFrame], DataFrame]
+
+
 class Warehouse:
     """The tables under ``path``.
 
@@ -43,6 +55,20 @@ class Warehouse:
         self.city_daily = self.table("city_daily", LAYOUTS["city_daily"])
         self.health_risk = self.table("health_risk", LAYOUTS["health_risk"])
         self.anomaly_events = self.table("anomaly_events", LAYOUTS["anomaly_events"])
+        self.sources = {
+            "waqi": Source(self.waqi_readings, stage_waqi),
+            "openaq": Source(self.openaq_readings, stage_openaq),
+        }
+
+    def add_source(self, name: str, layout: Layout, stage: Callable[[DataFrame], DataFrame]) -> Table:
+        """Let the marts include a further provider, and return its raw table, ``<name>_readings``.
+
+        Every process that publishes must add it; one that forgets is refused rather than dropping its rows.
+        """
+        if not name.isidentifier() or name in self.sources:
+            raise ValueError(f"{name!r} is taken or not a plain name")
+        self.sources[name] = Source(self.table(f"{name}_readings", replace(layout, remembers_removals=True)), stage)
+        return self.sources[name].table
 
     def exists(self) -> bool:
         """Whether anything has been written to the warehouse."""

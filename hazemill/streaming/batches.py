@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazemill.session import job_settings, new_workspace
+from hazemill.sources.files import stream_files
 from hazemill.sources.warehouse import Warehouse
 
 StreamingJob = Callable[[Warehouse, DataFrame], StreamingQuery]
@@ -25,7 +26,7 @@ def start_job(
 ) -> StreamingQuery:
     """Call ``step`` with each batch and its number. Progress is kept in the warehouse, under ``name``."""
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(step).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(step).trigger(**trigger)
     with job_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{warehouse.path}/_streams/{name}")
 
@@ -37,11 +38,16 @@ def replay(job: StreamingJob, warehouse: Warehouse, rows: DataFrame, order: str,
     delivery and resumes from its checkpoint, exactly as under a scheduler.
     """
     spark = rows.sparkSession
+    inbox = new_workspace(spark)
+    for delivery in in_ranges(rows, order, batches):
+        delivery.write.mode("append").parquet(inbox)
+        job(warehouse, stream_files(spark, inbox, rows.schema)).awaitTermination()
+
+
+def in_ranges(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
+    """All ``rows``, cut into up to so many equal, ascending ranges of an integer column."""
     low, high = rows.agg(F.min(order), F.max(order)).first()
     if low is None:
-        return
-    inbox = new_workspace(spark)
-    cuts = sorted({low + (high + 1 - low) * part // batches for part in range(batches + 1)})
-    for start, stop in pairwise(cuts):
-        rows.filter(F.col(order).between(start, stop - 1)).write.mode("append").parquet(inbox)
-        job(warehouse, spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        return []
+    cuts = sorted({low + (high + 1 - low) * part // parts for part in range(parts + 1)})
+    return [rows.filter(F.col(order).between(start, stop - 1)) for start, stop in pairwise(cuts)]

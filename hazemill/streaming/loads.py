@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ _LISTINGS = Layout(
         station_name=TEXT,
         **as_delivered(POSITION_TYPES),
     ),
-    key=("seq", "entry_index"),
+    key=("poll_id", "seq", "entry_index"),
 )
 _MEASUREMENTS = Layout(
     schema(
@@ -43,28 +45,48 @@ _MEASUREMENTS = Layout(
         country_code=TEXT,
         fetched_at=INSTANT,
     ),
-    key=("seq",),
+    key=("poll_id", "seq"),
 )
 
 
-def start_waqi_load(warehouse: Warehouse, arrivals: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Turn overlapping polls of flat WAQI rows into one stored row per station and time."""
-    return start_job(warehouse, "waqi_load", arrivals, lambda rows, _: load_waqi_readings(warehouse, rows), every)
+@dataclass(frozen=True)
+class Output:
+    """Something that follows the raw tables.
 
+    ``catch_up`` works from the mark stored with the output, not from a batch, so it can be repeated and
+    misses nothing while switched off. ``prepare`` runs before the stream loads anything.
+    """
 
-def start_forecast_load(warehouse: Warehouse, arrivals: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Keep the current forecast per city, day and pollutant as revisions arrive."""
-    return start_job(warehouse, "forecast_load", arrivals, lambda rows, _: load_forecasts(warehouse, rows), every)
+    catch_up: Callable[[Warehouse], None]
+    prepare: Callable[[Warehouse], object] | None = None
 
 
-def start_mart_refresh(warehouse: Warehouse, arrivals: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Load each batch of flat WAQI rows, and bring the daily table and both marts up to date."""
+MARTS = Output(refresh_marts)
+
+
+def start_waqi_load(
+    warehouse: Warehouse, arrivals: DataFrame, every: timedelta | None = None, outputs: Sequence[Output] = ()
+) -> StreamingQuery:
+    """Turn overlapping polls of flat WAQI rows into one stored row per station and time, and update ``outputs``.
+
+    This is the only stream that writes the raw WAQI readings. Each batch is loaded once, however many
+    outputs follow it.
+    """
+    for output in outputs:
+        if output.prepare:
+            output.prepare(warehouse)
 
     def step(rows: DataFrame, _: int) -> None:
         load_waqi_readings(warehouse, rows)
-        refresh_marts(warehouse)
+        if outputs:
+            run_together(warehouse.spark, *[partial(output.catch_up, warehouse) for output in outputs])
+
+    return start_job(warehouse, "waqi_load", arrivals, step, every)
+
 
-    return start_job(warehouse, "mart_refresh", arrivals, step, every)
+def start_forecast_load(warehouse: Warehouse, arrivals: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    """Keep the current forecast per city, day and pollutant as revisions arrive."""
+    return start_job(warehouse, "forecast_load", arrivals, lambda rows, _: load_forecasts(warehouse, rows), every)
 
 
 def start_openaq_polls(warehouse: Warehouse, responses: DataFrame, every: timedelta | None = None) -> StreamingQuery:

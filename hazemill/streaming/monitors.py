@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazemill.functions.aqi import aqi_category
-from hazemill.functions.exact import exact_mean
+from hazemill.functions.exact import in_units
 from hazemill.functions.stats import Z_SCORE
 from hazemill.functions.times import DAY, micros, micros_between, time_slice, utc_date
 from hazemill.operators import stations
@@ -17,12 +17,13 @@ from hazemill.operators.conform import conform_waqi
 from hazemill.operators.groups import drop_copies, last_per_key
 from hazemill.operators.quality import CLOCK_TOLERANCE
 from hazemill.operators.staging import stage_waqi, valid_readings
-from hazemill.plans.loads import load_waqi_readings
+from hazemill.session import checkpoint
 from hazemill.sources.days import Days
 from hazemill.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, POSITION_TYPES, TEXT, schema
 from hazemill.sources.tables import Layout, Table
 from hazemill.sources.warehouse import Warehouse
 from hazemill.streaming.batches import start_job
+from hazemill.streaming.loads import Output
 
 POLLING_PERIOD = timedelta(hours=6)
 # A reading older than this when it is fetched should have come with the poll before.
@@ -30,35 +31,34 @@ LATE_AFTER = timedelta(hours=7)
 
 _FLAGS = ("skipped", "null_aqi", "future", "late")
 _COUNTS = ("row_count", *(f"{flag}_count" for flag in _FLAGS))
+# What a sliding window stores beside its published columns, so that a later reading can be added to it.
+WINDOW_SUMS = ("aqi_total", "pm25_total", "pm25_count")
 
 
 def station_states(warehouse: Warehouse) -> Table:
-    """Each station's newest valid reading, kept by ``start_station_states``."""
+    """Each station's newest valid reading, kept by the output ``STATION_STATES``."""
     columns = schema(station_id=BIGINT, city=TEXT, reading_time=INSTANT, aqi=INT, aqi_category=TEXT, **POSITION_TYPES)
     return warehouse.table("station_states", Layout(columns, ("station_id",)))
 
 
-def start_station_states(warehouse: Warehouse, arrivals: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Load flat WAQI rows and keep ``station_states`` current, for the live map.
+def update_station_states(warehouse: Warehouse) -> None:
+    """Bring ``station_states`` up to date, for the live map.
 
     Only stored rows count, so a valid revision cannot stand in for an invalid first write.
     """
     raw, states = warehouse.waqi_readings, station_states(warehouse)
+    seen, version = states.mark(), str(raw.version())
+    if seen == version:
+        return
+    loaded = valid_readings(raw.written_since(int(seen), removals=False) if seen else raw.read())
+    candidates = loaded.select("station_id", "city", "reading_time", "aqi", *POSITION_TYPES, "id")
+    newest = last_per_key(candidates, ["station_id"], F.struct("reading_time", F.bitwise_not("id")))
+    known = states.read().selectExpr("station_id", "reading_time AS known_time")
+    newer = newest.join(known, "station_id", "left").filter("known_time IS NULL OR reading_time > known_time")
+    states.upsert(newer.withColumn("aqi_category", aqi_category("aqi")), mark=version)
 
-    def step(rows: DataFrame, _: int) -> None:
-        load_waqi_readings(warehouse, rows)
-        seen, version = states.mark(), str(raw.version())
-        if seen == version:
-            return
-        loaded = valid_readings(raw.written_since(int(seen)) if seen else raw.read())
-        newest = last_per_key(
-            loaded.select("station_id", "city", "reading_time", "aqi", *POSITION_TYPES), ["station_id"], "reading_time"
-        )
-        known = states.read().selectExpr("station_id", "reading_time AS known_time")
-        newer = newest.join(known, "station_id", "left").filter("known_time IS NULL OR reading_time > known_time")
-        states.upsert(newer.withColumn("aqi_category", aqi_category("aqi")), mark=version)
 
-    return start_job(warehouse, "station_states", arrivals, step, every)
+STATION_STATES = Output(update_station_states)
 
 
 def sliding_aqi(warehouse: Warehouse) -> Table:
@@ -71,6 +71,7 @@ def sliding_aqi(warehouse: Warehouse) -> Table:
         mean_aqi=DOUBLE,
         max_aqi=INT,
         mean_pm25=DOUBLE,
+        **dict.fromkeys(WINDOW_SUMS, BIGINT),
     )
     return warehouse.table("sliding_aqi", Layout(columns, ("city", "window_start"), "window_start"))
 
@@ -84,23 +85,29 @@ def start_sliding_aqi(
 ) -> StreamingQuery:
     """Aggregate raw WAQI readings over sliding windows, and publish the windows that each batch changes.
 
-    The state is one small row per city and window, held on disk by RocksDB. To trade very late
-    readings for less state, pass a stream that has a watermark on ``reading_time``.
+    The stream itself keeps no state. A batch's sums are added to those of the stored windows that it
+    touches, so a reading counts however late it is, and only the days of those windows are read.
     """
-    windows = (
-        stage_waqi(waqi_raw)
-        .groupBy("city", F.window("reading_timestamp", length, slide))
-        .agg(
-            F.expr("count(*) AS reading_count"),
-            F.expr("sum(aqi) / count(*) AS mean_aqi"),
-            F.expr("max(aqi) AS max_aqi"),
-            exact_mean("pm25", places=2).alias("mean_pm25"),
+    windows = sliding_aqi(warehouse)
+    key, sums = ["city", "window_start", "window_end"], ("reading_count", *WINDOW_SUMS)
+
+    def step(rows: DataFrame, number: int) -> None:
+        if windows.mark() == str(number):
+            return
+        added = checkpoint(
+            stage_waqi(rows)
+            .groupBy("city", F.window("reading_timestamp", length, slide))
+            .agg(F.count("*"), F.sum("aqi"), F.sum(in_units("pm25", places=2)), F.count("pm25"), F.max("aqi"))
+            .toDF("city", "window", *sums, "max_aqi")
+            .selectExpr("city", "window.start AS window_start", "window.end AS window_end", *sums, "max_aqi")
         )
-        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-    )
-    return start_job(
-        warehouse, "sliding_aqi", windows, lambda changed, _: sliding_aqi(warehouse).upsert(changed), every
-    )
+        earlier = windows.read(Days.found_in(added, utc_date("window_start"))).join(added, key, "left_semi")
+        totals = added.union(earlier.select(added.columns)).groupBy(key)
+        changed = totals.agg(*[F.sum(name).alias(name) for name in sums], F.max("max_aqi").alias("max_aqi"))
+        means = ["aqi_total / reading_count AS mean_aqi", "try_divide(pm25_total, 100 * pm25_count) AS mean_pm25"]
+        windows.upsert(changed.selectExpr("*", *means), mark=str(number))
+
+    return start_job(warehouse, "sliding_aqi", waqi_raw, step, every)
 
 
 def station_sessions(warehouse: Warehouse) -> Table:
@@ -108,7 +115,7 @@ def station_sessions(warehouse: Warehouse) -> Table:
     columns = schema(
         station_id=BIGINT, session_start=INSTANT, session_end=INSTANT, reading_count=BIGINT, valid_count=BIGINT
     )
-    return warehouse.table("station_sessions", Layout(columns, ("station_id", "session_start")))
+    return warehouse.table("station_sessions", Layout(columns, ("station_id", "session_end"), "session_end"))
 
 
 def start_station_sessions(
@@ -124,19 +131,24 @@ def start_station_sessions(
     def step(rows: DataFrame, number: int) -> None:
         if sessions.mark() == str(number):
             return
-        spans = stations.reporting_spans(rows, max_gap)
+        spans = checkpoint(stations.reporting_spans(rows, max_gap))
+        (first_day,) = spans.agg(F.min(time_slice("session_start", DAY))).first()
+        if first_day is None:
+            return
+        reachable = sessions.read(Days.since(first_day - max_gap.days - 1))
         extents = spans.groupBy("station_id").agg(
             F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
         )
         distance = F.greatest(micros_between("session_end", "earliest"), micros_between("latest", "session_start"))
-        touched = sessions.read().join(extents, "station_id").filter(distance <= micros(max_gap)).select(spans.columns)
+        touched = reachable.join(extents, "station_id").filter(distance <= micros(max_gap))
+        touched = checkpoint(touched.select(spans.columns))
         sessions.upsert(stations.merge_spans(touched.union(spans), max_gap), removed=touched, mark=str(number))
 
     return start_job(warehouse, "station_sessions", waqi_raw, step, every)
 
 
 def spike_alerts(warehouse: Warehouse) -> Table:
-    """The readings that spiked against their station's baseline, kept by ``start_spike_alerts``."""
+    """The readings that spiked against their station's baseline, kept by the output ``SPIKE_ALERTS``."""
     columns = schema(
         station_id=BIGINT,
         reading_time=INSTANT,
@@ -149,24 +161,26 @@ def spike_alerts(warehouse: Warehouse) -> Table:
     return warehouse.table("spike_alerts", Layout(columns, ("station_id", "reading_time")))
 
 
-def start_spike_alerts(warehouse: Warehouse, arrivals: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Load flat WAQI rows, and raise one alert for each new reading that spikes.
-
-    Baselines are taken from the stored readings when the job first starts, and then stay fixed.
-    """
-    raw, alerts = warehouse.waqi_readings, spike_alerts(warehouse)
+def fix_station_baselines(warehouse: Warehouse) -> Table:
+    """The baselines that alerts are measured against: those of the stored readings when this was first called."""
+    raw = warehouse.waqi_readings
     sums = schema(station_id=BIGINT, size=BIGINT, total=BIGINT, squares=BIGINT)
     baselines = warehouse.table("station_baselines", Layout(sums, ("station_id",)))
     if not baselines.version():
         baselines.replace(stations.station_baselines(stage_waqi(raw.read())), mark=str(raw.version()))
+    return baselines
+
+
+def update_spike_alerts(warehouse: Warehouse) -> None:
+    """Raise one alert for each reading that spikes and was loaded since the baselines were fixed."""
+    raw, alerts, baselines = warehouse.waqi_readings, spike_alerts(warehouse), fix_station_baselines(warehouse)
+    seen, version = int(alerts.mark() or baselines.mark()), raw.version()
+    if seen < version:
+        new = raw.written_since(seen, removals=False)
+        alerts.append(stations.station_spikes(new, baselines.read()), mark=str(version))
 
-    def step(rows: DataFrame, _: int) -> None:
-        load_waqi_readings(warehouse, rows)
-        seen, version = int(alerts.mark() or baselines.mark()), raw.version()
-        if seen < version:
-            alerts.append(stations.station_spikes(raw.written_since(seen), baselines.read()), mark=str(version))
 
-    return start_job(warehouse, "spike_alerts", arrivals, step, every)
+SPIKE_ALERTS = Output(update_spike_alerts, prepare=fix_station_baselines)
 
 
 def arrival_quality(warehouse: Warehouse) -> Table:

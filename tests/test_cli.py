@@ -11,6 +11,7 @@ from hazemill.plans.views import VIEWS
 from hazemill.queries import catalog
 from hazemill.sources.files import write_files
 from hazemill.sources.schemas import PROVIDER_RESPONSES, WAQI_ARRIVALS
+from hazemill.streaming.monitors import station_states
 from tests.builders import arrival
 from tests.support import START, frame
 
@@ -24,9 +25,12 @@ def test_loaded_and_streamed_rows_reach_every_view(spark, tmp_path, warehouse):
     )
     write_files(frame(spark, WAQI_ARRIVALS, [arrival(3, hours=1, aqi=80)]), f"{tmp_path}/inbox")
     command("load", "waqi_arrivals", tmp_path / "csv", "--format", "csv")
-    command("stream", "waqi-load", tmp_path / "inbox")
+    command("stream", "waqi-load", tmp_path / "inbox", "--keep", "station-states")
     command("compact", "waqi_readings")
     command("refresh")
+    command("quarantine", "--as-of", START)
+    command("reports")
+    assert station_states(warehouse).read().count() == 2
     command("view", "feed", "--city", "ASHBY", "--as-of", START, "--output", tmp_path / "feed", "--format", "json")
 
     lines = [line for file in (tmp_path / "feed").glob("*.json") for line in file.read_text().splitlines()]

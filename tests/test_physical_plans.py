@@ -8,7 +8,7 @@ import pytest
 
 from hazemill.operators import groups
 from hazemill.plans.loads import load_waqi_readings
-from hazemill.queries import marts, readings, responses, serving
+from hazemill.queries import marts, quality, readings, responses, serving
 from hazemill.sources.days import Days
 from hazemill.sources.schemas import WAQI_ARRIVALS
 from tests.builders import arrival
@@ -78,3 +78,12 @@ def test_crowded_groups_are_set_apart_whole(skewed):
     ordinary, crowded = groups.split_crowded(skewed, ["key"], capacity=100)
     assert (ordinary.count(), crowded.count()) == (40_000, 20_000)
     assert groups.split_crowded(skewed, ["key"], capacity=20_000)[1] is None
+
+
+@pytest.mark.parametrize("query", [quality.load_outcome_audit, quality.arrival_key_conflicts])
+def test_audits_read_only_the_days_of_their_batch(spark, small_sample, query):
+    assert "GreaterThanOrEqual(reading_time" in plan_of(query(spark, small_sample))
+
+
+def test_raw_and_staged_readings_are_tested_in_one_scan(spark, small_sample):
+    assert plan_of(quality.model_test_suite(spark, small_sample)).count("waqi_readings.parquet") == 1

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from hazemill.operators.quality import DataQualityError
 from hazemill.plans import publishing, runs
 from hazemill.plans.loads import load_waqi_readings
 from hazemill.sources.schemas import PROVIDER_RESPONSES, WAQI_ARRIVALS
-from tests.builders import arrival, listing, measurement, ok, response
+from tests.builders import arrival, listing, measurement, ok, response, waqi_raw
 from tests.support import START, at, day, failing, frame, tuples
 
 
@@ -55,6 +57,21 @@ def test_a_refresh_sees_a_full_baseline_however_far_back_it_reaches(spark, wareh
     assert published(warehouse) == refreshed
 
 
+def test_a_refresh_of_one_city_opens_no_old_month_and_rewrites_no_other_city(spark, warehouse):
+    daily = [arrival(n, hours=-24 * n, aqi=40 + n % 7) for n in range(150)] + [arrival(200, 2, -24 * 140, city="B")]
+    load_waqi_readings(warehouse, frame(spark, WAQI_ARRIVALS, daily))
+    publishing.refresh_marts(warehouse)
+    # Made unreadable for the test: any job that opened a file of last year would fail.
+    old_files = list(Path(warehouse.path).glob("*/*/month=2024*/*.parquet"))
+    for file in old_files:
+        file.write_bytes(b"spoiled")
+    warehouse.waqi_readings.append(waqi_raw(spark, [{"id": -1, "reading_time": at(24), "aqi": 300}]))
+    publishing.refresh_marts(warehouse)
+    assert old_files
+    assert set(tuples(warehouse.health_risk.written_since(1), "city", "reading_date")) == {("Ashby", day(1))}
+    assert tuples(warehouse.anomaly_events.written_since(1), "severity") == [("Critical",)]
+
+
 def test_the_waqi_run_warns_publishes_and_survives_a_restart(spark, warehouse, caplog):
     forecast = {"daily": {"pm25": [{"day": "2025-03-02", "avg": 9}]}}
     feeds = [
@@ -89,3 +106,19 @@ def test_a_shut_gate_leaves_the_published_marts_alone(spark, warehouse):
     assert tuples(warehouse.health_risk.read(), "avg_aqi") == [(50,)]
     with pytest.raises(DataQualityError, match="no_future_timestamps.*recent_data_exists"):
         report.raise_for_status()
+
+    # A retry of the first run now finds the gate shut too, and replaces its own report only.
+    def stored(as_of):
+        reports = runs.run_reports(warehouse).read()
+        return tuples(reports.filter(reports.as_of == as_of), "step", "item", "observed", "passed")
+
+    stopped = [
+        ("finish", "status", 2, False),
+        ("ingest", "openaq_readings", 1, True),
+        ("validate", "no_future_timestamps", 1, False),
+        ("validate", "no_null_parameters", 0, True),
+        ("validate", "recent_data_exists", 0, False),
+    ]
+    assert len(stored(START)) == 33 and ("transform", "health_risk_mart", 1, True) in stored(START)
+    run(measurement(1, 7, 12.0), as_of=START)
+    assert len(stored(START)) == 5 and stored(at(7)) == stopped

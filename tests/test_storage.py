@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hazemill.session import CHECKPOINT_SETTING, JOB_SETTINGS, job_settings, new_workspace, shared_folder
+from hazemill.sources import tables
 from hazemill.sources.days import Days
 from hazemill.sources.files import FILE_FORMATS, read_files, write_files
 from hazemill.sources.schemas import INSTANT, INT, TEXT, WAQI_READINGS, schema
@@ -39,7 +41,7 @@ def contents(table):
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_files_give_back_exactly_what_was_written(spark, tmp_path, file_format):
     # Made-up station names, chosen to trip up a text format.
-    plain = [None, "", " ", "  padded\t", "null", "\\N", "#1", "a,b", "東京 🌫", "x" * 50_000]
+    plain = [None, "", " ", "  padded\t", "null", "\\N", "#1", "a,b", "東京 🌫", chr(0xFFFF), "x" * 50_000]
     awkward = [
         '"', '""', 'say "hi"', '"a",', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "a\0b", "\N{BYTE ORDER MARK}a"
     ]
@@ -106,6 +108,22 @@ def test_a_table_compacts_itself_once_upserts_outweigh_it(table, rows):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_small_writes_are_merged_so_that_the_files_to_read_stop_growing(table, rows):
+    files = []
+    with patch.object(tables, "_MERGED_AT_ONCE", 3):
+        for value in range(12):
+            if value == 4:
+                table.upsert(rows(n1=-1), removed=rows(n3=3))
+                followed_to = table.version()
+            table.append(rows(**{f"n{value}": value, f"m{value}": value}), mark=str(value))
+            files.append(len(table.read().inputFiles()))
+    assert max(files) <= 4 and table.mark() == "11"
+    assert [value for name, value in contents(table) if name in ("n0", "n1", "n3")] == [0, -1]
+    assert len(contents(table)) == 23
+    assert {value for (value,) in tuples(table.written_since(followed_to), "value")} == set(range(4, 12))
+    assert not any(folder in file for folder in table.obsolete_folders() for file in table.read().inputFiles())
+
+
 def test_reading_some_days_includes_both_ends(spark, table):
     times = [at(microseconds=-1), START, at(days=2, microseconds=-1), at(days=2), at(days=40)]
     table.append(frame(spark, LAYOUT.schema, [("a", time, index) for index, time in enumerate(times)]))
@@ -143,9 +161,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_job_settings_leave_the_session_as_they_found_it(spark):
-    unset, *_, chosen = JOB_SETTINGS
-    with settings(spark, {unset: JOB_SETTINGS[unset], chosen: "false"}):
-        spark.conf.unset(unset)
+    key = "spark.sql.parquet.outputTimestampType"
+    with settings(spark, {key: JOB_SETTINGS[key]}):
+        spark.conf.unset(key)
         with job_settings(spark):
-            assert (spark.conf.get(unset), spark.conf.get(chosen)) == (JOB_SETTINGS[unset], "false")
-        assert spark.conf.get(unset, None) is None
+            assert spark.conf.get(key) == JOB_SETTINGS[key]
+        assert spark.conf.get(key, None) is None
+    with settings(spark, {key: "INT96"}), job_settings(spark):
+        assert spark.conf.get(key) == "INT96"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from hazemill.plans.loads import load_waqi_readings
 from hazemill.plans.publishing import refresh_marts
+from hazemill.sources.files import stream_files
 from hazemill.sources.schemas import FORECAST_ARRIVALS, PROVIDER_RESPONSES, WAQI_ARRIVALS, WAQI_READINGS
 from hazemill.sources.tables import Table
 from hazemill.streaming import loads, monitors
@@ -23,13 +27,15 @@ class Feed:
         self.warehouse, self.job, self.schema = warehouse, job, schema
         self.inbox = f"{warehouse.path}-inbox"
 
-    def deliver(self, *rows):
+    def deliver(self, *rows, days_old=0):
+        earlier = set(Path(self.inbox).glob("*.parquet"))
         frame(self.warehouse.spark, self.schema, rows).coalesce(1).write.mode("append").parquet(self.inbox)
+        for file in set(Path(self.inbox).glob("*.parquet")) - earlier:
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
         self.resume()
 
     def resume(self):
-        stream = self.warehouse.spark.readStream.schema(self.schema).parquet(self.inbox)
-        self.job(self.warehouse, stream).awaitTermination()
+        self.job(self.warehouse, stream_files(self.warehouse.spark, self.inbox, self.schema)).awaitTermination()
 
     def repeat_last_batch(self):
         """Resume as if the job had stopped after writing its tables but before recording the batch."""
@@ -39,14 +45,18 @@ class Feed:
         self.resume()
 
 
+def keeping(*outputs):
+    return partial(loads.start_waqi_load, outputs=outputs)
+
+
 def stored(hours, aqi=50, **fields):
     return {"id": int(hours), "city": "Ashby", "station_id": 1, "aqi": aqi, "reading_time": at(hours)} | fields
 
 
-def test_readings_are_stored_once_however_late(warehouse):
+def test_readings_are_stored_once_however_late_they_and_their_files_are(warehouse):
     feed = Feed(warehouse, loads.start_waqi_load, WAQI_ARRIVALS)
     feed.deliver(arrival(1, aqi=10), arrival(2, hours=2000))
-    feed.deliver(arrival(1, aqi=10), arrival(3, aqi=99), arrival(4, hours=-2000))
+    feed.deliver(arrival(1, aqi=10), arrival(3, aqi=99), arrival(4, hours=-2000), days_old=30)
     feed.repeat_last_batch()
     assert tuples(warehouse.waqi_readings.read(), "reading_time", "aqi") == [
         (at(-2000), 50), (START, 10), (at(2000), 50)
@@ -61,7 +71,7 @@ def test_an_old_forecast_in_a_later_batch_undoes_nothing(warehouse):
 
 
 def test_a_stop_between_load_and_refresh_still_refreshes(warehouse):
-    feed = Feed(warehouse, loads.start_mart_refresh, WAQI_ARRIVALS)
+    feed = Feed(warehouse, keeping(loads.MARTS), WAQI_ARRIVALS)
     feed.deliver(arrival(1, hours=24, aqi=80))
     with failing(Table, "upsert"), pytest.raises(StreamingQueryException):
         feed.deliver(arrival(2, hours=0, aqi=30))
@@ -92,7 +102,7 @@ def test_a_measurement_that_is_listed_late_displaces_a_later_one(warehouse):
 
 
 def test_station_state_ignores_older_readings_and_revisions_of_invalid_ones(warehouse):
-    feed = Feed(warehouse, monitors.start_station_states, WAQI_ARRIVALS)
+    feed = Feed(warehouse, keeping(monitors.STATION_STATES), WAQI_ARRIVALS)
     with failing(Table, "upsert"), pytest.raises(StreamingQueryException):
         feed.deliver(arrival(1, hours=5, aqi=120), arrival(2, hours=6, aqi="-"), arrival(3, station=2))
     feed.deliver(arrival(4, hours=6, aqi=10), arrival(5, hours=4, aqi=20), arrival(6, station=2, hours=1, aqi=51))
@@ -109,16 +119,7 @@ def test_a_very_late_reading_still_counts_in_its_four_windows(warehouse):
     feed.repeat_last_batch()
     windows = tuples(monitors.sliding_aqi(warehouse).read(), "window_start", "reading_count", "mean_aqi", "mean_pm25")
     assert windows[:5] == [(at(-18), 1, 10, None), *[(at(hour), 2, 20, 4) for hour in (-12, -6, 0)], (at(6), 1, 30, 4)]
-
-
-def test_a_watermark_on_the_stream_bounds_the_sliding_windows(warehouse):
-    def impatient(warehouse, stream):
-        return monitors.start_sliding_aqi(warehouse, stream.withWatermark("reading_time", "7 days"))
-
-    feed = Feed(warehouse, impatient, WAQI_READINGS)
-    feed.deliver(stored(5000))
-    feed.deliver(stored(0))
-    assert monitors.sliding_aqi(warehouse).read().count() == 4
+    assert not list(Path(warehouse.path).glob("_streams/*/state"))
 
 
 def test_a_late_reading_joins_two_sessions(warehouse):
@@ -135,7 +136,7 @@ def test_a_late_reading_joins_two_sessions(warehouse):
 def test_each_spike_alerts_once_against_a_fixed_baseline(spark, warehouse):
     history = [arrival(n, hours=n, aqi=aqi) for n, aqi in enumerate((40, 50, 60))] + [arrival(3, 2), arrival(4, 2, 1)]
     load_waqi_readings(warehouse, frame(spark, WAQI_ARRIVALS, history))
-    feed = Feed(warehouse, monitors.start_spike_alerts, WAQI_ARRIVALS)
+    feed = Feed(warehouse, keeping(monitors.SPIKE_ALERTS), WAQI_ARRIVALS)
     feed.deliver(
         arrival(5, hours=5, aqi=400), arrival(6, hours=0, aqi=400), arrival(7, 2, 5, 400), arrival(8, hours=8, aqi=501)
     )
@@ -155,3 +156,17 @@ def test_the_quality_monitor_counts_each_row_once(warehouse):
     assert tuples(monitors.arrival_quality(warehouse).read()) == [
         (START, 4, 1, 0, 0, 1, True), (at(6), 1, 0, 0, 1, 0, False)
     ]
+
+
+def test_one_load_serves_every_output_across_a_stop_and_a_late_start(spark, warehouse):
+    history = [arrival(n, hours=24 * n, aqi=aqi) for n, aqi in enumerate((40, 50, 60))]
+    load_waqi_readings(warehouse, frame(spark, WAQI_ARRIVALS, history))
+    feed = Feed(warehouse, keeping(monitors.STATION_STATES, monitors.SPIKE_ALERTS), WAQI_ARRIVALS)
+    with failing(Table, "upsert"), pytest.raises(StreamingQueryException):
+        feed.deliver(arrival(3, hours=72, aqi=90))
+    feed.job = keeping(loads.MARTS, monitors.STATION_STATES, monitors.SPIKE_ALERTS)
+    feed.resume()
+    assert warehouse.waqi_readings.read().count() == 4
+    assert tuples(monitors.spike_alerts(warehouse).read(), "aqi", "z_score") == [(90, 4)]
+    assert tuples(monitors.station_states(warehouse).read(), "aqi") == [(90,)]
+    assert tuples(warehouse.anomaly_events.read(), "reading_date", "z_score") == [(day(3), 4)]
