@@ -37,7 +37,7 @@ _BYTES_PER_WORD = 6
 # Windows are hashed in slices that fit the processor's cache; a partition sketch covers many of those.
 _SLICE_BYTES = 1 << 18
 _SLICES_PER_SKETCH = 24
-_CANDIDATE_SCHEMA = "id long, starts array<int>"
+_QUESTION_SCHEMA = f"{PARTITION_SCHEMA}, ids binary, starts binary"
 
 
 def remove_repeated_words(
@@ -78,22 +78,23 @@ def estimated_repeats(texts: DataFrame, width: int, depth: int, counters_per_win
             # below zero, so that a very frequent window doesn't flood its own.
             known = _occurs_twice(hashes)
             yield shape.by_slice(hashes[~known], ids=ids[~known], starts=starts[~known])
-            settled = shape.by_slice(mixed(ids[known].view(np.uint64)), ids=ids[known], starts=starts[known])
-            yield settled.set_column(0, "slice", pa.array(-1 - settled["slice"].to_numpy()))
+            yield by_document(ids[known], starts[known])
+
+    def by_document(ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        dealt = shape.by_slice(mixed(ids.view(np.uint64)), ids=ids, starts=starts)
+        return dealt.set_column(0, "slice", pa.array(-1 - dealt["slice"].to_numpy()))
 
     def answer(questions: pa.Table, counters: pa.Table) -> pa.Table:
-        ids, starts = unpacked(questions, "ids", np.int64), unpacked(questions, "starts", np.int32)
-        if len(counters):
-            repeated = np.flatnonzero(shape.is_repeated(counters, unpacked(questions, "keys")))
-            ids, starts = ids[repeated], starts[repeated]
-        first = np.flatnonzero(run_heads(ids))
-        return pa.table({"id": ids[first], "starts": pa.ListArray.from_arrays(np.append(first, len(ids)), starts)})
+        if not len(counters):
+            return questions
+        repeated = np.flatnonzero(shape.is_repeated(counters, unpacked(questions, "keys")))
+        return pa.table(by_document(*(values[repeated] for values in _positions(questions))))
 
     merged = stored(shape.merged(texts.mapInArrow(sketch, PARTITION_SCHEMA)))
     # A fixed order makes a task that is run again send every window where it went before.
-    questions = texts.sortWithinPartitions(KEY).mapInArrow(ask, f"{PARTITION_SCHEMA}, ids binary, starts binary")
-    answers = questions.groupBy("slice").cogroup(merged.groupBy("slice")).applyInArrow(answer, _CANDIDATE_SCHEMA)
-    return answers.groupBy("id").agg(F.sort_array(F.flatten(F.collect_set("starts"))).alias("starts"))
+    questions = texts.sortWithinPartitions(KEY).mapInArrow(ask, _QUESTION_SCHEMA)
+    answers = questions.groupBy("slice").cogroup(merged.groupBy("slice")).applyInArrow(answer, _QUESTION_SCHEMA)
+    return answers.drop("keys").groupBy("slice").applyInArrow(_starts_by_id, "id long, starts array<int>")
 
 
 class Words:
@@ -159,6 +160,19 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[np.
         yield [np.concatenate(column) for column in zip(*map(of_slice, parts))]
 
 
+def _positions(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return unpacked(questions, "ids", np.int64), unpacked(questions, "starts", np.int32)
+
+
+def _starts_by_id(answers: pa.Table) -> pa.Table:
+    ids, starts = _positions(answers)
+    ids, owner = np.unique(ids, return_inverse=True)
+    places = np.sort((owner << 32) + starts)
+    places = places[run_heads(places)]
+    offsets = np.searchsorted(places, np.arange(len(ids) + 1) << 32)
+    return pa.table({"id": ids, "starts": pa.ListArray.from_arrays(offsets, places.astype(np.int32))})
+
+
 def _occurs_twice(values: np.ndarray) -> np.ndarray:
     order = np.argsort(values)
     same = np.flatnonzero(~run_heads(values[order]))
