@@ -34,7 +34,7 @@ _RUN_SCHEMA = "id long, version int, start long, windows long"
 # The length of the anchor at each level, as a share of the window.
 _ANCHOR_SHARES = (0.16, 0.5, 0.85, 1.0)
 # A shard is crowded at this many times its planned size.
-_CROWDED = 8
+_CROWDED = 3
 # At most this many shards, the largest, are listed for another cut. Any others are searched as they are.
 _LISTED_SHARDS = 500_000
 # Anchors are computed on slices that fit the processor's cache, and copies settled among many slices.
@@ -126,8 +126,7 @@ class _Cutter:
                 return segments.select(_RUN_COLUMNS)
             text = self.units(segments["content"].combine_chunks())
             windows, heads = text.equal_windows(self.width)
-            owner = np.searchsorted(text.offsets, windows, "right") - 1
-            place = _places(segments)[owner] + windows - text.offsets[owner]
+            place = np.repeat(_places(segments) - text.offsets[:-1], np.diff(text.offsets))[windows] + windows
             later = np.sort(windows[place > np.minimum.reduceat(place, np.flatnonzero(heads))[np.cumsum(heads) - 1]])
 
             owner = np.searchsorted(text.offsets, later, "right") - 1
@@ -146,8 +145,12 @@ class _Cutter:
 
     def _cut(self, stretches: pa.RecordBatch, wanted: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
         text = self.units(stretches["content"])
-        anchors = _sliding_minimum(gram_hashes(text.values(), self.anchor), self.width - self.anchor + 1)
+        grams = gram_hashes(text.values(), self.anchor)
+        anchors = _sliding_minimum(grams, self.width - self.anchor + 1)
         heads = run_heads(anchors)
+        # A phrase that is said over and over keeps one anchor. Cut where that recurs, it falls into copies.
+        passed = np.flatnonzero((grams[: len(anchors)] == anchors)[:-1])
+        heads[passed[np.diff(passed, prepend=0) > self.width // 8] + 1] = True
         heads[text.offsets[text.offsets < len(anchors)]] = True
 
         first = np.flatnonzero(heads)

@@ -24,12 +24,15 @@ _COMMON_SHIFT = np.argmax(_SAMPLED_AFTER[:, None] & _SAMPLED_AFTER[None], axis=2
 
 
 class SuffixSorter:
-    """Sorts suffixes of ``text``. Beside the text it holds the sample's ranks and about ``bucket_size`` suffixes."""
+    """Sorts suffixes of ``text``, about ``bucket_size`` at a time."""
 
     def __init__(self, text: np.ndarray, bucket_size: int = 1 << 16) -> None:
         self._size = len(text)
         self._bucket_size = bucket_size
-        self._padded = np.concatenate([text, np.zeros(PERIOD + 8, np.uint8)])
+        self._lots = np.random.default_rng(0)
+        # The eight bytes from each position, as a number that orders as they do.
+        padded = np.concatenate([text, np.zeros(PERIOD + 8, np.uint8)])
+        self._keys = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,)).astype(np.uint64)
         self._rank_sample()
 
     def sorted_blocks(self, suffixes: np.ndarray, lead: int = 2) -> Iterator[np.ndarray]:
@@ -42,28 +45,23 @@ class SuffixSorter:
 
     def equal_neighbours(self, block: np.ndarray, length: int) -> np.ndarray:
         """The indexes ``i`` at which the suffixes ``block[i]`` and ``block[i + 1]`` share ``length`` bytes."""
-        last = self._bytes_at(block + max(length - 8, 0)) >> np.uint64(8 * max(8 - length, 0))
+        last = self._keys[block + max(length - 8, 0)] >> np.uint64(8 * max(8 - length, 0))
         same = np.flatnonzero(last[1:] == last[:-1])
         for depth in range(0, length - 8, 8):
-            same = same[self._bytes_at(block[same] + depth) == self._bytes_at(block[same + 1] + depth)]
+            same = same[self._keys[block[same] + depth] == self._keys[block[same + 1] + depth]]
         return same
 
-    def _bytes_at(self, positions: np.ndarray, count: int = 8) -> np.ndarray:
-        """The ``count`` bytes from each position, as a number that orders as they do."""
-        numbers = np.ndarray(len(self._padded) - count + 1, f">u{count}", self._padded, strides=(1,))
-        return numbers[positions].astype(f"u{count}")
-
     def _buckets(self, suffixes: np.ndarray, lead: int) -> Iterator[np.ndarray]:
-        leading = self._bytes_at(suffixes, lead)
+        leading = (self._keys[suffixes] >> np.uint64(64 - 8 * lead)).astype(np.uint16)
         for part in slices(np.bincount(leading), self._bucket_size):
             yield suffixes[np.flatnonzero((leading >= part.start) & (leading <= part.stop - 1))]
 
     def _sort_by_period(self, suffixes: np.ndarray) -> _Ties:
-        keys = self._bytes_at(suffixes)
+        keys = self._keys[suffixes]
         order = np.argsort(keys)
         ties = _Ties(suffixes[order], run_heads(keys[order]))
         for depth in range(8, PERIOD, 8):
-            ties.split(self._bytes_at(ties.order[ties.open] + depth))
+            ties.split(self._keys[ties.order[ties.open] + depth])
         return ties
 
     def _rank_sample(self) -> None:
@@ -88,11 +86,11 @@ class SuffixSorter:
         return np.where(positions < self._size, ranks, self._size - 1 - positions)
 
     def _side_of_pivot(self, ties: _Ties) -> np.ndarray:
-        """One step of quicksort in every tied group: -1, 0 or 1 for each member against the middle one."""
+        """One step of quicksort in every tied group: -1, 0 or 1 for each member against one drawn by lot."""
         members = ties.order[ties.open]
         starts = np.flatnonzero(ties.heads[ties.open])
         sizes = np.diff(starts, append=len(members))
-        pivots = np.repeat(members[starts + sizes // 2], sizes)
+        pivots = np.repeat(members[starts + self._lots.integers(sizes)], sizes)
         shift = _COMMON_SHIFT[members % PERIOD, pivots % PERIOD]
         return np.sign(self._rank_at(members + shift) - self._rank_at(pivots + shift))
 
@@ -109,7 +107,8 @@ class _Ties:
         heads = self.heads[self.open]
         # Two plain sorts are several times faster than one lexsort.
         by_key = np.argsort(keys)
-        by_both = by_key[np.sort((np.cumsum(heads)[by_key] << 32) | np.arange(len(keys))) & 0xFFFFFFFF]
+        group = heads.astype(np.int64).cumsum()
+        by_both = by_key[np.sort((group[by_key] << 32) | np.arange(len(keys))) & 0xFFFFFFFF]
         self.order[self.open] = self.order[self.open[by_both]]
         heads |= run_heads(keys[by_both])
         self.heads[self.open] = heads
