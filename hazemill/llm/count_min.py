@@ -22,6 +22,8 @@ from hazemill.llm.arrays import binary_array, flat_bytes, run_heads
 PARTITION_SCHEMA = "slice long, keys binary"
 # The most items for which one slice is planned. It bounds the memory of the task that merges or reads it.
 _SLICE_ITEMS = 2 << 20
+# Below that bound, slices are few enough for what one sends to another to fill a row with this many items.
+_ITEMS_PER_ROW = 4096
 
 
 @dataclass(frozen=True)
@@ -33,9 +35,9 @@ class CountMin:
     width: int
 
     @classmethod
-    def sized_for(cls, items: int, min_slices: int, depth: int, counters_per_item: float) -> CountMin:
+    def sized_for(cls, items: int, depth: int, counters_per_item: float) -> CountMin:
         """A shape with ``counters_per_item`` in each row. Three rows of four take 1% of single items for repeated."""
-        slices = max(min_slices, math.ceil(items / _SLICE_ITEMS))
+        slices = 1 + max(math.isqrt(items // _ITEMS_PER_ROW), items // _SLICE_ITEMS)
         return cls(slices, depth, width=1 + int(counters_per_item * items / slices))
 
     def partition_sketch(self, hashes: np.ndarray) -> pa.RecordBatch:

@@ -65,8 +65,7 @@ def remove_repeated_words(
 def estimated_repeats(texts: DataFrame, width: int, depth: int, counters_per_window: float) -> DataFrame:
     """For each ``id``, the ``starts`` of its windows that the sketch counts twice or more. No repeat is missing."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shape = CountMin.sized_for(size // _BYTES_PER_WORD, 4 * partitions, depth, counters_per_window)
+    shape = CountMin.sized_for(size // _BYTES_PER_WORD, depth, counters_per_window)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, _, _ in _windows(batches, width):
