@@ -21,6 +21,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ _RUN_SCHEMA = "id long, version int, start long, windows long"
 # The length of the anchor at each level, as a share of the window.
 _ANCHOR_SHARES = (0.16, 0.5, 0.85, 1.0)
 # A shard is crowded at this many times its planned size.
-_CROWDED = 3
+_CROWDED = 2
 # At most this many shards, the largest, are listed for another cut. Any others are searched as they are.
 _LISTED_SHARDS = 500_000
 # Anchors are computed on slices that fit the processor's cache, and copies settled among many slices.
@@ -109,10 +110,13 @@ class _Cutter:
         """The shards that would receive more than ``capacity`` bytes."""
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sizes = pa.table({"shard": np.empty(0, np.int64), "size": np.empty(0, np.int64)})
             for batch in self._batches(lambda shard: shard >= 0, batches):
-                shards, index = np.unique(batch["shard"], return_inverse=True)
-                sizes = np.bincount(index, byte_lengths(batch["content"]))
-                yield pa.record_batch({"shard": shards, "size": sizes.astype(np.int64)})
+                more = pa.table([batch["shard"], byte_lengths(batch["content"])], schema=sizes.schema)
+                by_shard = pa.concat_tables([sizes, more]).group_by("shard", use_threads=False)
+                summed = by_shard.aggregate([("size", "sum")])
+                sizes = pa.table([summed["shard"], summed["size_sum"]], schema=sizes.schema)
+            yield from sizes.filter(pc.field("size") > 0).to_batches()
 
         sizes = stretches.mapInArrow(measure, "shard long, size long").groupBy("shard").agg(F.sum("size").alias("size"))
         largest = sizes.filter(F.col("size") > capacity).orderBy(F.desc("size")).limit(_LISTED_SHARDS)
@@ -124,6 +128,7 @@ class _Cutter:
         def search(segments: pa.Table) -> pa.Table:
             if segments["content"].null_count:
                 return segments.select(_RUN_COLUMNS)
+            segments = segments.filter(self._anchor_recurs(segments["content"].combine_chunks()))
             text = self.units(segments["content"].combine_chunks())
             windows, heads = text.equal_windows(self.width)
             place = np.repeat(_places(segments) - text.offsets[:-1], np.diff(text.offsets))[windows] + windows
@@ -137,6 +142,15 @@ class _Cutter:
 
         return search
 
+    def _anchor_recurs(self, contents: pa.Array) -> np.ndarray:
+        """Whether each segment's anchor occurs again in its shard. If not, none of its windows can."""
+        text = self.units(contents)
+        grams = gram_hashes(text.values(), self.anchor)
+        bounds = np.column_stack([text.offsets[:-1], text.offsets[1:] - self.anchor + 1]).ravel()
+        anchors = np.minimum.reduceat(grams, bounds[:-1])[::2]
+        occurrences = np.sort(grams[grams == np.repeat(anchors, np.diff(text.offsets))[: len(grams)]])
+        return np.searchsorted(occurrences, anchors, "right") - np.searchsorted(occurrences, anchors) > 1
+
     def _batches(
         self, wanted: Callable[[np.ndarray], np.ndarray], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from hazemill.llm.suffix_array import SuffixSorter
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 << 19, waves: int = 2
+    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 << 20, waves: int = 2
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which also starts earlier in the corpus.
 
