@@ -25,7 +25,8 @@ def test_each_stage_removes_its_own_kind_and_leaves_clean_documents_alone(spark,
     copies = {200: clean[1], 201: clean[2].replace(" ", "  ")}
     quoting = {300: f"{prose(300, 150)} {PASSAGE} {prose(301, 150)}", 301: PASSAGE}
     leaking = {400: f"{prose(400, 100)} {ITEM.upper()} {prose(401, 900)}"}
-    docs = with_clashing_columns(documents(spark, [*(clean | junk | copies | quoting | leaking).items(), (3, clean[3])]))
+    rows = [*(clean | junk | copies | quoting | leaking).items(), (3, clean[3])]
+    docs = with_clashing_columns(documents(spark, rows))
 
     results = []
     with patch.object(corpus_pipeline, "stored", lambda rows: results.append(stored(rows)) or results[-1]):

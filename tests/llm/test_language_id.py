@@ -65,7 +65,8 @@ def test_probabilities_sum_to_one_also_in_a_pruned_model(spark, trees):
 def test_every_row_gets_a_prediction_from_its_whole_text(spark, trees):
     long = prose(1, 2_000, "aa") + " " + prose(2, 30_000, "bb")
     rows = [*enumerate(ODD_TEXTS), (10, long, "aa"), (None, prose(3, 9, "cc"), None), (None, prose(3, 9, "cc"), None)]
-    found = tuples(identify_language(with_clashing_columns(documents(spark, rows)), trees), "doc_id", "lang_pred", "score")
+    docs = with_clashing_columns(documents(spark, rows))
+    found = tuples(identify_language(docs, trees), "doc_id", "lang_pred", "score")
     assert [doc_id for doc_id, lang, score in found if (lang, score) == ("und", 0)] == [0, 1, 2, 4]
     assert [lang for doc_id, lang, _ in found if doc_id in (None, 10)] == ["cc", "cc", "bb"]
     assert all(0 <= score <= 1 for _, _, score in found)

@@ -49,7 +49,8 @@ def test_empty_tables_and_a_single_label(spark):
 
 def test_held_out_scores_are_accurate_and_calibrated(spark, sample):
     labels = dict(tuples(queries.read_table(spark, sample, "labels").dropna(subset="quality"), "doc_id", "quality"))
-    rows = [row for row in records(queries.quality_scores(spark, sample)) if row["held_out"] and row["doc_id"] in labels]
+    scored = records(queries.quality_scores(spark, sample))
+    rows = [row for row in scored if row["held_out"] and row["doc_id"] in labels]
     truth, score, predicted = np.array([(labels[row["doc_id"]], row["score"], row["predicted"]) for row in rows]).T
     assert np.mean(predicted[truth == 1]) > 0.95 and np.mean(predicted[truth == 0]) < 0.15
     assert np.mean((score - truth) ** 2) < 0.25 * np.var(truth)

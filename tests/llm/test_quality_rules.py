@@ -29,7 +29,8 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 def test_statistics_equal_plain_counts_without_python_on_the_executors(spark):
-    repeats = ["a " * 8, "a " * 9, f"{prose(1, 9)} x {prose(1, 12)} y {prose(1, 8)}", "a\n \n \na\r\na\n\n#<b>\n\x85\n\x85"]
+    repeats = ["a " * 8, "a " * 9, f"{prose(1, 9)} x {prose(1, 12)} y {prose(1, 8)}"]
+    repeats += ["a\n \n \na\r\na\n\n#<b>\n\x85\n\x85"]
     texts = [*ODD_TEXTS, *repeats, prose(2, 20_000) + " " + prose(2, 50)]
     statistics = text_statistics(documents(spark, enumerate(texts)).repartition(2))
     assert [row[1:] for row in tuples(statistics, "doc_id", *COUNTS)] == [plain_counts(text) for text in texts]
@@ -64,7 +65,8 @@ def test_documents_are_judged_within_their_language_and_source(spark):
 
     kept = [(seed, prose(seed, 60 + 5 * seed)) for seed in range(40)]
     kept += [(seed, table(seed), "aa", "tables") for seed in range(100, 140)]
-    kept += [(200, prose(200, 20_000)), (201, prose(201, 99), "aa", "rare"), (None, prose(202, 99), None, None), kept[0]]
+    kept += [(200, prose(200, 20_000)), (201, prose(201, 99), "aa", "rare")]
+    kept += [(None, prose(202, 99), None, None), kept[0]]
     # Most rows of the web source are copies of one table, and still it is the odd one out.
     outliers = [(doc_id, table(0)) for doc_id in range(300, 400)] + [(400, prose(400, 99).upper())]
     kept += [(seed, prose(seed, 99), "aa", "books") for seed in range(600, 640)]

@@ -23,6 +23,8 @@ from hazemill.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sql_result, with_clashing_columns
 from tests.support import assert_same_rows, records, tuples
 
+UNITS = st.sampled_from([b"\0", b"a", b"ab", b"\xff\0a", b"abcde" * 13])
+
 
 def plain_removal(sequences: list[Sequence], width: int) -> list[np.ndarray]:
     seen, masks = set(), []
@@ -61,7 +63,7 @@ def test_the_cover_holds_every_difference():
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff\0a", b"abcde" * 13]), st.integers(1, 90)), max_size=5))
+@given(st.lists(st.tuples(UNITS, st.integers(1, 90)), max_size=5))
 def test_blocks_form_the_true_suffix_array(runs):
     text = b"".join(unit * times for unit, times in runs)[:3000]
     sorter = SuffixSorter(np.frombuffer(text, np.uint8), bucket_size=50)
@@ -91,7 +93,8 @@ def test_repeated_words_equal_brute_force_however_full_the_sketch(spark, width,
     assert len(found) == len(rows) + 1
     for row in found:
         text, words, removed = expected[row["doc_id"]]
-        assert (row["n_words"], row["n_removed"], row["removed_spans"]) == (len(words), removed.sum(), spans_of(removed))
+        assert (row["n_words"], row["n_removed"]) == (len(words), removed.sum())
+        assert row["removed_spans"] == spans_of(removed)
         assert (row["text"] or "").encode().split() == list(compress(words, ~removed))
         assert removed.any() or row["text"] == text
 
