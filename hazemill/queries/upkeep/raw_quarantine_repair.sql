@@ -3,7 +3,8 @@ WITH judged AS (
     SELECT 'waqi' AS data_source, id, if(aqi IS NULL, 'no_null_aqi', NULL) AS unmeasured, city, reading_time
     FROM raw_waqi
     UNION ALL
-    SELECT 'openaq', id, if(coalesce(pm25, pm10, no2, o3, co, so2) IS NULL, 'no_null_parameters', NULL), city, reading_time
+    SELECT 'openaq', id, if(coalesce(pm25, pm10, no2, o3, co, so2) IS NULL, 'no_null_parameters', NULL),
+           city, reading_time
     FROM raw_openaq
 )
 SELECT data_source, id, coalesce(unmeasured, 'no_future_timestamps') AS check_name, j.city, reading_time,

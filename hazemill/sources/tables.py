@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import islice, takewhile
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType

@@ -31,7 +31,8 @@ def test_the_alert_feed_cuts_fifty_from_a_tie_by_city_and_reaches_back_thirty_da
 
 
 def test_forecasts_are_numbered_by_day_pollutant_and_spelling(spark):
-    rows = [("Elm", -1, "o3"), ("ELM", 1, "o3"), ("Elm", 0, "uvi"), ("Elm", 0, "o3"), ("ELM", 0, "o3"), (" elm", 0, "x")]
+    rows = [("Elm", -1, "o3"), ("ELM", 1, "o3"), ("Elm", 0, "uvi"), ("Elm", 0, "o3"), ("ELM", 0, "o3")]
+    rows += [(" elm", 0, "x")]
     forecasts = frame(spark, WAQI_FORECASTS, [{"city": c, "forecast_day": day(n), "pollutant": p} for c, n, p in rows])
     assert tuples(serving.city_forecast(forecasts, START, "eLm"), "sort_order", "city", "pollutant", "avg_value") == [
         (1, "ELM", "o3", None), (2, "Elm", "o3", None), (3, "Elm", "uvi", None), (4, "ELM", "o3", None)
@@ -47,7 +48,8 @@ def test_staging_is_tested_on_the_valid_rows_only(spark):
     invalid = {"aqi": 999}
     rows = [{"id": 1}, {"id": 1}, {"id": 2}, {"id": 2} | invalid, {"id": None}, {"id": None, "city": None} | invalid]
     models = {"waqi_readings": waqi_raw(spark, rows), "openaq_readings": openaq_raw(spark, [])}
-    models |= {"health_risk_mart": frame(spark, HEALTH_RISK, []), "anomaly_events_mart": frame(spark, ANOMALY_EVENTS, [])}
+    models |= {"health_risk_mart": frame(spark, HEALTH_RISK, [])}
+    models |= {"anomaly_events_mart": frame(spark, ANOMALY_EVENTS, [])}
     assert [row[:4] for row in tuples(quality.model_tests(models).filter("NOT passed"))] == [
         ("stage_waqi", "reading_id", "not_null", 1),
         ("stage_waqi", "reading_id", "unique", 1),
@@ -60,7 +62,8 @@ def test_staging_is_tested_on_the_valid_rows_only(spark):
 def test_a_profile_counts_nulls_negatives_and_zeros_per_day(spark):
     raw = waqi_raw(spark, [{"pm25": value} for value in (None, -3, 0, 9)] + [{"reading_time": at(24)}])
     counts = ("row_count", "null_count", "negative_count", "zero_count")
-    found = tuples(audits.column_profile(raw, ["pm25"]), "reading_date", *counts, "min_value", "max_value", "mean_value")
+    profile = audits.column_profile(raw, ["pm25"])
+    found = tuples(profile, "reading_date", *counts, "min_value", "max_value", "mean_value")
     assert found == [(day(0), 4, 1, 1, 1, -3, 9, 2), (day(1), 1, 1, 0, 0, None, None, None)]
 
 
@@ -68,7 +71,9 @@ def test_spellings_share_the_most_used_one_as_their_main_name(spark):
     waqi = waqi_raw(spark, [{"city": city} for city in ("elm", "Elm", "Élm", "Elm\N{NO-BREAK SPACE}", "elm")])
     found = audits.name_variants(waqi, openaq_raw(spark, [{"city": "Elm"}]))
     assert tuples(found, "city", "main_city", "reading_count", "first_time", "last_time") == [
-        ("Elm", "Elm", 2, START, at(1)), ("Elm\N{NO-BREAK SPACE}", "Elm", 1, at(3), at(3)), ("elm", "Elm", 2, START, at(4))
+        ("Elm", "Elm", 2, START, at(1)),
+        ("Elm\N{NO-BREAK SPACE}", "Elm", 1, at(3), at(3)),
+        ("elm", "Elm", 2, START, at(4)),
     ]
 
 
