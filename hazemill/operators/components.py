@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.operators.groups import skew_join
-from hazemill.session import checkpoint
+from hazemill.session import checkpoint, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _simplified(links)
     passes = []
     while not edges.isEmpty():
-        leaders = checkpoint(_leaders(edges, draw=len(passes)))
+        # A checkpoint would keep the joins' size estimate, whose digits then triple with every pass.
+        leaders = written(_leaders(edges, draw=len(passes)))
         passes.append(leaders)
         for end in ("a", "b"):
             edges = skew_join(edges, leaders.toDF(end, f"{end}_leader"), [end])

@@ -96,6 +96,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed and read by column, and Spark plans with its true size.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

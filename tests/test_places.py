@@ -92,6 +92,11 @@ def test_components_span_long_chains_and_large_stars(spark):
     assert sorted(map(len, grouping(tuples(found)))) == [2, 1001, 1001]
 
 
+def test_planning_keeps_up_with_a_chain_that_needs_many_passes(spark):
+    found = connected_components(spark.range(100_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert tuples(found.groupBy("component").count(), "count") == [(100_001,)]
+
+
 def test_an_anomaly_without_a_position_links_only_within_its_city(spark):
     rows = [
         ("A", 0, None, 90),
