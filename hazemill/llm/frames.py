@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.session import new_workspace, session_settings
+from hazemill.session import session_settings, written
 
 # Tells documents apart even where ids are null or repeated. Rows that are equal in both parts are one document.
 KEY = ["id", "version"]
@@ -35,14 +35,10 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
-    Unlike a checkpoint, the table is compressed and read by column. The shuffle files that led to it
-    are released at once, so a job of many steps needs disk for only one of them.
+    The shuffle files that led to it are released at once, so a job of many steps needs disk for only one of them.
     """
-    spark = rows.sparkSession
-    path = new_workspace(spark)
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return written(rows)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
