@@ -4,6 +4,9 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 Each pass merges every node into the neighbour that draws the lowest lot, which shrinks any graph by
 a constant factor. Even a chain of a million links is done in about twenty passes, each smaller than
 the last, and nothing is ever gathered per component.
+
+A star of any size is gone in one pass if its centre holds the lowest lot. So the first lots are the ids,
+to the smallest of which links often point, and a draw is kept for as long as its passes halve the links.
 """
 
 from __future__ import annotations
@@ -21,14 +24,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node ids. Direction and repeats don't matter.
     """
     edges = _simplified(links)
-    passes = []
-    while not edges.isEmpty():
+    passes, draw, left = [], 0, edges.count()
+    while left:
         # A checkpoint would keep the joins' size estimate, whose digits then triple with every pass.
-        leaders = written(_leaders(edges, draw=len(passes)))
+        leaders = written(_leaders(edges, draw))
         passes.append(leaders)
         for end in ("a", "b"):
             edges = skew_join(edges, leaders.toDF(end, f"{end}_leader"), [end])
         edges = _simplified(edges.select("a_leader", "b_leader"))
+        before, left = left, edges.count()
+        if 2 * left > before:
+            draw += 1
     if not passes:
         return edges.toDF("node", "component")
 
@@ -48,7 +54,8 @@ def _leaders(edges: DataFrame, draw: int) -> DataFrame:
     """For each node, the one among itself and its neighbours with the lowest lot in this draw."""
 
     def lot(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(draw), name).alias("lot"), F.col(name).alias("holder"))
+        drawn = F.xxhash64(F.lit(draw), name) if draw else F.lit(0)
+        return F.struct(drawn.alias("lot"), F.col(name).alias("holder"))
 
     return (
         edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from hazemill.functions.geo import EARTH_RADIUS_KM
-from hazemill.operators import places
+from hazemill.operators import components, places
 from hazemill.operators.aliases import resolve_aliases
 from hazemill.operators.components import connected_components
 from hazemill.operators.proximity import linked_groups, nearest_within
@@ -97,6 +98,15 @@ def test_planning_keeps_up_with_a_chain_that_needs_many_passes(spark):
     assert tuples(found.groupBy("component").count(), "count") == [(100_001,)]
 
 
+@pytest.mark.parametrize(("centre", "passes"), [(0, 1), (2500, 2)])
+def test_a_star_around_a_small_id_contracts_in_at_most_two_passes(spark, centre, passes):
+    star = frame(spark, "a BIGINT, b BIGINT", [(centre, leaf) for leaf in range(10_000)])
+    with patch.object(components, "_leaders", wraps=components._leaders) as leaders:
+        found = connected_components(star)
+    assert leaders.call_count == passes
+    assert tuples(found.groupBy("component").count()) == [(0, 10_000)]
+
+
 def test_an_anomaly_without_a_position_links_only_within_its_city(spark):
     rows = [
         ("A", 0, None, 90),
