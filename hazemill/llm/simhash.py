@@ -42,15 +42,9 @@ def near_duplicate_groups(
     wordless texts have fingerprint zero and link like any other. Null ids come last, and rows equal in
     id and text get equal results.
     """
-    compute = text_function(lambda texts: _fingerprints(texts, shingle_words), "long")
-    prints = stored(docs.select(*key_columns(), "doc_id", compute(F.col("text")).alias("fingerprint")))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
-
-    links = close_links(distinct.select("fingerprint"), max_distance, bucket_capacity)
-    linked = distinct.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint", "left")
-    members = stored(linked.withColumn("component", F.coalesce("component", "fingerprint")))
-    leaders = members.groupBy("component").agg(F.min("first").alias("first"))
-    labels = skew_join(members.drop("first"), leaders, ["component"])
+    prints = _fingerprinted(docs, shingle_words)
+    members = _members(prints, max_distance, bucket_capacity)
+    labels = skew_join(members.drop("first"), _leaders(members), ["component"])
     return skew_join(prints, labels, ["fingerprint"]).selectExpr(
         *KEY,
         "doc_id",
@@ -60,9 +54,12 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, bucket_capacity: int = 2048
+) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, that with the smallest ``doc_id``, unchanged."""
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).filter("is_first").select(KEY).distinct()
+    members = _members(_fingerprinted(docs, shingle_words), max_distance, bucket_capacity)
+    firsts = _leaders(members).select("first.*").select(KEY)
     once = top_per_key(wrapped(docs, *key_columns()), KEY, [F.hash(F.col("row").cast("string"))])
     return unwrapped(once.join(firsts, KEY, "left_semi"))
 
@@ -108,6 +105,23 @@ def close_links(fingerprints: DataFrame, max_distance: int, bucket_capacity: int
         size = entries.count()
 
 
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    compute = text_function(lambda texts: _fingerprints(texts, shingle_words), "long")
+    return stored(docs.select(*key_columns(), "doc_id", compute(F.col("text")).alias("fingerprint")))
+
+
+def _members(prints: DataFrame, max_distance: int, bucket_capacity: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``first`` document that has it, and its ``component``."""
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
+    links = close_links(distinct.select("fingerprint"), max_distance, bucket_capacity)
+    linked = distinct.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint", "left")
+    return stored(linked.withColumn("component", F.coalesce("component", "fingerprint")))
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    return members.groupBy("component").agg(F.min("first").alias("first"))
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
 
