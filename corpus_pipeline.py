@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazemill.llm.decontamination import find_benchmark_passages
 from hazemill.llm.frames import stored, unwrapped, wrapped
-from hazemill.llm.packing import place
+from hazemill.llm.packing import place_by_key
 from hazemill.llm.quality_rules import drop_low_quality
 from hazemill.llm.queries import planned_pieces, read_table
 from hazemill.llm.simhash import drop_near_duplicates
@@ -47,7 +47,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a training sequence."""
-    return place(*planned_pieces(docs))
+    placed = place_by_key(*planned_pieces(docs), key="serial")
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 STAGES = [

@@ -70,20 +70,20 @@ def plan_packing(tokens: DataFrame, capacity: int = 2048, max_padding: float = 0
 
 
 def cut_pieces(tokens: DataFrame, plan: PackingPlan) -> DataFrame:
-    """One row per piece: ``doc_id``, ``doc_tokens``, its ``start`` in the document, its ``length`` and its ``ids``."""
+    """Each row of ``tokens`` once per piece, with its ``start`` in the document, its ``length`` and its own ``ids``."""
     whole = f"(doc_tokens - doc_tokens % {plan.capacity})"
     starts = f"array_union(sequence(0L, {whole}, {plan.capacity}L), sequence({whole}, doc_tokens, {plan.cut}L))"
     length = f"least(doc_tokens - start, if(start < {whole}, {plan.capacity}, {plan.cut}))"
     ids = f"substring(ids, int({ID_BYTES} * start + 1), int({ID_BYTES} * {length}))"
     rows = tokens.withColumn("start", F.explode(F.expr(starts))).filter("start < doc_tokens")
-    return rows.selectExpr("doc_id", "doc_tokens", "start", f"{length} AS length", f"{ids} AS ids")
+    return rows.withColumns({"length": F.expr(length), "ids": F.expr(ids)})
 
 
 def place(pieces: DataFrame, plan: PackingPlan) -> DataFrame:
     """All ``cut_pieces`` with their ``sequence_id`` and their ``offset`` there, gapless from 0.
 
-    Only ``doc_id``, ``start`` and ``length`` are needed; other columns are carried along, so drop ``ids``
-    first if only the layout is wanted. Every row gets a place of its own, also with a null or repeated id.
+    Only ``doc_id``, ``start`` and ``length`` are needed. Other columns are carried through two shuffles, so drop
+    ``ids`` first or use ``place_by_key``. Every row gets a place of its own, also with a null or repeated id.
     """
     spark = pieces.sparkSession
     sizes = _planned_sizes(plan.capacity)
@@ -105,6 +105,17 @@ def place(pieces: DataFrame, plan: PackingPlan) -> DataFrame:
     return unwrapped(slotted, sequence_id=F.col("sequence_id"), offset=filled - F.col("length"))
 
 
+def place_by_key(pieces: DataFrame, plan: PackingPlan, key: str) -> DataFrame:
+    """``place``, for pieces whose column ``key`` tells all documents apart and is never null.
+
+    The layout is made from lengths alone and then joined, so the ``ids`` are shuffled once and never sorted.
+    """
+    outline = pieces.select(*dict.fromkeys([key, "doc_id", "start", "length"]))
+    layout = place(outline, plan).select(key, "start", "sequence_id", "offset")
+    carried = pieces.drop("sequence_id", "offset")
+    return carried.join(layout.hint("shuffle_hash"), [key, "start"])
+
+
 def assemble(placed: DataFrame, plan: PackingPlan, pad_id: int = 0) -> DataFrame:
     """One row per sequence: ``sequence_id``, its ``ids`` padded to the capacity, ``n_tokens`` and its ``pieces``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("parts")

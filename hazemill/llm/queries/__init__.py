@@ -54,7 +54,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
     pieces, plan = planned_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    return packing.place(pieces.drop("ids"), plan)
+    return packing.place(pieces.drop("ids", "serial"), plan)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,16 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def planned_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> tuple[DataFrame, packing.PackingPlan]:
-    """Documents tokenized and cut, with checksums, and their plan. The folder defaults to ``$TOKENIZER_DIR``."""
+    """Documents tokenized and cut, with checksums, and their plan. The folder defaults to ``$TOKENIZER_DIR``.
+
+    ``serial`` numbers the rows of ``docs``, since their ids may be null or repeated.
+    """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    tokens = stored(tokenize(docs, tokenizer_file, END_OF_DOCUMENT))
+    tokens = tokenize(docs, tokenizer_file, END_OF_DOCUMENT)
+    tokens = stored(tokens.withColumn("serial", F.monotonically_increasing_id()))
     plan = packing.plan_packing(tokens, SEQUENCE_TOKENS)
-    pieces = packing.cut_pieces(tokens, plan)
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"), plan
+    pieces = packing.cut_pieces(tokens, plan).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "serial"), plan
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hazemill.llm import packing, queries
@@ -57,12 +59,14 @@ def test_column_generation_finds_the_optimum_that_longest_first_misses():
     assert sum(times for _, times in plan) == 9_000
 
 
-def test_sequences_hold_every_row_once(spark):
+@pytest.mark.parametrize("place", [packing.place, partial(packing.place_by_key, key="serial")])
+def test_sequences_hold_every_row_once(spark, place):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed, 1 + seed) for seed in range(60))]
     rows = [*enumerate(texts), (3, texts[3]), (None, texts[9])]
-    tokens = stored(tokenize(with_clashing_columns(documents(spark, rows)), tokenizer_file(), end_id=1))
+    tokens = tokenize(with_clashing_columns(documents(spark, rows)), tokenizer_file(), end_id=1)
+    tokens = stored(tokens.withColumn("serial", F.monotonically_increasing_id()))
     plan = packing.plan_packing(tokens, capacity=300)
-    sequences = records(packing.assemble(packing.place(packing.cut_pieces(tokens, plan), plan), plan, pad_id=7))
+    sequences = records(packing.assemble(place(packing.cut_pieces(tokens, plan), plan), plan, pad_id=7))
 
     assert sorted(sequence["sequence_id"] for sequence in sequences) == list(range(plan.sequences))
     found = []
