@@ -115,8 +115,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each ``length`` consecutive values, built by doubling."""
-    hashes, covered = values.astype(np.uint64), 1
+    """A 64-bit hash of each ``length`` consecutive values, built by doubling. Bytes are read eight at a time."""
+    covered = 1
+    if values.dtype == np.uint8 and min(length, len(values)) >= 8:
+        values, covered = np.ndarray(len(values) - 7, "<u8", values, strides=(1,)), 8
+    hashes = values.astype(np.uint64)
     while covered < length:
         step = min(covered, length - covered)
         covered += step

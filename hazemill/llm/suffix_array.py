@@ -11,9 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from hazemill.llm.arrays import run_heads, slices
 
+# A power of two, so that a mask gives the remainder.
 PERIOD = 64
 # Every remainder modulo PERIOD is the difference of two of these.
 COVER = np.array([0, 1, 2, 5, 14, 16, 34, 42, 59])
@@ -30,9 +33,7 @@ class SuffixSorter:
         self._size = len(text)
         self._bucket_size = bucket_size
         self._lots = np.random.default_rng(0)
-        # The eight bytes from each position, as a number that orders as they do.
-        padded = np.concatenate([text, np.zeros(PERIOD + 8, np.uint8)])
-        self._keys = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,)).astype(np.uint64)
+        self._padded = np.concatenate([text, np.zeros(PERIOD, np.uint8)])
         self._rank_sample()
 
     def sorted_blocks(self, suffixes: np.ndarray, lead: int = 2) -> Iterator[np.ndarray]:
@@ -43,26 +44,29 @@ class SuffixSorter:
                 ties.split(self._side_of_pivot(ties))
             yield ties.order
 
-    def equal_neighbours(self, block: np.ndarray, length: int) -> np.ndarray:
-        """The indexes ``i`` at which the suffixes ``block[i]`` and ``block[i + 1]`` share ``length`` bytes."""
-        last = self._keys[block + max(length - 8, 0)] >> np.uint64(8 * max(8 - length, 0))
-        same = np.flatnonzero(last[1:] == last[:-1])
-        for depth in range(0, length - 8, 8):
-            same = same[self._keys[block[same] + depth] == self._keys[block[same + 1] + depth]]
-        return same
+    def group_heads(self, block: np.ndarray, length: int) -> np.ndarray:
+        """Whether each suffix of a sorted ``block`` is the first that begins with its ``length`` bytes."""
+        data = pa.py_buffer(self._prefixes(block, f"S{length}"))
+        prefixes = pa.Array.from_buffers(pa.binary(length), len(block), [None, data])
+        heads = np.ones(len(block), bool)
+        heads[1:] = pc.not_equal(prefixes[1:], prefixes[:-1]).to_numpy(zero_copy_only=False)
+        return heads
+
+    def _prefixes(self, suffixes: np.ndarray, dtype: str) -> np.ndarray:
+        """The first bytes of each suffix, read as one value."""
+        count = max(0, len(self._padded) - np.dtype(dtype).itemsize + 1)
+        return np.ndarray(count, dtype, self._padded, strides=(1,))[suffixes]
 
     def _buckets(self, suffixes: np.ndarray, lead: int) -> Iterator[np.ndarray]:
-        leading = (self._keys[suffixes] >> np.uint64(64 - 8 * lead)).astype(np.uint16)
+        leading = self._prefixes(suffixes, f">u{lead}").astype(np.uint16)
         for part in slices(np.bincount(leading), self._bucket_size):
             yield suffixes[np.flatnonzero((leading >= part.start) & (leading <= part.stop - 1))]
 
     def _sort_by_period(self, suffixes: np.ndarray) -> _Ties:
-        keys = self._keys[suffixes]
-        order = np.argsort(keys)
-        ties = _Ties(suffixes[order], run_heads(keys[order]))
-        for depth in range(8, PERIOD, 8):
-            ties.split(self._keys[ties.order[ties.open] + depth])
-        return ties
+        # Eight bytes sort fast as a number, and leave little to do for a merge sort of whole periods.
+        suffixes = suffixes[np.argsort(self._prefixes(suffixes, ">u8").astype(np.uint64))]
+        suffixes = suffixes[np.argsort(self._prefixes(suffixes, f"S{PERIOD}"), kind="stable")]
+        return _Ties(suffixes, self.group_heads(suffixes, PERIOD))
 
     def _rank_sample(self) -> None:
         """Sort the sample by its first period, then by prefix doubling: a whole period on lies a sampled suffix."""
@@ -91,7 +95,7 @@ class SuffixSorter:
         starts = np.flatnonzero(ties.heads[ties.open])
         sizes = np.diff(starts, append=len(members))
         pivots = np.repeat(members[starts + self._lots.integers(sizes)], sizes)
-        shift = _COMMON_SHIFT[members % PERIOD, pivots % PERIOD]
+        shift = _COMMON_SHIFT.take(_remainder(members) * PERIOD + _remainder(pivots))
         return np.sign(self._rank_at(members + shift) - self._rank_at(pivots + shift))
 
 
@@ -100,27 +104,28 @@ class _Ties:
 
     def __init__(self, order: np.ndarray, heads: np.ndarray) -> None:
         self.order, self.heads = order, heads
-        self.open = _in_company(heads)
+        self.open = in_company(heads)
 
     def split(self, keys: np.ndarray) -> None:
-        """Sort each open group by ``keys``, one for each index in ``open``, and split it where they differ."""
-        heads = self.heads[self.open]
-        # Two plain sorts are several times faster than one lexsort.
-        by_key = np.argsort(keys)
-        group = heads.astype(np.int64).cumsum()
-        by_both = by_key[np.sort((group[by_key] << 32) | np.arange(len(keys))) & 0xFFFFFFFF]
-        self.order[self.open] = self.order[self.open[by_both]]
-        heads |= run_heads(keys[by_both])
+        """Sort each open group by 32-bit ``keys``, one for each index in ``open``, and split it where they differ."""
+        keys = (self.heads[self.open].astype(np.int64).cumsum() << 32) + keys
+        by_key = np.argsort(keys, kind="stable")
+        heads = run_heads(keys[by_key])
+        self.order[self.open] = self.order[self.open[by_key]]
         self.heads[self.open] = heads
-        self.open = self.open[_in_company(heads)]
+        self.open = self.open[in_company(heads)]
 
 
-def _in_company(heads: np.ndarray) -> np.ndarray:
+def in_company(heads: np.ndarray) -> np.ndarray:
+    """The indexes that lie in groups of two or more, where ``heads`` begin the groups."""
     alone = heads.copy()
     alone[:-1] &= heads[1:]
     return np.flatnonzero(~alone)
 
 
 def _sample_index(positions: np.ndarray) -> np.ndarray:
-    periods = positions // PERIOD
-    return periods * len(COVER) + _COVER_INDEX[positions - periods * PERIOD]
+    return positions // PERIOD * len(COVER) + _COVER_INDEX.take(_remainder(positions))
+
+
+def _remainder(positions: np.ndarray) -> np.ndarray:
+    return positions & (PERIOD - 1)

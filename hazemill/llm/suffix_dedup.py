@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.llm.arrays import flat_bytes, spread, text_as_bytes
+from hazemill.llm.arrays import binary_array, flat_bytes, offsets_of, spread, text_as_bytes
 from hazemill.llm.excision import excise
 from hazemill.llm.frames import key_columns, unwrapped
 from hazemill.llm.segments import repeated_windows
-from hazemill.llm.suffix_array import SuffixSorter
+from hazemill.llm.suffix_array import SuffixSorter, in_company
 
 
 def remove_repeated_bytes(
@@ -53,17 +53,19 @@ class Bytes:
         return units
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        data = self.data.tobytes()
-        return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+        """Ranges overlap, so each is put together from the pieces that lie between the bounds of all."""
+        bounds = np.sort(np.concatenate([[0], starts, ends]))
+        first, last = np.searchsorted(bounds, starts), np.searchsorted(bounds, ends)
+        pieces = binary_array(self.data, bounds).take(spread(first, last - first))
+        return binary_array(flat_bytes(pieces)[0], offsets_of(ends - starts))
 
     def equal_windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         sorter = SuffixSorter(self.data)
         suffixes = spread(self.offsets[:-1], np.maximum(np.diff(self.offsets) - width + 1, 0))
         windows, heads = [np.empty(0, np.int64)], [np.empty(0, bool)]
         for block in sorter.sorted_blocks(suffixes, lead=min(width, 2)):
-            follows = np.zeros(len(block) + 1, bool)
-            follows[sorter.equal_neighbours(block, width) + 1] = True
-            repeated = np.flatnonzero(follows[:-1] | follows[1:])
+            first = sorter.group_heads(block, width)
+            repeated = in_company(first)
             windows.append(block[repeated])
-            heads.append(~follows[repeated])
+            heads.append(first[repeated])
         return np.concatenate(windows), np.concatenate(heads)
