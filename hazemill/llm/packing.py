@@ -117,16 +117,20 @@ def place_by_key(pieces: DataFrame, plan: PackingPlan, key: str) -> DataFrame:
 
 
 def assemble(placed: DataFrame, plan: PackingPlan, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids`` padded to the capacity, ``n_tokens`` and its ``pieces``."""
+    """One row per sequence: ``sequence_id``, its ``ids``, ``n_tokens`` and its ``pieces``.
+
+    ``ids`` are padded to the capacity, unless their number is a power of two and can be batched as it is.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("parts")
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    size = F.expr(f"int({ID_BYTES} * if(bit_count(n_tokens) = 1, n_tokens, {plan.capacity}))")
     return (
         placed.groupBy("sequence_id")
         .agg(parts, F.sum("length").alias("n_tokens"))
         .select(
             "sequence_id",
-            F.rpad(joined, plan.capacity * ID_BYTES, padding).alias("ids"),
+            F.rpad(joined, size, padding).alias("ids"),
             "n_tokens",
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )

@@ -92,6 +92,14 @@ def test_documents_are_cut_further_only_if_they_cannot_be_combined(spark):
         assert plan.cut == cut and filled == [(number, 64) for number in range(10 * length)]
 
 
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    rows = [(length, 0, length, 0, length, bytes(4 * length), length) for length in (1, 3, 4, 6, 8)]
+    columns = "sequence_id long, offset long, doc_id long, start long, length long, ids binary, doc_tokens long"
+    placed = frame(spark, columns, rows)
+    sequences = packing.assemble(placed, packing.plan_packing(placed, capacity=8))
+    assert tuples(sequences.selectExpr("n_tokens", "length(ids) div 4")) == [(1, 1), (3, 8), (4, 4), (6, 8), (8, 8)]
+
+
 def test_an_empty_table(spark):
     assert packing.place(*queries.planned_pieces(documents(spark, []))).collect() == []
 
