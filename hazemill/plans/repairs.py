@@ -1,7 +1,8 @@
 """Move the raw rows that keep failing a check out of the way, without losing them.
 
 Rows are copied to quarantine first and removed from their raw table afterwards, so a stop in between
-loses nothing and running again finishes the move. The marts then follow as they do after any write.
+loses nothing and running again finishes the move. The marts then follow as they do after any write;
+station states and spike alerts follow with their stream's next batch.
 """
 
 from __future__ import annotations

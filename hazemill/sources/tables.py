@@ -121,10 +121,16 @@ class Table:
         """The current rows. ``days`` and ``cities``, whose case is ignored, narrow them and what is scanned."""
         return self._current(days, cities).filter("NOT removed").drop(*_BOOKKEEPING)
 
-    def written_since(self, version: int, removals: bool = True) -> DataFrame:
-        """Every row that was added or changed after ``version``, and the ``removals`` that the table remembers."""
-        newer = self._scan(list(takewhile(lambda commit: commit.number > version, self._live_commits())))
-        return newer.filter(f"written > {version} AND ({removals} OR NOT removed)").drop(*_BOOKKEEPING)
+    def written_since(self, version: int) -> DataFrame:
+        """Every row that was added or changed after ``version``, and the removals that the table remembers."""
+        return self._scan(self._commits_after(version)).filter(f"written > {version}").drop(*_BOOKKEEPING)
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows written after ``version`` that are still current, and the removals that the table remembers."""
+        commits = self._commits_after(version)
+        current = self._without_superseded(self._scan(commits), commits).filter("NOT removed")
+        removed = self._scan([commit for commit in commits if commit.kind != _APPEND]).filter("removed")
+        return tuple(rows.filter(f"written > {version}").drop(*_BOOKKEEPING) for rows in (current, removed))
 
     def last_written(self) -> DataFrame:
         """The rows in the newest folder, which include those of the newest write."""
@@ -251,6 +257,9 @@ class Table:
         written = "coalesce(written, int(left(commit, 8))) AS written"
         return rows.selectExpr(*self.layout.schema.names, "removed", revises, written)
 
+    def _commits_after(self, version: int) -> list[_Commit]:
+        return list(takewhile(lambda commit: commit.number > version, self._live_commits()))
+
     def _live_commits(self) -> list[_Commit]:
         """The finished writes that no other stands for, back to the last one that holds the whole table."""
         live = []

@@ -14,7 +14,8 @@ from hazemill.functions.stats import Z_SCORE
 from hazemill.functions.times import DAY, micros, micros_between, time_slice, utc_date
 from hazemill.operators import stations
 from hazemill.operators.conform import conform_waqi
-from hazemill.operators.groups import drop_copies, last_per_key
+from hazemill.operators.groups import drop_copies, last_per_key, skew_join
+from hazemill.operators.merging import WAQI_KEY
 from hazemill.operators.quality import CLOCK_TOLERANCE
 from hazemill.operators.staging import stage_waqi, valid_readings
 from hazemill.session import checkpoint
@@ -44,18 +45,22 @@ def station_states(warehouse: Warehouse) -> Table:
 def update_station_states(warehouse: Warehouse) -> None:
     """Bring ``station_states`` up to date, for the live map.
 
-    Only stored rows count, so a valid revision cannot stand in for an invalid first write.
+    Only stored rows count, so a valid revision cannot stand in for an invalid first write. A station whose
+    newest reading was removed, as by quarantine, falls back to the one before or leaves the map.
     """
     raw, states = warehouse.waqi_readings, station_states(warehouse)
     seen, version = states.mark(), str(raw.version())
     if seen == version:
         return
-    loaded = valid_readings(raw.written_since(int(seen), removals=False) if seen else raw.read())
-    candidates = loaded.select("station_id", "city", "reading_time", "aqi", *POSITION_TYPES, "id")
-    newest = last_per_key(candidates, ["station_id"], F.struct("reading_time", F.bitwise_not("id")))
+    loaded, withdrawn = _changes(raw, int(seen), states) if seen else (raw.read(), None)
     known = states.read().selectExpr("station_id", "reading_time AS known_time")
+    if withdrawn is not None:
+        loaded = loaded.union(skew_join(raw.read(), withdrawn.select("station_id"), ["station_id"], "left_semi"))
+        known = known.join(withdrawn, "station_id", "left_anti")
+    candidates = valid_readings(loaded).select("station_id", "city", "reading_time", "aqi", *POSITION_TYPES, "id")
+    newest = last_per_key(candidates, ["station_id"], F.struct("reading_time", F.bitwise_not("id")))
     newer = newest.join(known, "station_id", "left").filter("known_time IS NULL OR reading_time > known_time")
-    states.upsert(newer.withColumn("aqi_category", aqi_category("aqi")), mark=version)
+    states.upsert(newer.withColumn("aqi_category", aqi_category("aqi")), removed=withdrawn, mark=version)
 
 
 STATION_STATES = Output(update_station_states)
@@ -172,12 +177,20 @@ def fix_station_baselines(warehouse: Warehouse) -> Table:
 
 
 def update_spike_alerts(warehouse: Warehouse) -> None:
-    """Raise one alert for each reading that spikes and was loaded since the baselines were fixed."""
+    """Raise one alert for each reading that spikes and was loaded since the baselines were fixed.
+
+    An alert is taken back when its reading is removed, as by quarantine.
+    """
     raw, alerts, baselines = warehouse.waqi_readings, spike_alerts(warehouse), fix_station_baselines(warehouse)
     seen, version = int(alerts.mark() or baselines.mark()), raw.version()
-    if seen < version:
-        new = raw.written_since(seen, removals=False)
-        alerts.append(stations.station_spikes(new, baselines.read()), mark=str(version))
+    if seen >= version:
+        return
+    loaded, withdrawn = _changes(raw, seen, alerts)
+    spikes = stations.station_spikes(loaded, baselines.read())
+    if withdrawn is None:
+        alerts.append(spikes, mark=str(version))
+    else:
+        alerts.upsert(spikes, removed=withdrawn, mark=str(version))
 
 
 SPIKE_ALERTS = Output(update_spike_alerts, prepare=fix_station_baselines)
@@ -209,6 +222,13 @@ def start_quality_monitor(warehouse: Warehouse, arrivals: DataFrame, every: time
     return start_job(warehouse, "quality_monitor", arrivals, step, every)
 
 
+def _changes(raw: Table, seen: int, output: Table) -> tuple[DataFrame, DataFrame | None]:
+    """The readings stored after version ``seen``, and the rows of ``output`` whose reading has gone, if any."""
+    loaded, removed = raw.changes_since(seen)
+    withdrawn = output.read().join(removed, WAQI_KEY, "left_semi")
+    return loaded, None if withdrawn.isEmpty() else withdrawn
+
+
 def _flagged(arrivals: DataFrame) -> DataFrame:
     kept = F.isnull("skip_reason")
     age = micros_between("reading_time", "inserted_at")

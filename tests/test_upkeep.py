@@ -68,6 +68,27 @@ def test_an_interrupted_repair_loses_no_row_and_a_repeated_one_changes_nothing(w
     assert [table.version() for table in tables] == versions
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_states_and_alerts_take_back_quarantined_readings(warehouse, compacted):
+    def followed():
+        monitors.update_station_states(warehouse)
+        monitors.update_spike_alerts(warehouse)
+        tables = (monitors.station_states(warehouse), monitors.spike_alerts(warehouse))
+        return [tuples(table.read(), "station_id", "aqi") for table in tables]
+
+    load(warehouse, *[arrival(n, hours=n - 9, aqi=aqi) for n, aqi in enumerate((40, 50, 60))])
+    monitors.fix_station_baselines(warehouse)
+    load(warehouse, arrival(3, hours=-2, aqi=90), arrival(4, hours=900, aqi=300), arrival(5, 2, 900), arrival(6, 3))
+    assert followed() == [[(1, 300), (2, 50), (3, 50)], [(1, 90), (1, 300)]]
+
+    # These two are loaded and quarantined before either output has seen them.
+    load(warehouse, arrival(7, hours=901, aqi=400), arrival(8, 3, 901, aqi=70))
+    repairs.quarantine_failing_rows(warehouse, START)
+    if compacted:
+        warehouse.waqi_readings.compact()
+    assert followed() == [[(1, 90), (3, 50)], [(1, 90)]]
+
+
 def test_a_further_provider_reaches_the_marts_and_cannot_be_forgotten(spark, warehouse):
     load(warehouse, *[arrival(n, hours=24 * n, aqi=aqi) for n, aqi in enumerate((40, 50, 60, 90))])
     publishing.refresh_marts(warehouse)
