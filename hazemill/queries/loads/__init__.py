@@ -34,9 +34,9 @@ SCORED_OPENAQ_COLUMNS = (
 
 
 def raw_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the raw WAQI readings as CSV, JSON lines and Parquet, and read all three back unchanged."""
+    """Export the raw WAQI readings as compressed CSV, JSON lines and Parquet, and read all three back unchanged."""
     raw, folder = read_input(spark, data_dir, "waqi_readings"), new_workspace(spark)
-    run_together(spark, *[partial(write_files, raw, f"{folder}/{name}", name) for name in FILE_FORMATS])
+    run_together(spark, *[partial(write_files, raw, f"{folder}/{name}", name, compress=True) for name in FILE_FORMATS])
     copies = [
         read_files(spark, f"{folder}/{name}", WAQI_READINGS, name).selectExpr(f"'{name}' AS file_format", "*")
         for name in FILE_FORMATS

@@ -37,6 +37,10 @@ _READ_OPTIONS = {
     "parquet": {},
 }
 
+# A gzip file can't be split among tasks, so a writer starts a new one after this many rows.
+_GZIP = {"compression": "gzip", "maxRecordsPerFile": "250000"}
+_COMPRESSION_OPTIONS = {"csv": _GZIP, "json": _GZIP, "parquet": {"compression": "zstd"}}
+
 FILE_FORMATS = tuple(_READ_OPTIONS)
 
 
@@ -67,10 +71,14 @@ def read_files(spark: SparkSession, path: str, schema: StructType, file_format:
     return spark.read.load(path, format=file_format, schema=schema, **_READ_OPTIONS[file_format])
 
 
-def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write a new folder that ``read_files`` reads back unchanged. An existing path is an error."""
+def write_files(rows: DataFrame, path: str, file_format: str = "parquet", *, compress: bool = False) -> None:
+    """Write a new folder that ``read_files`` reads back unchanged. An existing path is an error.
+
+    Plain text takes many times the room of a stored table. With ``compress``, text is gzipped and Parquet uses zstd.
+    """
+    options = _WRITE_OPTIONS[file_format] | (_COMPRESSION_OPTIONS[file_format] if compress else {})
     with job_settings(rows.sparkSession):
-        rows.write.save(path, format=file_format, **_WRITE_OPTIONS[file_format])
+        rows.write.save(path, format=file_format, **options)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import patch
 
 import pytest
 
 from hazemill.operators.conform import conform_waqi
 from hazemill.plans import loads
 from hazemill.queries import loads as queries
-from hazemill.sources.files import FILE_FORMATS, read_input
+from hazemill.sources.files import FILE_FORMATS, read_input, write_files
 from hazemill.sources.schemas import FORECAST_ARRIVALS, OPENAQ_ARRIVALS, PROVIDER_RESPONSES, WAQI_ARRIVALS
-from tests.builders import arrival, ok, response, revision
-from tests.support import START, assert_same_rows, at, frame, records, sql_result, tuples
+from tests.builders import arrival, ok, response, revision, waqi_raw
+from tests.support import START, assert_same_rows, at, frame, records, settings, sql_result, tuples
 
 
 @pytest.fixture
@@ -134,3 +135,16 @@ def test_merged_forecasts_equal_their_sql_and_keep_their_ids(spark, sample, quer
 def test_each_export_holds_the_whole_raw_table(spark, sample):
     copies, source = queries.raw_table_scan(spark, sample), tuples(read_input(spark, sample, "waqi_readings"))
     assert tuples(copies) == [(name, *row) for name in sorted(FILE_FORMATS) for row in source]
+
+
+def test_the_three_exports_together_take_less_room_than_one_plain_csv(spark, tmp_path):
+    def size(folder):
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob("part-*"))
+
+    source = waqi_raw(spark, [{"station_name": f"Quay {index % 40}"} for index in range(5000)]).coalesce(1)
+    write_files(source, f"{tmp_path}/waqi_readings.parquet")
+    write_files(source, f"{tmp_path}/plain", "csv")
+    with patch.object(queries, "new_workspace", return_value=f"{tmp_path}/exports"):
+        assert queries.raw_table_scan(spark, str(tmp_path)).count() == 3 * 5000
+    assert all(size(f"exports/{name}") for name in FILE_FORMATS)
+    assert size("exports") < size("plain")

@@ -50,8 +50,19 @@ def test_files_give_back_exactly_what_was_written(spark, tmp_path, file_format):
     named = [{"station_name": name} for name in plain + awkward]
     source = waqi_raw(spark, named + [measures | {"inserted_at": time} for time in times])
     write_files(source.repartition(3), str(tmp_path / "out"), file_format)
+    write_files(source.repartition(3), str(tmp_path / "compressed"), file_format, compress=True)
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         assert tuples(read_files(spark, str(tmp_path / "out"), WAQI_READINGS, file_format)) == tuples(source)
+        assert tuples(read_files(spark, str(tmp_path / "compressed"), WAQI_READINGS, file_format)) == tuples(source)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_large_partition_of_compressed_text_is_spread_over_several_files(spark, tmp_path, file_format):
+    numbers = spark.range(600_000, numPartitions=1)
+    write_files(numbers, str(tmp_path / "out"), file_format, compress=True)
+    assert len(list((tmp_path / "out").glob(f"part-*.{file_format}.gz"))) == 3
+    copy = read_files(spark, str(tmp_path / "out"), numbers.schema, file_format)
+    assert tuples(copy.agg(F.count("id"), F.sum("id"))) == [(600_000, sum(range(600_000)))]
 
 
 def test_a_table_starts_empty_and_applies_writes_in_order(table, rows):
